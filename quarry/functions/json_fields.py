@@ -21,10 +21,10 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_object(line: Column | str) -> Column:
     """Variant holding the line's JSON object, or null unless the line is exactly one JSON object."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), col_(line), F.lit(f',"{_END_MARK}"]')))
-    first = F.try_variant_get(wrapped, "$[0]")
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
     ok = (
         (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-        & F.try_variant_get(wrapped, "$[2]").isNull()
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & F.schema_of_variant(first).startswith("OBJECT")
     )
     return F.when(ok, first)
@@ -32,7 +32,7 @@ def parse_object(line: Column | str) -> Column:
 
 def field_type(obj: Column, name: str) -> Column:
     """Variant type name of field ``name`` (``STRING``, ``BIGINT``, ``DOUBLE``, ``VOID`` for null ...)."""
-    return F.schema_of_variant(F.try_variant_get(obj, _path(name)))
+    return F.schema_of_variant(F.try_variant_get(obj, _path(name), "variant"))
 
 
 def _path(name: str) -> str:
