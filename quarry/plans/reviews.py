@@ -499,3 +499,19 @@ RAW_INGEST_SQL = """
 SELECT 'business' AS dataset, count(*) AS rows_loaded FROM business_feed
 UNION ALL SELECT 'review', count(*) FROM reviews
 """
+
+STREAM_RATING_MART_SQL = f"""
+SELECT business_id, avg(stars) AS avg_rating, count(*) AS review_count
+FROM ({UPSERT_LATEST_SQL}) WHERE business_id IS NOT NULL GROUP BY business_id
+"""
+
+DAILY_VOLUME_SQL = """
+SELECT date_trunc('day', review_date) AS window_start, date_trunc('day', review_date) + INTERVAL 1 DAY AS window_end,
+       count(*) AS review_rows, count(stars) AS rated_rows, avg(stars) AS avg_stars
+FROM reviews GROUP BY 1, 2
+"""
+
+REVIEWS_BY_DAY_SQL = """
+SELECT review_id, business_id, user_id, stars, review_date, ingested_at, useful, text,
+       CAST(review_date AS DATE) AS review_day FROM reviews
+"""
