@@ -145,29 +145,32 @@ def rewind(dim: DataFrame, before: Column, valid_from: str = "valid_from", valid
 
 
 def as_of_lookup(events: DataFrame, versions: DataFrame, key: str, event_time: str,
-                 valid_from: str, valid_to: str, carry: Sequence[str]) -> DataFrame:
+                 valid_from: str, valid_to: str, carry: Sequence[str], null_key_groups: int = 1024) -> DataFrame:
     """Add to each event the ``carry`` columns of the version of its key valid at ``event_time``.
 
     A version qualifies when ``valid_from <= t`` and (``valid_to`` is null or ``t < valid_to``);
     events with no qualifying version (or a null key) get nulls.  Events and versions are
     merged into one stream per key, ordered by time, and each event takes the latest
     version before it (``last(..., ignorenulls)``): no event is paired with every version.
+    Events with a null key can match nothing; they are spread over ``null_key_groups``
+    salted groups so that they do not gather in one task.
     """
     ev_cols = events.columns
-    payload = F.struct(*[F.col(c) for c in [valid_to, *carry]]).alias("__v")
-    vs = versions.select(F.col(key).alias("__key"), F.col(valid_from).alias("__t"), F.lit(0).alias("__kind"), payload)
-    keyed = events.where(F.col(key).isNotNull())
-    ev = keyed.select(F.col(key).alias("__key"), F.col(event_time).alias("__t"), F.lit(1).alias("__kind"),
-                      F.struct(*[F.col(c) for c in ev_cols]).alias("__e"))
+    salt = F.when(F.col(key).isNull(), F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in ev_cols]),
+                                                        F.lit(int(null_key_groups)))).otherwise(F.lit(0))
+    ev = events.select(F.struct(F.col(key).alias("k"), salt.cast("long").alias("s")).alias("__pk"),
+                       F.col(event_time).alias("__t"), F.lit(1).alias("__kind"),
+                       F.struct(*[F.col(c) for c in ev_cols]).alias("__e"))
+    vs = versions.where(F.col(key).isNotNull()).select(
+        F.struct(F.col(key).alias("k"), F.lit(0).cast("long").alias("s")).alias("__pk"),
+        F.col(valid_from).alias("__t"), F.lit(0).alias("__kind"),
+        F.struct(*[F.col(c) for c in [valid_to, *carry]]).alias("__v"))
     merged = ev.unionByName(vs, allowMissingColumns=True)
-    w = (Window.partitionBy("__key").orderBy("__t", "__kind")
+    w = (Window.partitionBy("__pk").orderBy("__t", "__kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     merged = merged.withColumn("__cur", F.last("__v", ignorenulls=True).over(w))
     hits = merged.where(F.col("__kind") == 1)
-    valid = F.col("__cur").isNotNull() & (F.col(f"__cur.{valid_to}").isNull() | (F.col("__t") < F.col(f"__cur.{valid_to}")))
-    found = hits.select(
-        *[F.col(f"__e.{c}").alias(c) for c in ev_cols],
-        *[F.when(valid, F.col(f"__cur.{c}")).alias(c) for c in carry])
-    missing = events.where(F.col(key).isNull()).select(
-        *ev_cols, *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in carry])
-    return found.unionByName(missing)
+    cur_end = F.col(f"__cur.{valid_to}")
+    valid = F.col("__cur").isNotNull() & (cur_end.isNull() | (F.col("__t") < cur_end))
+    return hits.select(*[F.col(f"__e.{c}").alias(c) for c in ev_cols],
+                       *[F.when(valid, F.col(f"__cur.{c}")).alias(c) for c in carry])

@@ -48,6 +48,8 @@ def start_review_ingest(stream: DataFrame, sink: str, checkpoint: str) -> Stream
     never see a batch twice, whatever the stops, restarts or retries.
     """
     out = stream.select(*rv.REVIEW_COLUMNS).withColumn("review_day", F.to_date("review_date"))
+    # one writer per day in each batch: a batch adds one file per day it touches
+    out = out.repartition("review_day")
     return (out.writeStream.format("parquet").partitionBy("review_day").option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start(sink))
 
