@@ -49,3 +49,21 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> tup
     """The schema as text and the first ``n`` rows (in ``order_by`` order when given)."""
     head = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
     return df.schema.treeString(), head
+
+
+def managed_table_sink(df: DataFrame, name: str) -> DataFrame:
+    """Replace a managed catalog table with ``df`` (the table's files live in the warehouse folder).
+
+    Use a workspace's versioned ``publish`` instead when the plan reads the table it replaces.
+    """
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def values_seed(spark: SparkSession, rows: list[tuple], schema: StructType | str, table: str | None = None) -> DataFrame:
+    """Literal rows as a typed frame, appended to catalog table ``table`` when one is given."""
+    df = spark.createDataFrame(rows, schema)
+    if table:
+        df.write.insertInto(table)
+        return spark.table(table)
+    return df

@@ -106,3 +106,17 @@ def bad_reason(readings: DataFrame) -> Column:
     return (F.when(F.col("ts").isNull(), F.lit("bad_header"))
             .when(F.col("lines_after") < 6, F.lit("truncated"))
             .otherwise(F.lit("bad_value")))
+
+
+def scan_log_files(spark, path: str) -> DataFrame:
+    """Read raw metric log files (``<host>/data_log_yyyyMMdd.txt``) into numbered lines.
+
+    Each file is read whole (one host-day) and split into ``host, file_name, line_no, line``
+    rows; the host is the file's folder name.  ``parse_records`` then turns them into readings.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("__path"), F.col("value"))
+    lines = files.select("__path", F.posexplode(F.split(F.col("value"), "\n")).alias("__i", "line"))
+    rel = F.regexp_extract(F.col("__path"), r"([^/]+/[^/]+)$", 1)
+    return lines.select(F.regexp_extract(rel, r"^([^/]+)/", 1).alias("host"), rel.alias("file_name"),
+                        (F.col("__i") + 1).cast("int").alias("line_no"), "line")

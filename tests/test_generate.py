@@ -1,0 +1,73 @@
+"""Synthetic tables: repeatable on any partitioning, with the intended domains; the sales increment."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from quarry.functions.dates import ts_literal
+from quarry.plans import generate as g
+from quarry.plans import sales
+from quarry.sources.workspace import Workspace
+
+
+def test_generators_are_partition_independent(spark):
+    a = g.gen_usage(spark, 2000, seed=11).collect()
+    b = g.gen_usage(spark, 2000, seed=11).repartition(7).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert sorted(map(tuple, a)) != sorted(map(tuple, g.gen_usage(spark, 2000, seed=12).collect()))
+
+
+def test_generator_domains_and_weights(spark):
+    n = 20000
+    usage = g.gen_usage(spark, n, seed=3)
+    device = {r.device_type: r["count"] / n for r in usage.groupBy("device_type").count().collect()}
+    assert abs(device["iPhone"] - 0.35) < 0.02 and abs(device["Samsung"] - 0.40) < 0.02
+    demo = g.gen_demographics(spark, n, seed=3)
+    assert {r.occupation_sector for r in demo.select("occupation_sector").distinct().collect()} == set(
+        g.DEMOGRAPHICS["occupation_sector"])
+    assert len(g.gen_lifestyle(spark, 10, 1).columns) == 6
+    flat = g.gen_flat_orders(spark, 5000, seed=42)
+    stats = flat.agg(F.min("amount"), F.max("amount"), F.countDistinct("customer_name"), F.min("order_date"),
+                     F.max("order_date")).first()
+    assert 50 <= stats[0] and stats[1] <= 5000 and stats[2] <= 500
+    assert stats[3] >= "2024-01-01" and stats[4] <= "2024-12-30"
+
+
+def test_products_subcategory_belongs_to_category(spark):
+    ids = spark.range(1, 3001).withColumnRenamed("id", "product_id")
+    prods = g.gen_products(ids, 5, ts_literal("2025-01-01 00:00:00")).collect()
+    for p in prods:
+        assert p.subcategory in g.CATEGORIES[p.category]
+        assert Decimal("10") <= p.price <= Decimal("2000")
+        assert p.price * Decimal("0.4") - Decimal("0.01") <= p.cost <= p.price * Decimal("0.7") + Decimal("0.01")
+
+
+def test_sales_increment_invariants(spark, odd):
+    names = ["shop_customers", "products", "shop_orders", "order_items"]
+    tables = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in names}
+    ws = Workspace.create(spark, "increment_test")
+    as_of = ts_literal("2025-01-10 00:00:00")
+    out = g.sales_increment(ws, tables, {"customers": 5, "products": 3, "orders": 40, "updates": 3}, as_of, seed=9)
+    max_order = tables["shop_orders"].agg(F.max("order_id")).first()[0]
+    new_orders = out["orders"].where(F.col("order_id") > max_order).collect()
+    assert len(new_orders) == 40
+    latest = tables["shop_orders"].agg(F.max("order_date")).first()[0]
+    for o in new_orders:
+        assert latest + dt.timedelta(days=1) <= o.order_date <= dt.datetime(2025, 1, 10)
+        assert (o.shipping_method == "Standard") == (o.shipping_cost == 0)
+        if o.status == "completed":
+            assert o.order_date <= dt.datetime(2025, 1, 8)
+    lines = out["order_items"].where(F.col("order_id") > max_order)
+    per = lines.groupBy("order_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d")).collect()
+    assert all(1 <= r.n <= 5 and r.n == r.d for r in per)
+    priced = lines.join(out["products"].select("product_id", "price"), "product_id")
+    assert out["customers"].count() == tables["shop_customers"].count() + 5
+    assert out["products"].count() == tables["products"].count() + 3
+    assert priced.count() == lines.count()
+    totals = out["new_order_totals"]
+    assert totals.count() == 40
+    check = sales.order_totals(out["orders"].where(F.col("order_id") > max_order), out["order_items"])
+    assert sorted(map(tuple, check.collect())) == sorted(map(tuple, totals.collect()))

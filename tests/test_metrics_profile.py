@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import metrics, profile
-from quarry.sources.metric_log import parse_records
+from quarry.sources.metric_log import parse_records, scan_log_files
 from tests.oracle import assert_matches, duck
 
 # made-up log lines for the test, one file: a good record, a German header, a bad CPU value,
@@ -147,3 +147,16 @@ def test_profile_build(spark, sf001):
 ])
 def test_metrics_against_sql(spark, odd, name, sql):
     assert_matches(getattr(metrics, name)(spark, odd), duck(odd), sql)
+
+
+def test_scan_raw_log_files(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "logs", "h1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "data_log_20250401.txt"), "w") as f:
+        f.write(LOG)
+    lines = scan_log_files(spark, os.path.join(scratch, "logs", "*", "*.txt"))
+    rows = lines.orderBy("line_no").collect()
+    assert rows[0].host == "h1" and rows[0].file_name == "h1/data_log_20250401.txt" and rows[0].line_no == 1
+    assert len(rows) == len(LOG.split("\n"))
+    assert parse_records(lines).where("complete").count() == 3
