@@ -145,26 +145,33 @@ def rewind(dim: DataFrame, before: Column, valid_from: str = "valid_from", valid
 
 
 def as_of_lookup(events: DataFrame, versions: DataFrame, key: str, event_time: str,
-                 valid_from: str, valid_to: str, carry: Sequence[str], null_key_groups: int = 1024) -> DataFrame:
+                 valid_from: str, valid_to: str, carry: Sequence[str], salt_buckets: int = 16,
+                 null_key_groups: int = 1024) -> DataFrame:
     """Add to each event the ``carry`` columns of the version of its key valid at ``event_time``.
 
     A version qualifies when ``valid_from <= t`` and (``valid_to`` is null or ``t < valid_to``);
     events with no qualifying version (or a null key) get nulls.  Events and versions are
-    merged into one stream per key, ordered by time, and each event takes the latest
-    version before it (``last(..., ignorenulls)``): no event is paired with every version.
-    Events with a null key can match nothing; they are spread over ``null_key_groups``
-    salted groups so that they do not gather in one task.
+    merged into one time-ordered stream per group and each event takes the latest version
+    before it (``last(..., ignorenulls)``), so no event is paired with every version.
+
+    Groups are (key, salt): an event's salt is a hash of the event modulo ``salt_buckets``
+    and each version is copied into every salt of its key, so a key holding a large share
+    of the events is spread over ``salt_buckets`` tasks while versions -- few per key --
+    are replicated.  Events with a null key can match nothing and are spread over
+    ``null_key_groups`` further groups.
     """
     ev_cols = events.columns
-    salt = F.when(F.col(key).isNull(), F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in ev_cols]),
-                                                        F.lit(int(null_key_groups)))).otherwise(F.lit(0))
+    h = F.xxhash64(*[F.col(c) for c in ev_cols])
+    salt = F.when(F.col(key).isNull(), F.lit(int(salt_buckets)) + F.pmod(h, F.lit(int(null_key_groups)))).otherwise(
+        F.pmod(h, F.lit(int(salt_buckets))))
     ev = events.select(F.struct(F.col(key).alias("k"), salt.cast("long").alias("s")).alias("__pk"),
                        F.col(event_time).alias("__t"), F.lit(1).alias("__kind"),
                        F.struct(*[F.col(c) for c in ev_cols]).alias("__e"))
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(int(salt_buckets) - 1).cast("long")))
     vs = versions.where(F.col(key).isNotNull()).select(
-        F.struct(F.col(key).alias("k"), F.lit(0).cast("long").alias("s")).alias("__pk"),
-        F.col(valid_from).alias("__t"), F.lit(0).alias("__kind"),
+        F.col(key).alias("k"), copies.alias("s"), F.col(valid_from).alias("__t"),
         F.struct(*[F.col(c) for c in [valid_to, *carry]]).alias("__v"))
+    vs = vs.select(F.struct("k", "s").alias("__pk"), "__t", F.lit(0).alias("__kind"), "__v")
     merged = ev.unionByName(vs, allowMissingColumns=True)
     w = (Window.partitionBy("__pk").orderBy("__t", "__kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

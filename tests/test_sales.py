@@ -204,3 +204,24 @@ def test_defaults_fill_only_omitted(spark):
                                              ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount"])
     assert o.first().status is None and o.first().order_date == dt.datetime(2025, 1, 10)
     assert i.first().discount == Decimal("0.00")
+
+
+def test_as_of_lookup_hot_key_and_salts(spark):
+    from quarry.operators.scd import as_of_lookup
+    # made-up events: one key holds most rows; a null key; an event before the first version
+    events = spark.createDataFrame(
+        [(i, 1 if i % 10 else None, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(1, 400)]
+        + [(1000, 2, dt.datetime(2023, 1, 1))],
+        "event_id long, k long, t timestamp_ntz")
+    versions = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 5), 10), (1, dt.datetime(2024, 1, 5), None, 11),
+         (2, dt.datetime(2024, 1, 1), None, 20)],
+        "k long, valid_from timestamp_ntz, valid_to timestamp_ntz, version long")
+    got = {r.event_id: r.version for r in as_of_lookup(events, versions, "k", "t", "valid_from", "valid_to",
+                                                       ["version"], salt_buckets=7).collect()}
+    assert len(got) == 400
+    for i in range(1, 400):
+        t = dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)
+        want = None if i % 10 == 0 else (10 if t < dt.datetime(2024, 1, 5) else 11)
+        assert got[i] == want
+    assert got[1000] is None
