@@ -48,3 +48,14 @@ def iso_weekday(c: Column | str) -> Column:
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in hours, fractional, from microsecond differences."""
     return F.timestamp_diff("MICROSECOND", col_(start), col_(end)).cast("double") / F.lit(3_600_000_000.0)
+
+
+def day_start(c: Column | str) -> Column:
+    """Midnight of a ``timestamp_ntz``, without going through the session time zone."""
+    return F.to_date(col_(c)).cast("timestamp_ntz")
+
+
+def hour_start(c: Column | str) -> Column:
+    """The start of the hour of a ``timestamp_ntz``, without going through the session time zone."""
+    c = col_(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

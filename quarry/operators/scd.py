@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import day_start
 from quarry.operators.keys import dense_keys, max_key
 
 
@@ -32,7 +33,7 @@ def stamp_validity(df: DataFrame, as_of: Column, valid_from: str = "valid_from",
                    flag: str = "is_active") -> DataFrame:
     """Open versions at ``as_of`` truncated to midnight, with a typed null end and a true flag."""
     return df.withColumns({
-        valid_from: F.date_trunc("DAY", as_of).cast("timestamp_ntz"),
+        valid_from: day_start(as_of),
         valid_to: F.lit(None).cast("timestamp_ntz"),
         flag: F.lit(True),
     })
@@ -91,7 +92,7 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, as_of: Column, key: str, tra
     closing = F.col("__close").isNotNull()
     kept = marked.select(
         surrogate, key, *columns, valid_from,
-        F.when(closing, F.date_trunc("DAY", as_of).cast("timestamp_ntz")).otherwise(F.col(valid_to)).alias(valid_to),
+        F.when(closing, day_start(as_of)).otherwise(F.col(valid_to)).alias(valid_to),
         F.when(closing, F.lit(False)).otherwise(F.col(flag)).alias(flag),
     )
     return kept.unionByName(opened)

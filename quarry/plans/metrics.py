@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import hour_start
 from quarry.sources.metric_log import READING_COLUMNS, bad_reason, parse_records, reading_day
 from quarry.sources.tables import read_table
 from quarry.sources.workspace import Workspace
@@ -34,7 +35,7 @@ def complete_readings(readings: DataFrame) -> DataFrame:
 
 
 def hourly_rollup(readings: DataFrame) -> DataFrame:
-    return complete_readings(readings).groupBy("host", F.date_trunc("HOUR", "ts").cast("timestamp_ntz").alias("hour_start")).agg(
+    return complete_readings(readings).groupBy("host", hour_start("ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("cpu_pct").alias("avg_cpu_pct"), F.max("cpu_pct").alias("max_cpu_pct"),
         F.avg("mem_pct").alias("avg_mem_pct"), F.max("disk_pct").alias("max_disk_pct"))
 
