@@ -20,14 +20,6 @@ _MID = "__quarry_mid"
 _OFF = "__quarry_off"
 
 
-def _range_partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(conf))
-    except ValueError:
-        return 200
-
-
 def dense_keys(df: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1,
                num_partitions: int | None = None) -> DataFrame:
     """Add column ``name`` numbering the rows ``start, start+1, ...`` without gaps in ``order_by`` order.
@@ -35,9 +27,11 @@ def dense_keys(df: DataFrame, order_by: Sequence[Column | str], name: str, start
     ``order_by`` must be a total order over the rows for the numbering to be repeatable.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    parts = num_partitions or _range_partitions(df)
+    # without a fixed count, adaptive execution merges adjacent ranges of small inputs;
+    # merged ranges stay in order, so partition ids still follow the global order
+    spread = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(parts, *order)
+        spread
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())

@@ -411,8 +411,7 @@ def clustered_fact_write(ws: Workspace, fact: DataFrame, name: str = "fact_sales
     several tasks instead of one, and each task's files come out already ordered.
     """
     order = ["date_key", "customer_key", "product_key"]
-    parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    laid_out = fact.repartitionByRange(parts, *order)
+    laid_out = fact.repartitionByRange(*order)
     return ws.publish(laid_out, name, partition_by=["date_key"], sort_within=order).select(*FACT_COLUMNS)
 
 
