@@ -59,3 +59,9 @@ def hour_start(c: Column | str) -> Column:
     """The start of the hour of a ``timestamp_ntz``, without going through the session time zone."""
     c = col_(c)
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def date_spine(spark, start: str, days: int):
+    """``days`` consecutive dates from ``start`` as ``date`` and ISO text ``day`` (distributed range)."""
+    d = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
+    return spark.range(int(days)).select(d.alias("date"), F.date_format(d, "yyyy-MM-dd").alias("day"))

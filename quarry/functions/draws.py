@@ -62,3 +62,8 @@ def uniform_timestamp(start: Column, end: Column, seed: int, purpose: str, *keys
 def prefixed_label(prefix: str, n: Column | str) -> Column:
     """Labels such as ``Customer_7``."""
     return F.concat(F.lit(prefix), (F.col(n) if isinstance(n, str) else n).cast("string"))
+
+
+def numeric_id_bucket(c: Column | str, modulus: int) -> Column:
+    """An id read as an integer, modulo ``modulus``; null when the id is not numeric."""
+    return F.pmod((F.col(c) if isinstance(c, str) else c).try_cast("long"), F.lit(int(modulus)))

@@ -42,3 +42,10 @@ def profile_join(frames: Sequence[DataFrame], key: str) -> DataFrame:
     later joins reuse that partitioning.
     """
     return reduce(lambda a, b: a.join(b, key, "inner"), frames)
+
+
+def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named frame: ``dataset, rows`` (each count runs as a Spark aggregate)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+             for name, df in frames.items()]
+    return union_all(parts)
