@@ -84,35 +84,58 @@ def start_daily_volume(stream: DataFrame, ws: Workspace, checkpoint: str, name:
 
 # ---- per-business rating under re-deliveries -------------------------------------------------
 
+MART_SUMS = "business_id string, review_count long, stars_sum double, stars_n long"
+
+
+def _signed_sums(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.where(F.col("business_id").isNotNull()).select(
+        "business_id", F.lit(sign).cast("long").alias("review_count"),
+        (F.coalesce(F.col("stars"), F.lit(0.0)) * sign).alias("stars_sum"),
+        F.when(F.col("stars").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("stars_n"))
+
+
 def start_rating_mart(stream: DataFrame, ws: Workspace, checkpoint: str, latest: str = "reviews_latest",
-                      mart: str = "review_rating_stream_mart") -> StreamingQuery:
+                      mart: str = "review_rating_sums") -> StreamingQuery:
     """Keep per-business rating and count up to date; a re-delivered review replaces its old version.
 
-    Per batch: record the businesses it affects (its own and those of the versions it
-    replaces), upsert the batch into the latest-per-review table, then recompute those
-    businesses from that table.  Each step is idempotent, so a retried batch is harmless.
+    Per batch: read the stored versions of the batch's review ids (only their buckets),
+    pick the new winners, and turn the replaced and replacing versions into signed
+    per-business deltas of count, star sum and rated count.  The mart of sums is
+    published first, with a commit marker for the batch, then the batch is upserted into
+    the latest-per-review table (an idempotent merge).  A retried batch finds its marker
+    and only repeats the merge, so nothing is counted twice; a hot business costs one
+    delta row per map task.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = ws.spark
         rows = batch.select(*rv.REVIEW_COLUMNS).where(F.col("review_id").isNotNull())
-        affected_path = ws.path("affected", f"{BATCH}={batch_id}")
-        if not _exists(ws, affected_path):
-            mine = rows.select("business_id")
+        marker = ws.path("mart_commits", f"{BATCH}={batch_id}")
+        if not _exists(ws, marker):
+            incoming = rv.latest_per_review(rows)
             if ws.exists(latest):
-                replaced = ws.read(latest).join(rows.select("review_id").distinct(), "review_id", "left_semi")
-                mine = mine.unionByName(replaced.select("business_id"))
-            mine.where(F.col("business_id").isNotNull()).distinct().write.mode("overwrite").parquet(affected_path)
-        affected = ws.spark.read.parquet(affected_path)
-        table = merge_into(ws, latest, rows, "review_id", rv.latest_per_review).drop(BUCKET)
-        fresh = rv.rating_summary(table.join(affected, "business_id", "left_semi")).withColumn(
-            BATCH, F.lit(batch_id).cast("long"))
-        if ws.exists(mart):
-            fresh = ws.read(mart).join(affected, "business_id", "left_anti").unionByName(fresh)
-        ws.publish(fresh, mart)
+                old = ws.read(latest).drop(BUCKET).join(incoming.select("review_id"), "review_id", "left_semi")
+            else:
+                old = spark.createDataFrame([], incoming.schema)
+            winners = rv.latest_per_review(old.unionByName(incoming))
+            deltas = _signed_sums(winners.exceptAll(old), 1).unionByName(_signed_sums(old.exceptAll(winners), -1))
+            current = ws.read(mart) if ws.exists(mart) else spark.createDataFrame([], MART_SUMS)
+            sums = current.select("business_id", "review_count", "stars_sum", "stars_n").unionByName(deltas)
+            merged = sums.groupBy("business_id").agg(*[F.sum(c).alias(c) for c in ("review_count", "stars_sum",
+                                                                                   "stars_n")])
+            ws.publish(merged.where(F.col("review_count") > 0), mart)
+            spark.createDataFrame([(batch_id,)], f"{BATCH} long").write.mode("overwrite").parquet(marker)
+        merge_into(ws, latest, rows, "review_id", rv.latest_per_review)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def rating_from_sums(sums: DataFrame) -> DataFrame:
+    """``business_id, avg_rating, review_count`` from the mart of sums."""
+    return sums.select("business_id", F.when(F.col("stars_n") > 0, F.col("stars_sum") / F.col("stars_n"))
+                       .alias("avg_rating"), F.col("review_count").cast("long").alias("review_count"))
+
+
 def _exists(ws: Workspace, path: str) -> bool:
     try:
         ws.spark.read.parquet(path)
@@ -195,7 +218,7 @@ def review_daily_volume_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def review_stream_rating_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "review_stream_mart")
     run_available(start_rating_mart(file_stream(spark, tables_dir, "reviews.parquet"), ws, ws.path("_checkpoint")))
-    return ws.read("review_rating_stream_mart").drop(BATCH)
+    return rating_from_sums(ws.read("review_rating_sums"))
 
 
 def host_metric_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def test_stream_rating_mart_replaces_redeliveries(spark, odd, scratch):
     _append_parts(ordered, src, [[2]], "__p")
     _retry_last_batch(ck)
     jobs.run_available(jobs.start_rating_mart(jobs.file_stream(spark, src, max_files_per_trigger=1).drop("__p"), ws, ck))
-    got = {r.business_id: (r.avg_rating, r.review_count) for r in ws.read("review_rating_stream_mart").collect()}
+    got = {r.business_id: (r.avg_rating, r.review_count)
+           for r in jobs.rating_from_sums(ws.read("review_rating_sums")).collect()}
     want = {r.business_id: (r.avg_rating, r.review_count)
             for r in rv.rating_summary(rv.latest_per_review(reviews)).collect()}
     assert got.keys() == want.keys()
