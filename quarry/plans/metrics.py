@@ -89,7 +89,7 @@ def host_metric_latest_reading(spark: SparkSession, tables_dir: str) -> DataFram
     return latest_reading(_readings(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB dialect) --------------------------------------------------------
+# ---- expected results as DuckDB SQL over the input tables ---------------------------------
 
 READINGS_SQL = r"""
 WITH l AS (SELECT host, file_name, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS text FROM host_log_lines),

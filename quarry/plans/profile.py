@@ -72,7 +72,7 @@ def profile_attribute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribute_counts(profile_join(frames, "customer_id"), _attributes(frames))
 
 
-# ---- reference SQL (DuckDB dialect) --------------------------------------------------------
+# ---- expected results as DuckDB SQL over the input tables ---------------------------------
 
 MISSING_KEYS_SQL = """
 WITH ids AS (SELECT customer_id FROM demographics UNION SELECT customer_id FROM usage_profiles

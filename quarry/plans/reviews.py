@@ -368,7 +368,7 @@ def published_tables_adhoc_sql(spark: SparkSession, tables_dir: str, min_stars:
         "min_stars": float(min_stars)})
 
 
-# ---- reference SQL (DuckDB dialect) over the input tables, used as test oracles -------------
+# ---- expected results as DuckDB SQL over the input tables, used by the tests ---------------
 
 TYPED_PARSE_SQL = """
 WITH j AS (

@@ -470,7 +470,7 @@ def sales_fact_incremental_load(spark: SparkSession, tables_dir: str, cutoff: st
     return ws.read("fact_sales").select(*FACT_COLUMNS)
 
 
-# ---- reference SQL (DuckDB dialect) over the input tables, used as test oracles -------------
+# ---- expected results as DuckDB SQL over the input tables, used by the tests ---------------
 
 ORDER_TOTALS_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM order_items),

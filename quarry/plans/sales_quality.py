@@ -67,7 +67,7 @@ def fill_order_defaults(orders: DataFrame, items: DataFrame, as_of: Column,
             apply_defaults(items, d["order_items"], item_layout))
 
 
-# ---- reference SQL (DuckDB dialect) --------------------------------------------------------
+# ---- expected results as DuckDB SQL over the input tables ---------------------------------
 
 def _violations_sql() -> str:
     parts = []

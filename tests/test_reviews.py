@@ -39,7 +39,7 @@ def _empty_dim(spark):
     return spark.createDataFrame([], rv.DIM_SCHEMA)
 
 
-def test_scd2_fixture_one_pass(spark):
+def test_scd2_three_snapshots_one_pass(spark):
     snaps = None
     for day, rows in SNAPSHOTS:
         f = _snap_frame(spark, day, rows)
@@ -48,7 +48,7 @@ def test_scd2_fixture_one_pass(spark):
     assert {tuple(r) for r in dim.select(*rv.DIM_COLUMNS).collect()} == EXPECTED
 
 
-def test_scd2_fixture_daily_merges_and_replay(spark):
+def test_scd2_three_snapshots_daily_merges_and_replay(spark):
     dim = _empty_dim(spark)
     for day, rows in SNAPSHOTS:
         snap = _snap_frame(spark, day, rows)
@@ -67,7 +67,7 @@ def test_scd2_incremental_days_equal_one_pass(spark):
     assert {tuple(r) for r in dim.select(*rv.DIM_COLUMNS).collect()} == EXPECTED
 
 
-def test_rating_mart_fixture(spark):
+def test_rating_mart_small_case(spark):
     snaps = None
     for day, rows in SNAPSHOTS:
         f = _snap_frame(spark, day, rows)

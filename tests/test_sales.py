@@ -52,7 +52,7 @@ def test_rounding_once_per_order(spark):
 
 
 def test_seed_order_totals(spark):
-    # literal seed rows of the original sales database: every quantity 1, every discount 0
+    # literal seed rows of a small sales database: every quantity 1, every discount 0
     lines = {1: ["1299.99"], 2: ["799.99"], 3: ["199.99", "49.99"], 4: ["89.99"], 5: ["149.99"],
              6: ["79.99", "29.99"], 7: ["399.99"], 8: ["119.99"], 9: ["79.99", "149.99"], 10: ["79.99"]}
     ship = {1: "15", 2: "0", 3: "20", 4: "0", 5: "15", 6: "0", 7: "15", 8: "0", 9: "20", 10: "0"}
