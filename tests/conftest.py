@@ -9,7 +9,7 @@ import pytest
 
 from quarry.session import build_session
 
-ORIGINAL_TABLES = [
+INPUT_TABLES = [
     "business_feed", "reviews", "host_log_lines", "shop_customers", "products", "shop_orders",
     "order_items", "change_requests", "flat_orders", "demographics", "usage_profiles", "lifestyles",
 ]

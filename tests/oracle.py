@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from tests.conftest import ORIGINAL_TABLES
+from tests.conftest import INPUT_TABLES
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ORIGINAL_TABLES:
+    for name in INPUT_TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
