@@ -362,7 +362,8 @@ def published_tables_adhoc_sql(spark: SparkSession, tables_dir: str, min_stars:
     dim = business_dimension(ws, feed)
     ws.publish(rating_mart(dim, ws.read("raw_review")), "business_rating_mart")
     for name in ("flat_orders", "shop_orders", "order_items"):
-        ws.publish(read_table(spark, tables_dir, name), name)
+        # registered where they lie: the catalog entry points at the input files, nothing is copied
+        ws.register(name, f"{tables_dir.rstrip('/')}/{name}.parquet")
     return catalog_sql(spark, ADHOC_CITY_SQL, {
         "review_table": f"{ws.database}.raw_review", "dim_table": f"{ws.database}.dim_business",
         "min_stars": float(min_stars)})
@@ -515,3 +516,9 @@ REVIEWS_BY_DAY_SQL = """
 SELECT review_id, business_id, user_id, stars, review_date, ingested_at, useful, text,
        CAST(review_date AS DATE) AS review_day FROM reviews
 """
+
+ADHOC_CITY_EXPECTED_SQL = f"""
+SELECT d.city, count(*) AS reviews, avg(r.stars) AS avg_stars, count(DISTINCT r.business_id) AS businesses
+FROM reviews r JOIN ({DIMENSION_SQL}) d ON d.business_id = r.business_id AND d.is_active
+WHERE r.stars >= 4.0 GROUP BY d.city
+"""

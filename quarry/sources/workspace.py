@@ -31,7 +31,12 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = _ident(database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
+        self._has_database = False
+
+    def _ensure_database(self) -> None:
+        if not self._has_database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
+            self._has_database = True
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, root: str | None = None) -> "Workspace":
@@ -47,6 +52,8 @@ class Workspace:
         return f"`{self.database}`.`{_ident(name)}`"
 
     def exists(self, name: str) -> bool:
+        if not self.spark.catalog.databaseExists(self.database):
+            return False
         return self.spark.catalog.tableExists(_ident(name), self.database)
 
     def read(self, name: str) -> DataFrame:
@@ -65,6 +72,7 @@ class Workspace:
     def register(self, name: str, path: str, fmt: str = "parquet", partitioned: bool = False,
                  schema=None, options: dict | None = None) -> DataFrame:
         """Point catalog table ``name`` at the files in ``path`` (replacing any earlier entry)."""
+        self._ensure_database()
         full = self.table(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         kwargs = dict(options or {})

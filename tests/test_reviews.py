@@ -117,6 +117,7 @@ SQL_CASES = [
     ("review_late_arrival_counts", rv.LATE_ARRIVAL_SQL),
     ("review_monthly_rating_trend", rv.MONTHLY_TREND_SQL),
     ("review_feed_raw_ingest", rv.RAW_INGEST_SQL),
+    ("published_tables_adhoc_sql", rv.ADHOC_CITY_EXPECTED_SQL),
 ]
 
 
