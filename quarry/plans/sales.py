@@ -40,18 +40,20 @@ def order_lines(items: DataFrame) -> DataFrame:
     return drop_repeated_copies(items, ["order_item_id"])
 
 
-def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per order: distinct line count and ``round(sum(line values) + shipping, 2)``, rounded once.
 
     Lines are summed per order before the join, so the join moves one row per order.
     Lines without a unit price are counted but add nothing; a null shipping cost is 0.
+    ``keep`` names order columns to carry along, saving a second join to the orders.
     """
     lines = order_lines(items)
     value = F.when(F.col("unit_price").isNotNull(), line_amount("unit_price", "quantity", "discount"))
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"), F.sum(value).alias("__sum"))
-    joined = orders.select("order_id", "shipping_cost").join(per_order, "order_id", "left")
+    joined = orders.select("order_id", "shipping_cost", *keep).join(per_order, "order_id", "left")
     total = F.coalesce(F.col("__sum"), F.lit(0)) + F.coalesce(F.col("shipping_cost"), F.lit(0))
-    return joined.select("order_id", F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
+    return joined.select("order_id", *keep,
+                         F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
                          to_cents(total).alias("total_amount"))
 
 
@@ -76,8 +78,7 @@ def normalized_status(c: Column) -> Column:
 
 
 def orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    totals = order_totals(orders, items)
-    return orders.join(totals, "order_id", "left")
+    return order_totals(orders, items, keep=tuple(c for c in orders.columns if c not in ("order_id", "shipping_cost")))
 
 
 def status_monthly_counts(orders: DataFrame, items: DataFrame) -> DataFrame:
