@@ -225,3 +225,66 @@ def test_as_of_lookup_hot_key_and_salts(spark):
         want = None if i % 10 == 0 else (10 if t < dt.datetime(2024, 1, 5) else 11)
         assert got[i] == want
     assert got[1000] is None
+
+
+def _fact_inputs(spark, d):
+    t = {n: spark.read.parquet(f"{d}/{n}.parquet") for n in ("shop_orders", "order_items", "shop_customers",
+                                                              "products", "change_requests")}
+    cust = sales.customer_versions(t["shop_customers"], t["change_requests"]).collect()
+    prod = sales.product_versions(t["products"], t["change_requests"]).collect()
+    return t, cust, prod
+
+
+def _version_at(versions, key, k, when):
+    hits = [v for v in versions if v[key] == k and v.effective_date <= when and
+            (v.expiry_date is None or when < v.expiry_date)]
+    assert len(hits) <= 1
+    return hits[0] if hits else None
+
+
+def test_line_fact_brute_force(spark, odd):
+    t, cust, prod = _fact_inputs(spark, odd)
+    orders = {o.order_id: o for o in t["shop_orders"].collect()}
+    lines = {r.order_item_id: r for r in t["order_items"].collect() if r.order_id in orders}
+    detail = {r.order_item_id: r for r in sales.line_fact_detail(
+        t["shop_orders"], t["order_items"], spark.createDataFrame(cust), spark.createDataFrame(prod)).collect()}
+    assert detail.keys() == lines.keys()
+    for item_id, line in lines.items():
+        o = orders[line.order_id]
+        c = _version_at(cust, "customer_id", o.customer_id, o.order_date) if o.customer_id is not None else None
+        p = _version_at(prod, "product_id", line.product_id, o.order_date) if line.product_id is not None else None
+        got = detail[item_id]
+        assert got.customer_key == (c.customer_key if c else None)
+        assert got.product_key == (p.product_key if p else None)
+        cost = p.cost * line.quantity if p and p.cost is not None else None
+        assert got.cost_amount == cost
+        assert got.date_key == int(o.order_date.strftime("%Y%m%d"))
+
+
+def test_ranking_and_profit_brute_force(spark, odd):
+    t, cust, prod = _fact_inputs(spark, odd)
+    detail = sales.line_fact_detail(t["shop_orders"], t["order_items"], spark.createDataFrame(cust),
+                                    spark.createDataFrame(prod)).collect()
+    category = {p.product_id: p.category for p in t["products"].collect()}
+    per_product = {}
+    for r in detail:
+        if r.product_id in category:
+            s, u = per_product.get(r.product_id, (None, 0))
+            if r.sales_amount is not None:
+                s = r.sales_amount if s is None else s + r.sales_amount
+            per_product[r.product_id] = (s, u + r.quantity)
+    want = []
+    for cat in {category[p] for p in per_product}:
+        members = [(p, su) for p, su in per_product.items() if category[p] == cat]
+        members.sort(key=lambda x: (x[1][0] is None, -(x[1][0] or 0), x[0]))
+        want += [(cat, i + 1, p, su[0], su[1]) for i, (p, su) in enumerate(members[:5])]
+    got = [tuple(r) for r in sales.product_ranking(spark.createDataFrame(detail), t["products"]).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    groups = {}
+    for r in detail:
+        k = (r.version_category, r.order_date.strftime("%Y-%m"))
+        n, s = groups.get(k, (0, None))
+        groups[k] = (n + 1, s if r.sales_amount is None else (r.sales_amount if s is None else s + r.sales_amount))
+    profit = {(r.category, r.order_month): (r.line_count, r.sales_amount)
+              for r in sales.profit_by_category_month(spark.createDataFrame(detail)).collect()}
+    assert profit == groups
