@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.scd import apply_snapshots, scd2_merge
+from quarry.operators.scd import scd2_merge
 from quarry.plans import reviews as rv
 from quarry.sources.workspace import Workspace
 from tests.oracle import assert_matches, duck
