@@ -45,51 +45,53 @@ def _group(text: Column, pattern: str, idx: int) -> Column:
 
 def header_time(x: Column) -> Column:
     """The header's time text read as C-locale ``Www Mmm d HH:mm:ss UTC yyyy``; null otherwise."""
-    def part(i: int) -> Column:
-        return _group(x, HEADER_TIME, i)
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(2))
-    ok = part(1).isin(*WEEKDAYS) & (month > 0)
-    ts = F.try_make_timestamp_ntz(part(7).cast("int"), month.cast("int"), part(3).cast("int"),
-                                  part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(8,6)"))
+    parts = F.split(F.regexp_replace(x, r"\s+", " "), " ")
+    clock = F.split(parts[3], ":")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), parts[1])
+    ok = x.rlike(HEADER_TIME) & parts[0].isin(*WEEKDAYS) & (month > 0)
+    ts = F.try_make_timestamp_ntz(parts[5].cast("int"), month.cast("int"), parts[2].cast("int"),
+                                  clock[0].cast("int"), clock[1].cast("int"), clock[2].cast("decimal(8,6)"))
     return F.when(ok, ts)
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
-    """Assign each line to the record of the latest header at or before it in its file.
+def parse_records(lines: DataFrame) -> DataFrame:
+    """One typed reading per header line, with ``lines_after`` (record lines after the header, at most 6).
 
-    The window runs per file (one host and day), sorted by line number.
+    One window pass per log file (one host and day) ordered by line number: each header
+    row looks ahead with ``lead`` at the six lines that follow, and a line counts only
+    while no later header has started a new record.  No aggregation stage is needed.
     """
     text = _trimmed(F.col("line"))
-    marked = lines.select("host", "file_name", "line_no", text.alias("text"),
-                          F.when(text.rlike(HEADER), F.col("line_no")).alias("__h"))
-    w = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    owned = marked.withColumn("header_line", F.last("__h", ignorenulls=True).over(w))
-    return owned.where(F.col("header_line").isNotNull()).withColumn(
-        "offset", (F.col("line_no") - F.col("header_line")).cast("int"))
-
-
-def parse_records(lines: DataFrame) -> DataFrame:
-    """One typed reading per header line, with ``lines_after`` (record lines after the header)."""
-    owned = record_lines(lines)
-    def at(k: int) -> Column:
-        return F.max(F.when(F.col("offset") == k, F.col("text")))
-
-    rec = owned.groupBy("host", "file_name", "header_line").agg(
-        at(0).alias("__hdr"), at(2).alias("__cpu"), at(4).alias("__mem"), at(6).alias("__disk"),
-        (F.count(F.lit(1)) - 1).alias("lines_after"))
-    x = F.regexp_extract(F.col("__hdr"), HEADER, 1)
-    used = _group(F.col("__mem"), MEM_LINE, 1).cast("long")
-    total = _group(F.col("__mem"), MEM_LINE, 2).cast("long")
+    marked = lines.select("host", "file_name", "line_no", text.alias("text"), text.rlike(HEADER).alias("__is_h"))
+    w = Window.partitionBy("file_name").orderBy("line_no")
+    cols = []
+    in_record = F.lit(True)
+    for k in range(1, 7):
+        same_file_next = F.lead("line_no", k).over(w) == F.col("line_no") + k
+        in_record = in_record & F.coalesce(same_file_next & ~F.lead("__is_h", k).over(w), F.lit(False))
+        cols.append(in_record.alias(f"__in{k}"))
+        if k in (2, 4, 6):
+            cols.append(F.lead("text", k).over(w).alias(f"__t{k}"))
+    rec = marked.select("host", "file_name", "line_no", "text", "__is_h", *cols).where("__is_h")
+
+    def line(k: int) -> Column:
+        return F.when(F.col(f"__in{k}"), F.col(f"__t{k}"))
+
+    x = F.regexp_extract(F.col("text"), HEADER, 1)
+    mem, disk = line(4), line(6)
+    mem_ok, disk_ok = mem.rlike(MEM_LINE), disk.rlike(DISK_LINE)
+    used = F.when(mem_ok, F.regexp_extract(mem, MEM_LINE, 1)).cast("long")
+    total = F.when(mem_ok, F.regexp_extract(mem, MEM_LINE, 2)).cast("long")
+    lines_after = sum((F.col(f"__in{k}").cast("int") for k in range(2, 7)), F.col("__in1").cast("int"))
     out = rec.select(
-        "host", "file_name", F.col("header_line").cast("int").alias("header_line"),
+        "host", "file_name", F.col("line_no").cast("int").alias("header_line"),
         header_time(x).alias("ts"),
-        _group(F.col("__cpu"), CPU_LINE, 1).cast("double").alias("cpu_pct"),
+        _group(line(2), CPU_LINE, 1).cast("double").alias("cpu_pct"),
         used.alias("mem_used_mb"), total.alias("mem_total_mb"),
         F.when(total != 0, used.cast("double") * 100.0 / total.cast("double")).alias("mem_pct"),
-        _group(F.col("__disk"), DISK_LINE, 1).try_cast("int").alias("disk_pct"),
-        _group(F.col("__disk"), DISK_LINE, 2).alias("disk_size"),
-        "lines_after")
+        F.when(disk_ok, F.regexp_extract(disk, DISK_LINE, 1)).try_cast("int").alias("disk_pct"),
+        F.when(disk_ok, F.regexp_extract(disk, DISK_LINE, 2)).alias("disk_size"),
+        lines_after.cast("long").alias("lines_after"))
     values = ["ts", "cpu_pct", "mem_used_mb", "mem_total_mb", "mem_pct", "disk_pct", "disk_size"]
     complete = F.lit(True)
     for v in values:
