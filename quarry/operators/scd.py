@@ -126,15 +126,16 @@ def apply_snapshots(dim: DataFrame, snapshots: DataFrame, day: str, key: str, tr
     kept = events.where(F.col("__first") | F.col(tracked).isNotNull())
     kept = kept.withColumn("__prev", F.lag(tracked).over(by_key)).withColumn("__rank", F.row_number().over(by_key))
     opens = F.col("__stored") | (F.col("__rank") == 1) | ~F.col("__prev").eqNullSafe(F.col(tracked))
-    versions = kept.where(opens).drop("__prev", "__rank", "__first")
+    # still partitioned by key here: each version ends where the key's next version begins
+    versions = (kept.where(opens).drop("__prev", "__rank", "__first")
+                .withColumn(valid_to, F.lead(valid_from).over(by_key))
+                .withColumn(flag, F.col(valid_to).isNull()))
 
     new_versions = versions.where(~F.col("__stored")).drop(surrogate)
     start = max_key(dim, surrogate) + 1
     numbered = dense_keys(new_versions, [F.col(valid_from).asc(), F.col(key).asc_nulls_last()], surrogate, start=start)
-    all_open = versions.where(F.col("__stored")).unionByName(numbered)
-    ends = F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from))
-    rebuilt = all_open.withColumn(valid_to, ends).withColumn(flag, F.col(valid_to).isNull()).select(*layout)
-    return closed.select(*layout).unionByName(rebuilt)
+    kept_open = versions.where(F.col("__stored")).select(*layout)
+    return closed.select(*layout).unionByName(kept_open).unionByName(numbered.select(*layout))
 
 
 def rewind(dim: DataFrame, before: Column, valid_from: str = "valid_from", valid_to: str = "valid_to",
