@@ -17,7 +17,9 @@ INPUT_TABLES = [
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", "quarry-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[8]", "quarry-tests", {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
