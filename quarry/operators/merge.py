@@ -22,15 +22,29 @@ def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
 
 
+def _bucket_count(ws: Workspace, name: str, requested: int | None) -> int:
+    """The table's bucket count: fixed by its first write (recorded in the data folder name)."""
+    location = ws.location(name) if ws.exists(name) else None
+    if location and "/data_b" in location:
+        return int(location.rsplit("/data_b", 1)[1].split("/")[0])
+    if requested:
+        return int(requested)
+    conf = ws.spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return max(16, int(conf)) if conf.isdigit() else 200
+
+
 def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str,
-               resolve: Callable[[DataFrame], DataFrame], buckets: int = 64) -> DataFrame:
+               resolve: Callable[[DataFrame], DataFrame], buckets: int | None = None) -> DataFrame:
     """Upsert ``batch`` into table ``name`` of ``ws``; ``resolve`` picks one row per key.
 
     ``resolve`` must be idempotent and order-independent (merging the same rows again,
-    in any order or split, gives the same table).  Returns the table.
+    in any order or split, gives the same table).  The bucket count defaults to the
+    session's shuffle partitions when the table is first written and stays fixed after.
+    Returns the table.
     """
+    buckets = _bucket_count(ws, name, buckets)
     incoming = resolve(batch).withColumn(BUCKET, key_bucket(key, buckets))
-    data_path = ws.path(name, "data")
+    data_path = ws.path(name, f"data_b{buckets}")
     if ws.exists(name):
         touched = incoming.select(BUCKET).distinct()
         # at most ``buckets`` rows: a bounded broadcast that prunes the target's partitions
