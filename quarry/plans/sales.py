@@ -412,7 +412,11 @@ def clustered_fact_write(ws: Workspace, fact: DataFrame, name: str = "fact_sales
     several tasks instead of one, and each task's files come out already ordered.
     """
     order = ["date_key", "customer_key", "product_key"]
-    laid_out = fact.repartitionByRange(*order)
+    # a fixed writer count keeps the write parallel; adaptive coalescing would merge the
+    # ranges of a small fact into one task writing every date partition alone
+    conf = fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    writers = int(conf) if conf.isdigit() else 200
+    laid_out = fact.repartitionByRange(writers, *order)
     return ws.publish(laid_out, name, partition_by=["date_key"], sort_within=order).select(*FACT_COLUMNS)
 
 
