@@ -43,3 +43,38 @@ def test_order_totals_match_decimal_arithmetic(spark, lines, ship):
         value = sum((p * q * (1 - (d or 0)) for p, q, d in mine if p is not None), Decimal(0))
         total = (value + (ship or 0)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert got[o] == (len(mine), total)
+
+
+json_value = st.one_of(st.none(), st.booleans(), st.integers(-10 ** 12, 10 ** 12),
+                       st.floats(allow_nan=False, allow_infinity=False, width=32), st.text(max_size=6),
+                       st.lists(st.integers(0, 3), max_size=2), st.dictionaries(st.sampled_from("xy"), st.integers(0, 3),
+                                                                              max_size=2))
+json_object = st.dictionaries(st.sampled_from(["business_id", "name", "city", "state", "stars", "review_count",
+                                               "extra"]), json_value, max_size=7)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(json_object, st.integers(0, 4)), min_size=1, max_size=30))
+def test_feed_parsing_agrees_with_duckdb(spark, objects):
+    import datetime as dt
+    import json
+
+    import duckdb
+    import pandas as pd
+
+    from quarry.plans import reviews as rv
+    # made-up feed lines for the test; some are cut short on purpose
+    lines = []
+    for i, (obj, cut) in enumerate(objects):
+        text = json.dumps(obj, ensure_ascii=bool(i % 2))
+        lines.append(text[: len(text) - cut] if cut == 4 else text)
+    rows = [(dt.date(2025, 1, 1), "f", i + 1, line) for i, line in enumerate(lines)]
+    feed = spark.createDataFrame(rows, "snapshot_date date, file_name string, line_no long, line string")
+    got = sorted(tuple(r) for r in rv.parse_business_lines(feed).collect())
+    con = duckdb.connect()
+    con.register("business_feed", pd.DataFrame(rows, columns=["snapshot_date", "file_name", "line_no", "line"]))
+    want = sorted(tuple(r) for r in con.sql(rv.TYPED_PARSE_SQL).fetchall())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:8] == w[:8] or all(a == b or (isinstance(a, float) and abs(a - b) <= 1e-6 * max(1, abs(b)))
+                                     for a, b in zip(g, w)), (g, w)
