@@ -78,3 +78,38 @@ def test_feed_parsing_agrees_with_duckdb(spark, objects):
     for g, w in zip(got, want):
         assert g[:8] == w[:8] or all(a == b or (isinstance(a, float) and abs(a - b) <= 1e-6 * max(1, abs(b)))
                                      for a, b in zip(g, w)), (g, w)
+
+
+header_text = st.sampled_from(["======== Tue Apr  1 00:18:02 UTC 2025 ========", "========  Wed Apr 2 01:00:00 UTC 2025 ========",
+                               "======== Do  3. Apr 10:00:01 UTC 2025 ========", "======== Mon Feb 30 10:00:00 UTC 2025 ========",
+                               "  ======== Sun Apr 13 23:59:59 UTC 2025 ========  "])
+body_line = st.sampled_from(["CPU Usage:", "9.6%", " 12% ", "%", "Memory Usage:", "1294/4000 MB (32.35%)", "1/0 MB (0%)",
+                             "10/20 MB (50%)", "Disk Usage:", "10% of 3.6T", "5% of 500G", "", "garbage"])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(header_text, st.lists(body_line, max_size=8)), min_size=1, max_size=12),
+       st.lists(body_line, max_size=3))
+def test_metric_parsing_agrees_with_duckdb(spark, records, preamble):
+    import duckdb
+    import pandas as pd
+
+    from quarry.plans import metrics
+    from quarry.sources.metric_log import parse_records
+    # made-up log file for the test: random records, some broken, after a few stray lines
+    lines = list(preamble)
+    for head, body in records:
+        lines += [head, *body]
+    rows = [("h1", "h1/data_log_20250401.txt", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "host string, file_name string, line_no int, line string")
+    cols = ["header_line", "ts", "cpu_pct", "mem_used_mb", "mem_total_mb", "mem_pct", "disk_pct", "disk_size", "complete"]
+    got = sorted((*(r[c] for c in cols), r.lines_after < 6) for r in parse_records(df).collect())
+    con = duckdb.connect()
+    con.register("host_log_lines", pd.DataFrame(rows, columns=["host", "file_name", "line_no", "line"]))
+    rel = con.sql(metrics.READINGS_SQL)
+    idx = [rel.columns.index(c) for c in cols]
+    pos = rel.columns.index("lines_after")
+    want = sorted((*(r[i] for i in idx), r[pos] < 6) for r in rel.fetchall())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(a == b or (isinstance(a, float) and abs(a - b) < 1e-9) for a, b in zip(g, w)), (g, w)
