@@ -113,3 +113,37 @@ def test_metric_parsing_agrees_with_duckdb(spark, records, preamble):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(a == b or (isinstance(a, float) and abs(a - b) < 1e-9) for a, b in zip(g, w)), (g, w)
+
+
+snapshot_days = st.lists(
+    st.dictionaries(st.sampled_from(["a", "b", "c", "d"]),
+                    st.tuples(st.sampled_from(["N1", "N2", None]), st.sampled_from(["Oslo", "Rome", None])), max_size=4),
+    min_size=1, max_size=4)
+
+
+@SETTINGS
+@given(snapshot_days, st.integers(0, 3))
+def test_scd2_paths_agree_with_daily_brute_force(spark, days, rewind_to):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from quarry.operators.scd import rewind
+    from quarry.plans import reviews as rv
+    from tests.test_reviews import _brute_force_dimension
+    snapshots = {dt.date(2025, 1, 1 + i): day for i, day in enumerate(days)}
+    rows = [(d, bid, name, city) for d, day in snapshots.items() for bid, (name, city) in day.items()]
+    schema = "snapshot_date date, business_id string, name string, city string"
+    snaps = spark.createDataFrame(rows, schema)
+    want = _brute_force_dimension(snapshots)
+    empty = spark.createDataFrame([], rv.DIM_SCHEMA)
+    one_pass = rv.update_business_dimension(empty, snaps).checkpoint(eager=True)
+    assert {tuple(r) for r in one_pass.select(*rv.DIM_COLUMNS).collect()} == want
+    daily = empty
+    for d in sorted(snapshots):
+        daily = rv.update_business_dimension(daily, snaps.where(F.col("snapshot_date") == d)).checkpoint(eager=True)
+    assert {tuple(r) for r in daily.select(*rv.DIM_COLUMNS).collect()} == want
+    cut = dt.date(2025, 1, 1 + min(rewind_to, len(days) - 1))
+    base = rewind(one_pass, F.lit(cut).cast("timestamp_ntz")).select(*rv.DIM_COLUMNS).checkpoint(eager=True)
+    again = rv.update_business_dimension(base, snaps.where(F.col("snapshot_date") >= cut))
+    assert {tuple(r) for r in again.select(*rv.DIM_COLUMNS).collect()} == want
