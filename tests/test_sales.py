@@ -288,3 +288,18 @@ def test_ranking_and_profit_brute_force(spark, odd):
     profit = {(r.category, r.order_month): (r.line_count, r.sales_amount)
               for r in sales.profit_by_category_month(spark.createDataFrame(detail)).collect()}
     assert profit == groups
+
+
+def test_jdbc_range_reads_cover_rows_outside_bounds(spark, odd):
+    import uuid
+
+    from quarry.sources import jdbc
+    orders = spark.read.parquet(f"{odd}/shop_orders.parquet")
+    url = jdbc.embedded_database_url(f"ranges_{uuid.uuid4().hex[:8]}")
+    jdbc.jdbc_replace(orders, url, "orders")
+    ids = sorted(r.order_id for r in orders.collect())
+    lo, hi = ids[len(ids) // 4], ids[len(ids) // 2]
+    for parts in (1, 3, 7):
+        back = jdbc.jdbc_scan(spark, url, "orders", partition_column="order_id", num_partitions=parts, bounds=(lo, hi))
+        assert back.rdd.getNumPartitions() == parts
+        assert sorted(r.order_id for r in back.collect()) == ids

@@ -40,3 +40,19 @@ def test_catalog_helpers(spark):
     assert table_or_empty(spark, name, "k int").count() == 3
     schema_text, head = preview(spark.table(name), 2, order_by=["k"])
     assert "k: integer" in schema_text and [r.k for r in head.collect()] == [1, 2]
+
+
+def test_publish_replaces_a_table_from_a_plan_that_reads_it(spark):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from quarry.sources.workspace import Workspace
+    ws = Workspace.create(spark, "publish_test")
+    first = ws.publish(spark.range(5).withColumnRenamed("id", "k"), "t")
+    old_location = ws.location("t")
+    second = ws.publish(first.withColumn("k", F.col("k") * 10), "t")
+    assert sorted(r.k for r in second.collect()) == [0, 10, 20, 30, 40]
+    assert ws.location("t") != old_location
+    # the earlier version's files are still in place
+    assert glob.glob(old_location.replace("file:", "") + "/*.parquet")
