@@ -17,6 +17,7 @@ from quarry.operators.dimensional import calendar_dimension
 from quarry.operators.keys import dense_keys
 from quarry.operators.relational import drop_repeated_copies
 from quarry.operators.sampling import sample_n
+from quarry.operators.scan import running_last
 from quarry.operators.scd import as_of_lookup
 from quarry.operators.topk import top_k_per_group
 from quarry.sources.tables import read_table
@@ -183,36 +184,51 @@ def reprice_products(products: DataFrame, requests: DataFrame) -> DataFrame:
 # ---- versioned dimensions ------------------------------------------------------------------
 
 def _close_versions(versions: DataFrame, key: str, surrogate: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy("effective_date")
-    closed = versions.withColumn("expiry_date", F.lead("effective_date").over(w)).withColumn(
+    """Number versions 1..N by (key, effective_date) and end each where the key's next one starts.
+
+    Consecutive keys of one natural key are consecutive numbers, so the next version is
+    found by an equi-join on ``surrogate + 1`` -- no window per natural key.
+    """
+    numbered = dense_keys(versions, [key, "effective_date"], surrogate)
+    following = numbered.select((F.col(surrogate) - 1).alias(surrogate), key,
+                                F.col("effective_date").alias("expiry_date"))
+    return numbered.join(following, [surrogate, key], "left").withColumn(
         "is_current", F.col("expiry_date").isNull())
-    return dense_keys(closed, [key, "effective_date"], surrogate)
 
 
 def customer_versions(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Type-2 customer dimension opened at ``created_at``; a new version whenever a moment's
     valid requests change a tracked attribute (only email and city can change by request).
 
-    The state after each moment is a running ``last(..., ignorenulls)`` of that moment's
-    winning request per field, over a window per customer -- no per-customer collection.
+    The state before and after each moment is a running "latest request per field",
+    computed by a range-partitioned scan (``running_last``): each moment contributes a
+    probe row ordered before its own requests, so the probe sees the state before the
+    moment.  No step gathers one customer's rows in a single task.
     """
-    valid = valid_customer_requests(requests, customers).where(F.col("field").isin("email", "city"))
+    fields = ("email", "city")
+    valid = valid_customer_requests(requests, customers).where(F.col("field").isin(*fields))
     moments = valid.groupBy("customer_id", "requested_at").agg(*[
         F.max(F.when(F.col("field") == f, F.struct("request_id", "value")))["value"].alias(f"__{f}")
-        for f in ("email", "city")])
+        for f in fields])
+    probes = moments.select("customer_id", "requested_at", F.lit(0).alias("__kind"),
+                            *[F.lit(None).cast("string").alias(f"__{f}") for f in fields])
+    updates = moments.select("customer_id", "requested_at", F.lit(1).alias("__kind"), *[f"__{f}" for f in fields])
+    scanned = running_last(probes.unionByName(updates), "customer_id", ["requested_at", "__kind"],
+                           [f"__{f}" for f in fields])
+    before = scanned.where(F.col("__kind") == 0).select(
+        "customer_id", "requested_at", *[F.col(f"__{f}_now").alias(f"__{f}_before") for f in fields])
+    after = scanned.where(F.col("__kind") == 1).select(
+        "customer_id", "requested_at", *[F.col(f"__{f}_now").alias(f"__{f}_after") for f in fields])
     base = customers.select("customer_id", *TRACKED_CUSTOMER, "created_at")
-    steps = moments.join(base, "customer_id")
-    run = Window.partitionBy("customer_id").orderBy("requested_at").rowsBetween(Window.unboundedPreceding, 0)
-    order = Window.partitionBy("customer_id").orderBy("requested_at")
-    for f in ("email", "city"):
-        steps = steps.withColumn(f"__{f}_now", F.coalesce(F.last(f"__{f}", ignorenulls=True).over(run), F.col(f)))
+    steps = after.join(before, ["customer_id", "requested_at"]).join(base, "customer_id")
     changed = F.lit(False)
-    for f in ("email", "city"):
-        prev = F.when(F.row_number().over(order) == 1, F.col(f)).otherwise(F.lag(f"__{f}_now").over(order))
-        changed = changed | ~F.col(f"__{f}_now").eqNullSafe(prev)
-    steps = steps.withColumn("__changed", changed)
-    new_versions = steps.where("__changed").select(
-        "customer_id", *[F.col(f"__{c}_now").alias(c) if c in ("email", "city") else F.col(c) for c in TRACKED_CUSTOMER],
+    for f in fields:
+        now = F.coalesce(F.col(f"__{f}_after"), F.col(f))
+        prev = F.coalesce(F.col(f"__{f}_before"), F.col(f))
+        steps = steps.withColumn(f"__{f}_now", now)
+        changed = changed | ~now.eqNullSafe(prev)
+    new_versions = steps.where(changed).select(
+        "customer_id", *[F.col(f"__{c}_now").alias(c) if c in fields else F.col(c) for c in TRACKED_CUSTOMER],
         F.col("requested_at").alias("effective_date"))
     first = base.select("customer_id", *TRACKED_CUSTOMER, F.col("created_at").alias("effective_date"))
     versions = _close_versions(first.unionByName(new_versions), "customer_id", "customer_key")

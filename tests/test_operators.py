@@ -57,3 +57,27 @@ def test_small_functions(spark):
     assert [r.x for r in dates.select(strict_iso_date("d").alias("x")).collect()] == [None, dt.date(2024, 2, 29), None]
     counts = {r.dataset: r.rows for r in row_counts({"a": df, "b": dates}).collect()}
     assert counts == {"a": 4, "b": 3}
+
+
+def test_running_last_matches_window_with_a_hot_key(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from quarry.operators.scan import running_last
+    rnd = random.Random(4)
+    # made-up events: key 1 holds most rows, values are often missing
+    rows = [(1 if rnd.random() < 0.7 else rnd.randint(2, 9), t, rnd.choice([None, None, "a", "b", "c"]),
+             rnd.choice([None, 5, 6])) for t in range(3000)]
+    df = spark.createDataFrame(rows, "k int, t int, x string, y int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {(r.k, r.t): (r.x_now, r.y_now) for r in running_last(df, "k", ["t"], ["x", "y"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.k, r.t): (r.x_now, r.y_now) for r in df.select(
+        "k", "t", F.last("x", True).over(w).alias("x_now"), F.last("y", True).over(w).alias("y_now")).collect()}
+    assert got == want
+    again = {(r.k, r.t): (r.x_now, r.y_now) for r in running_last(df, "k", ["t"], ["x", "y"]).collect()}
+    assert again == want
