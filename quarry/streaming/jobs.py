@@ -41,15 +41,16 @@ def run_available(query: StreamingQuery) -> None:
 
 # ---- reviews appended by review day ------------------------------------------------------------
 
-def start_review_ingest(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_review_ingest(stream: DataFrame, sink: str, checkpoint: str, writers: int | None = None) -> StreamingQuery:
     """Append arriving reviews to a table partitioned by ``review_day``, exactly once.
 
     The file sink commits each micro-batch's files in its own log, so readers of ``sink``
-    never see a batch twice, whatever the stops, restarts or retries.
+    never see a batch twice, whatever the stops, restarts or retries.  Each batch is
+    hashed on the day over ``writers`` tasks (default: the cluster's cores), so a batch
+    adds one file per day it touches.
     """
     out = stream.select(*rv.REVIEW_COLUMNS).withColumn("review_day", F.to_date("review_date"))
-    # one writer per day in each batch: a batch adds one file per day it touches
-    out = out.repartition("review_day")
+    out = out.repartition(writers or stream.sparkSession.sparkContext.defaultParallelism, "review_day")
     return (out.writeStream.format("parquet").partitionBy("review_day").option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start(sink))
 
