@@ -142,14 +142,16 @@ def valid_price_factors(requests: DataFrame, products: DataFrame) -> DataFrame:
     return r.join(products.select("product_id").distinct(), "product_id", "left_semi")
 
 
-_STEP_TYPE = "struct<requested_at:timestamp_ntz,request_id:bigint,price:decimal(10,2),cost:decimal(10,2)>"
+_STEP_TYPE = ("struct<requested_at:timestamp_ntz,request_id:bigint,price:decimal(10,2),cost:decimal(10,2),"
+              "start_price:decimal(10,2),start_cost:decimal(10,2)>")
 
 
 def reprice_history(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Per product: base price and cost, and the states after each valid factor in request order.
 
     Each step multiplies price and cost by the factor and rounds to cents half up, so the
-    steps are folded in order (``aggregate`` over the product's sorted factors).
+    steps are folded in order (``aggregate`` over the product's sorted factors).  Every
+    step also records the price and cost at the start of its moment (its ``requested_at``).
     Columns: product_id, price, cost (final), factors_applied, steps (array of states).
     """
     factors = valid_price_factors(requests, products)
@@ -157,14 +159,19 @@ def reprice_history(products: DataFrame, requests: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("requested_at", "request_id", "factor"))).alias("__f"))
     base = products.select("product_id", "price", "cost").join(per_product, "product_id", "left")
     init = F.struct(F.col("price").alias("price"), F.col("cost").alias("cost"),
+                    F.lit(None).cast("timestamp_ntz").alias("ts"), F.col("price").alias("sp"), F.col("cost").alias("sc"),
                     F.array().cast(f"array<{_STEP_TYPE}>").alias("steps"))
 
     def step(acc, r):
         p = F.round(acc["price"] * r["factor"], 2).cast("decimal(10,2)")
         c = F.round(acc["cost"] * r["factor"], 2).cast("decimal(10,2)")
+        new_moment = acc["ts"].isNull() | (acc["ts"] != r["requested_at"])
+        sp = F.when(new_moment, acc["price"]).otherwise(acc["sp"])
+        sc = F.when(new_moment, acc["cost"]).otherwise(acc["sc"])
         rec = F.struct(r["requested_at"].alias("requested_at"), r["request_id"].alias("request_id"),
-                       p.alias("price"), c.alias("cost"))
-        return F.struct(p.alias("price"), c.alias("cost"), F.concat(acc["steps"], F.array(rec)).alias("steps"))
+                       p.alias("price"), c.alias("cost"), sp.alias("start_price"), sc.alias("start_cost"))
+        return F.struct(p.alias("price"), c.alias("cost"), r["requested_at"].alias("ts"), sp.alias("sp"),
+                        sc.alias("sc"), F.concat(acc["steps"], F.array(rec)).alias("steps"))
 
     folded = base.select("product_id", F.aggregate(F.coalesce(F.col("__f"), F.array().cast(
         "array<struct<requested_at:timestamp_ntz,request_id:bigint,factor:decimal(24,12)>>")), init, step).alias("s"))
@@ -237,21 +244,22 @@ def customer_versions(customers: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def product_versions(products: DataFrame, requests: DataFrame) -> DataFrame:
-    """Type-2 product dimension: a new version when a moment's price factors change price or cost."""
-    steps = reprice_history(products, requests).select("product_id", F.posexplode("steps").alias("__pos", "s"))
-    moments = steps.groupBy("product_id", F.col("s.requested_at").alias("requested_at")).agg(
-        F.max(F.struct("__pos", F.col("s.price").alias("price"), F.col("s.cost").alias("cost"))).alias("m"))
+    """Type-2 product dimension: a new version when a moment's price factors change price or cost.
+
+    The changed moments are read from each product's folded steps: the last step of a
+    moment opens a version when its price or cost differs (null-safely) from the values at
+    the start of that moment.  No window per product is needed.
+    """
+    history = reprice_history(products, requests)
+    last_of_moment = F.filter(
+        "steps", lambda x, i: (i == F.size("steps") - 1) | (F.element_at("steps", i + 2)["requested_at"] != x["requested_at"]))
+    changed = F.filter(last_of_moment, lambda x: ~(x["price"].eqNullSafe(x["start_price"])
+                                                   & x["cost"].eqNullSafe(x["start_cost"])))
+    moments = history.select("product_id", F.explode(changed).alias("m"))
     base = products.select("product_id", *PRODUCT_VERSION_COLUMNS, "created_at")
-    order = Window.partitionBy("product_id").orderBy("requested_at")
-    joined = moments.join(base, "product_id")
-    changed = F.lit(False)
-    for f in ("price", "cost"):
-        prev = F.when(F.row_number().over(order) == 1, F.col(f)).otherwise(F.lag(f"m.{f}").over(order))
-        changed = changed | ~F.col(f"m.{f}").eqNullSafe(prev)
-    joined = joined.withColumn("__changed", changed)
-    new_versions = joined.where("__changed").select(
+    new_versions = moments.join(base.drop("price", "cost"), "product_id").select(
         "product_id", "product_name", "category", "subcategory", F.col("m.price").alias("price"),
-        F.col("m.cost").alias("cost"), F.col("requested_at").alias("effective_date"))
+        F.col("m.cost").alias("cost"), F.col("m.requested_at").alias("effective_date"))
     first = base.select("product_id", *PRODUCT_VERSION_COLUMNS, F.col("created_at").alias("effective_date"))
     versions = _close_versions(first.unionByName(new_versions), "product_id", "product_key")
     return versions.select("product_key", "product_id", *PRODUCT_VERSION_COLUMNS, "effective_date", "expiry_date",

@@ -303,3 +303,21 @@ def test_jdbc_range_reads_cover_rows_outside_bounds(spark, odd):
         back = jdbc.jdbc_scan(spark, url, "orders", partition_column="order_id", num_partitions=parts, bounds=(lo, hi))
         assert back.rdd.getNumPartitions() == parts
         assert sorted(r.order_id for r in back.collect()) == ids
+
+
+def test_product_versions_per_moment(spark):
+    products = spark.createDataFrame(
+        [(1, "P", "C", "S", Decimal("10.00"), Decimal("4.00"), dt.datetime(2024, 1, 1)),
+         (2, "Q", "C", "S", Decimal("0.01"), None, dt.datetime(2024, 1, 1))],
+        "product_id long, product_name string, category string, subcategory string, price decimal(10,2), "
+        "cost decimal(10,2), created_at timestamp_ntz")
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    req = spark.createDataFrame(
+        [(1, "product", None, 1, "price_factor", "2", t1), (2, "product", None, 1, "price_factor", "0.5", t1),
+         (3, "product", None, 1, "price_factor", "1.1", t2), (4, "product", None, 2, "price_factor", "1.2", t1)],
+        "request_id long, entity string, customer_id long, product_id long, field string, value string, requested_at timestamp_ntz")
+    rows = sorted(sales.product_versions(products, req).collect(), key=lambda r: (r.product_id, r.effective_date))
+    got = [(r.product_id, r.price, r.cost, r.effective_date, r.expiry_date, r.is_current) for r in rows]
+    assert got == [(1, Decimal("10.00"), Decimal("4.00"), dt.datetime(2024, 1, 1), t2, False),
+                   (1, Decimal("11.00"), Decimal("4.40"), t2, None, True),
+                   (2, Decimal("0.01"), None, dt.datetime(2024, 1, 1), None, True)]
