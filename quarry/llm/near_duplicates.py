@@ -8,7 +8,8 @@ registers' joint likelihood rules out most pairs that are not similar enough; th
 their full sets.
 
 No group is ever paired out. Documents with equal sets count as one. Within a bucket of candidates, each
-member is first compared with one leader, and members that are already connected are not compared again.
+member is first compared with one leader, and members that are already connected are not compared again. Near
+misses are told apart by the shingles that they share with nobody.
 """
 
 from __future__ import annotations
@@ -205,6 +206,8 @@ def _linked(texts: DataFrame, nodes: DataFrame, words: int, threshold: float, sc
     for step in range(LEADER_ROUNDS + 1):
         if members.isEmpty():
             break
+        if step == LEADER_ROUNDS:
+            members = _without_loners(members, nodes, sets, threshold, scratch)
         if step < LEADER_ROUNDS:
             order = F.col("node") if step == 0 else F.xxhash64(F.lit(step), "node")
             leaders = scratch.keep(members.groupBy("key").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("x"))
@@ -231,6 +234,27 @@ def _linked(texts: DataFrame, nodes: DataFrame, words: int, threshold: float, sc
     return components
 
 
+def _without_loners(members: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """``members`` without the nodes that can't be linked with any other member.
+
+    Linked sets share at least ``threshold`` of each. A node with more shingles than the rest that no
+    other member has is therefore alone, however many near misses surround it.
+    """
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, runs in zip(batch.column("node").to_pylist(), batch.column("set")):
+                runs = np.frombuffer(runs.as_buffer(), dtype=np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), node))], names=["shingle", "node"])
+
+    present = small(scratch.keep(members.select("node").distinct()))
+    owners = sets.join(present, "node").mapInArrow(single, "shingle long, node long").groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"))
+    own = owners.where("node = other").groupBy("node").agg(F.count("*").alias("own"))
+    alone = (nodes.select("node", "n_shingles").join(own, "node")
+             .where(F.col("n_shingles") - F.col("own") < F.col("n_shingles") * threshold - 1e-6).select("node"))
+    return scratch.keep(members.join(small(scratch.keep(alone)), "node", "left_anti"))
+
+
 def _merged(components: DataFrame | None, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Components after adding links between nodes."""
     if components is None:
