@@ -95,8 +95,12 @@ def _distinct_shingles(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.R
         yield part, runs, np.searchsorted(doc, np.arange(len(part) + 1))
 
 
+def _name(shingles: np.ndarray) -> int:
+    return int(mix(shingles ^ np.uint64(len(shingles))).sum(dtype=np.uint64).astype(np.int64))
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per row of (doc_id, text): number of shingles, a 128-bit name of the set, and its registers."""
+    """Per row of (doc_id, text): number of shingles, a 64-bit name of the set (``node``), and its registers."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,12 +108,11 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 sets = [runs[at[i]:at[i + 1]] for i in range(len(part))]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(np.diff(at)),
-                    pa.array([int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
-                    pa.array([int(mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
+                    pa.array([_name(s) for s in sets], pa.int64()),
                     pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
-                ], names=["doc_id", "n_shingles", "set_a", "set_b", "registers"])
+                ], names=["doc_id", "n_shingles", "node", "registers"])
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, registers binary")
+    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, node long, registers binary")
 
 
 def _band_keys(nodes: DataFrame) -> DataFrame:
@@ -125,14 +128,10 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, runs, at in _distinct_shingles(batch, words):
-                names = part.column("set_a").to_numpy(zero_copy_only=False)
-                rows = [i for i in range(len(part)) if runs[at[i]:at[i + 1]].sum(dtype=np.uint64).astype(np.int64) == names[i]]
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id").take(pa.array(rows, pa.int64())),
-                    pa.array([runs[at[i]:at[i + 1]].tobytes() for i in rows], pa.binary())], names=["node", "set"])
+                named = [(name, own) for i, name in enumerate(part.column("node").to_pylist()) if _name(own := runs[at[i]:at[i + 1]]) == name]
+                yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in named], pa.int64()), pa.array([s.tobytes() for _, s in named], pa.binary())], names=["node", "set"])
 
-    named = wanted.select(F.col("node").alias("doc_id"), "set_a")
-    return docs.join(named, "doc_id").mapInArrow(collect, "node long, set binary").dropDuplicates(["node"])
+    return docs.join(wanted, "doc_id").mapInArrow(collect, "node long, set binary").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
@@ -184,14 +183,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     scratch = Scratch(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = scratch.keep(_sketches(texts, words))
-    name = ["set_a", "set_b", "n_shingles"]
-    classes = scratch.keep(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*name).agg(F.min("doc_id").alias("first")))
-    nodes = scratch.keep(rows.join(classes.select(*name, F.col("first").alias("doc_id")), [*name, "doc_id"])
-                         .select(F.col("doc_id").alias("node"), "set_a", "n_shingles", "registers").dropDuplicates(["node"]))
+    classes = scratch.keep(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    nodes = scratch.keep(rows.join(classes, ["node", "doc_id"]).dropDuplicates(["node"]))
     linked = _linked(texts, nodes, words, threshold, scratch)
-    named = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select(*name, F.coalesce("component", "first").alias("component"))
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component"))
-    return (rows.select("doc_id", *name).join(scratch.keep(named), name, "left").withColumn("component_id", component)
+    named = scratch.keep(classes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = scratch.keep(named.join(least, "component").select("node", "component_id"))
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
+    return (rows.select("doc_id", "n_shingles", "node").join(named, "node", "left").withColumn("component_id", component)
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
@@ -200,7 +199,7 @@ def _linked(texts: DataFrame, nodes: DataFrame, words: int, threshold: float, sc
     keys = _band_keys(nodes)
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     members = scratch.keep(keys.join(shared, "key").withColumn("component", F.col("node")))
-    wanted = scratch.keep(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "set_a"))
+    wanted = scratch.keep(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id"))
     sets = scratch.keep(_full_sets(texts, small(wanted), words))
     components = None
     for step in range(LEADER_ROUNDS + 1):
