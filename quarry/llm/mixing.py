@@ -95,8 +95,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
                         .withColumn("rest", F.col("budget") - F.col("full_epochs") * F.col("tokens"))
                         .withColumn("cut", F.lit(0).cast("long")))
 
-    def place(doc_id: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("full_epochs"), F.col(doc_id)), 64 - _KEY_BITS)
+    def place(doc_id: str, epoch: str = "full_epochs") -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(epoch), F.col(doc_id)), 64 - _KEY_BITS)
 
     # Narrow down where the last epoch is cut: count tokens by leading bits of the place, then look inside
     # the range that holds the cut. No step handles more than 2**_STEP_BITS rows of a leaf at once.
@@ -110,8 +110,9 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
             .where((F.col("from") >= F.col("cut")) & (F.col("from") - F.col("cut") < (1 << (_KEY_BITS - _STEPS * _STEP_BITS)))))
     plan = _narrowed(plan, last.groupBy(*names, "from").agg(F.sum("mix_tokens").alias("held")), names, scratch)
 
-    chosen = docs.withColumns({**branch, "mix_tokens": tokens.cast("long")}).where("mix_tokens > 0").join(small(plan), names)
-    epochs = F.col("full_epochs") + F.when(place("doc_id") < F.col("cut"), 1).otherwise(0)
+    last = scratch.keep(plan.select(*names, F.col("full_epochs").alias("mix_full"), F.col("cut").alias("mix_cut")))
+    chosen = docs.withColumns({**branch, "mix_tokens": tokens.cast("long")}).where("mix_tokens > 0").join(small(last), names)
+    epochs = F.col("mix_full") + F.when(place("doc_id", "mix_full") < F.col("mix_cut"), 1).otherwise(0)
     return chosen.where(epochs > 0).select(*docs.columns, F.explode(F.sequence(F.lit(0), epochs - 1)).alias("mix_epoch"))
 
 

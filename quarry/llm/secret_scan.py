@@ -146,7 +146,7 @@ def labelled_examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[np.ndarray
     every = max(1, round(docs.count() / most))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").mapInArrow(examples, "view binary, label int")
     rows = sample.orderBy(F.xxhash64("view")).limit(2 * most).collect()
-    return np.frombuffer(b"".join(r["view"] for r in rows), dtype=np.uint8).reshape(-1, _LENGTH), np.array([r["label"] for r in rows])
+    return np.frombuffer(b"".join(r["view"] for r in rows), dtype=np.uint8).reshape(-1, _LENGTH), np.array([r["label"] for r in rows], dtype=np.int64)
 
 
 def train_network(docs: DataFrame) -> CharacterNetwork | None:
