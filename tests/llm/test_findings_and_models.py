@@ -73,7 +73,7 @@ def test_language_by_text_and_by_host(spark):
     r = random.Random(4)
     words = {"aa": ["bado", "kilu", "mora", "tesa"], "bb": ["schwitz", "kruxt", "pfanz", "drumpf"]}
     data = [(i, " ".join(r.choice(words[lang]) for _ in range(r.randint(20, 60))), lang, f"host-{lang}", 0) for i in range(200) for lang in ("aa" if i % 2 else "bb",)]
-    odd = [(900, "12 34 %%", "aa", "host-aa", 0), (901, None, "aa", None, 0), (902, "щука и кошка на окне " * 9, None, "host-aa", 0), (903, "ox", None, "host-bb", 0)]
+    odd = [(900, "12 34 %%", "aa", "host-aa", 0), (901, None, "aa", None, 0), (902, "щука и кошка на окне " * 9, None, "host-aa", 0), (903, "oxo", None, "host-bb", 0)]
     docs = corpus.frame(spark, data + odd)
     model = fit_trigrams(docs, ["aa", "bb"])
     got = {x.doc_id: x for x in identify_languages(docs.withColumn("fit", F.lit(1)), ["doc_id"], model, ["aa", "bb"], {"host": F.col("source")}).collect()}
