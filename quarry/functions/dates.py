@@ -45,11 +45,6 @@ def iso_weekday(c: Column | str) -> Column:
     return (F.weekday(col_(c)) + 1).cast("int")
 
 
-def hours_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in hours, fractional, from microsecond differences."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end)).cast("double") / F.lit(3_600_000_000.0)
-
-
 def day_start(c: Column | str) -> Column:
     """Midnight of a ``timestamp_ntz``, without going through the session time zone."""
     return F.to_date(col_(c)).cast("timestamp_ntz")

@@ -39,31 +39,3 @@ def weighted_choice(values: Sequence[str], weights: Sequence[float], seed: int,
         acc += weight
         expr = F.when(u < acc, F.lit(value)) if expr is None else expr.when(u < acc, F.lit(value))
     return F.lit(values[-1]) if expr is None else expr.otherwise(F.lit(values[-1]))
-
-
-def uniform_int(low: int, high: int, seed: int, purpose: str, *keys: Column | str) -> Column:
-    """An integer in ``[low, high]`` inclusive."""
-    span = high - low + 1
-    return (F.lit(low) + F.least(F.floor(hash_draw(seed, purpose, *keys) * span), F.lit(span - 1))).cast("long")
-
-
-def uniform_amount(low: float, high: float, seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A two-decimal amount drawn uniformly from ``[low, high]``."""
-    return F.round(F.lit(float(low)) + hash_draw(seed, purpose, *keys) * F.lit(float(high - low)), 2)
-
-
-def uniform_timestamp(start: Column, end: Column, seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A whole-second ``timestamp_ntz`` drawn uniformly from ``[start, end]``."""
-    span = F.timestamp_diff("SECOND", start, end)
-    offset = F.floor(hash_draw(seed, purpose, *keys) * (span + 1)).cast("long")
-    return F.timestamp_add("SECOND", offset, start).cast("timestamp_ntz")
-
-
-def prefixed_label(prefix: str, n: Column | str) -> Column:
-    """Labels such as ``Customer_7``."""
-    return F.concat(F.lit(prefix), (F.col(n) if isinstance(n, str) else n).cast("string"))
-
-
-def numeric_id_bucket(c: Column | str, modulus: int) -> Column:
-    """An id read as an integer, modulo ``modulus``; null when the id is not numeric."""
-    return F.pmod((F.col(c) if isinstance(c, str) else c).try_cast("long"), F.lit(int(modulus)))

@@ -9,22 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, columns: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Select, reorder and rename: a mapping ``{source: target}`` or a list of names."""
-    if isinstance(columns, Mapping):
-        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
-    return df.select(*columns)
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows over ``columns`` (all by default); nulls compare equal.
-
-    Spark aggregates partially before the shuffle, so many copies of one row collapse
-    on the map side instead of piling into one task.
-    """
-    return (df.select(*columns) if columns else df).distinct()
-
-
 def drop_repeated_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one row per ``key`` where rows sharing the key are known to be exact copies."""
     return df.dropDuplicates(list(key))

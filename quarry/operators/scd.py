@@ -49,12 +49,6 @@ def change_flag(old: Column, new: Column) -> Column:
     return new.isNotNull() & ~old.eqNullSafe(new)
 
 
-def match_existing(dim: DataFrame, snapshot: DataFrame, key: str, prefix: str = "in_") -> DataFrame:
-    """Each stored row paired with the incoming row of its key, if any (incoming columns prefixed)."""
-    incoming = snapshot.select(*[F.col(c).alias(prefix + c) for c in snapshot.columns])
-    return dim.join(incoming, dim[key] == incoming[prefix + key], "left_outer")
-
-
 def new_keys(snapshot: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Incoming rows whose key the dimension does not know."""
     return snapshot.join(dim.select(key).distinct(), key, "left_anti")
@@ -67,11 +61,6 @@ def changed_rows(snapshot: DataFrame, dim: DataFrame, key: str, tracked: str, fl
     return joined.drop("__k", "__old")
 
 
-def attach_current_key(df: DataFrame, dim: DataFrame, key: str, surrogate: str, flag: str = "is_active") -> DataFrame:
-    """Add the active version's surrogate key; rows without an active version are dropped."""
-    return df.join(current_rows(dim, flag).select(key, surrogate), key, "inner")
-
-
 def scd2_merge(dim: DataFrame, snapshot: DataFrame, as_of: Column, key: str, tracked: str,
                columns: Sequence[str], surrogate: str, valid_from: str = "valid_from",
                valid_to: str = "valid_to", flag: str = "is_active") -> DataFrame:

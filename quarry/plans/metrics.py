@@ -21,7 +21,7 @@ def write_day_partitions(ws: Workspace, name: str, readings: DataFrame) -> DataF
     """
     path = ws.path(name)
     out = readings.withColumn(DAY, reading_day(F.col("ts"), F.col("file_name")))
-    (out.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.repartitionByRange(DAY, F.xxhash64("file_name", "header_line")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
     return ws.register(name, path, partitioned=True)
 
@@ -89,6 +89,33 @@ def host_metric_latest_reading(spark: SparkSession, tables_dir: str) -> DataFram
     return latest_reading(_readings(spark, tables_dir))
 
 
+def missed_runs(schedules: DataFrame, readings: DataFrame) -> DataFrame:
+    """Scheduled runs without a reading before the next one is due.
+
+    Runs of a schedule are numbered, and a reading belongs to the run whose number its time gives, so runs
+    and readings meet in an equi-join.  ``undated_readings`` counts the host's readings without a time in
+    the log file of that day.
+    """
+    plan = ["host", "first_run_at", "every_seconds"]
+    step = F.col("every_seconds").cast("long") * 1_000_000
+    known = schedules.where("every_seconds >= 1 and last_run_at >= first_run_at").select(*plan, "last_run_at").distinct()
+    last = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_run_at"), F.col("last_run_at")) / step)
+    due = known.select(*plan, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("run"))
+    run = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_run_at"), F.col("ts")) / step)
+    met = readings.where("ts is not null").join(known, "host").where("ts >= first_run_at").select(*plan, run.alias("run")).distinct()
+    missed = due.join(met, [*plan, "run"], "left_anti")
+    at = F.timestamp_add("SECOND", F.col("run") * F.col("every_seconds"), F.col("first_run_at")).cast("timestamp_ntz")
+    missed = missed.select("host", F.to_date(at).alias("day"), at.alias("scheduled_at")).distinct()
+    file_day = F.regexp_extract("file_name", r"([0-9]{8})\.txt$", 1)
+    undated = readings.where("ts is null").groupBy("host", file_day.alias("__day")).agg(F.count("*").alias("undated_readings"))
+    return (missed.withColumn("__day", F.date_format("day", "yyyyMMdd")).join(undated, ["host", "__day"], "left")
+            .select("host", "day", "scheduled_at", F.coalesce("undated_readings", F.lit(0)).cast("long").alias("undated_readings")))
+
+
+def host_metric_missed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missed_runs(read_table(spark, tables_dir, "host_schedules"), _readings(spark, tables_dir))
+
+
 # ---- expected results as DuckDB SQL over the input tables ---------------------------------
 
 READINGS_SQL = r"""

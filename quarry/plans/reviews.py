@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.dates import month_text, ts_literal
 from quarry.functions.json_fields import integer_field, number_field, parse_object, string_field
 from quarry.operators.merge import BUCKET, merge_into
-from quarry.operators.scd import apply_snapshots, current_rows
+from quarry.operators.scd import apply_snapshots, current_rows, rewind, rewind
 from quarry.operators.topk import top_k, top_k_per_group
 from quarry.sources.catalog import catalog_sql
 from quarry.sources.files import json_scan_inferred
@@ -76,10 +76,15 @@ def snapshot_conflicts(parsed: DataFrame) -> DataFrame:
 
 
 def update_business_dimension(dim: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Apply the snapshot days newer than the dimension's latest version, in date order."""
-    latest = dim.agg(F.max("valid_from")).first()[0]
-    pending = snapshots if latest is None else snapshots.where(F.col("snapshot_date").cast("timestamp_ntz") > F.lit(latest))
-    return apply_snapshots(dim, pending, "snapshot_date", "business_id", "city", ["name", "city"], "business_key")
+    """Apply snapshot days in date order, the earliest of them as if no later day had been applied yet.
+
+    ``snapshots`` must hold all that is known of its days and of any later one.
+    """
+    first = snapshots.agg(F.min("snapshot_date")).first()[0]
+    if first is None:
+        return dim
+    base = rewind(dim, F.lit(first).cast("timestamp_ntz")).select(*DIM_COLUMNS).checkpoint(eager=True)
+    return apply_snapshots(base, snapshots, "snapshot_date", "business_id", "city", ["name", "city"], "business_key")
 
 
 def dimension_as_of(dim: DataFrame, t) -> DataFrame:
@@ -194,13 +199,18 @@ def monthly_rating_trend(reviews: DataFrame) -> DataFrame:
 def business_dimension(ws: Workspace, feed: DataFrame, name: str = "dim_business") -> DataFrame:
     """Update the business dimension table of ``ws`` from the feed and publish the new version.
 
-    On a first run (no table) the dimension starts empty; otherwise only snapshot days
-    after the dimension's latest version are applied.  The new version goes to a new
+    On a first run (no table) the dimension starts empty.  Received lines are kept, so a
+    day of which lines arrive late is applied again from all its lines.  The new version goes to a new
     folder and the catalog entry is repointed, so the files being read are never overwritten.
     """
     spark = ws.spark
     current = ws.read(name) if ws.exists(name) else spark.createDataFrame([], DIM_SCHEMA)
-    updated = update_business_dimension(current, daily_snapshots(parse_business_lines(feed)))
+    received = ws.path(f"{name}_received")
+    lines = parse_business_lines(feed).select("snapshot_date", "file_name", "line_no", "business_id", "name", "city")
+    lines.write.parquet(f"{received}/run={time.time_ns()}")
+    known = spark.read.parquet(received)
+    days = daily_snapshots(known.join(F.broadcast(feed.agg(F.min("snapshot_date").alias("__from"))), F.col("snapshot_date") >= F.col("__from")).drop("__from"))
+    updated = update_business_dimension(current, days)
     return ws.publish(updated.select(*DIM_COLUMNS), name)
 
 
@@ -270,6 +280,19 @@ def business_dimension_as_of(spark: SparkSession, tables_dir: str, t: str = "202
     return dimension_as_of(dim, ts_literal(t))
 
 
+def version_history(dim: DataFrame) -> DataFrame:
+    """Per business: versions, moves from a known city, and moves to a city that it had before."""
+    in_order = Window.partitionBy("business_id").orderBy("valid_from", "business_key")
+    again = F.row_number().over(Window.partitionBy("business_id", "city").orderBy("valid_from", "business_key")) > 1
+    moved = F.lag("city").over(in_order).isNotNull()
+    steps = dim.select("business_id", moved.alias("moved"), (moved & again & F.col("city").isNotNull()).alias("back"))
+    return steps.groupBy("business_id").agg(F.count("*").alias("versions"), F.count_if("moved").alias("city_moves"), F.count_if("back").alias("moves_back"))
+
+
+def business_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_history(business_dimension(Workspace.create(spark, "version_history"), _feed(spark, tables_dir)))
+
+
 def business_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_summary(_reviews(spark, tables_dir))
 
@@ -344,11 +367,13 @@ def review_feed_raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Ad-hoc analysis over the published tables: reviews per city of the active dimension with
-# at least ``min_stars`` stars, joined through the catalog by table name.
+# at least ``min_stars`` stars, joined through the catalog by table name.  The mart says which
+# businesses are rated under an active key.
 ADHOC_CITY_SQL = """
 SELECT d.city, count(*) AS reviews, avg(r.stars) AS avg_stars, count(DISTINCT r.business_id) AS businesses
 FROM IDENTIFIER(:review_table) r
 JOIN IDENTIFIER(:dim_table) d ON d.business_id = r.business_id AND d.is_active
+JOIN IDENTIFIER(:mart_table) m ON m.business_key = d.business_key
 WHERE r.stars >= :min_stars
 GROUP BY d.city
 """
@@ -366,6 +391,7 @@ def published_tables_adhoc_sql(spark: SparkSession, tables_dir: str, min_stars:
         ws.register(name, f"{tables_dir.rstrip('/')}/{name}.parquet")
     return catalog_sql(spark, ADHOC_CITY_SQL, {
         "review_table": f"{ws.database}.raw_review", "dim_table": f"{ws.database}.dim_business",
+        "mart_table": f"{ws.database}.business_rating_mart",
         "min_stars": float(min_stars)})
 
 

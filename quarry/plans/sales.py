@@ -48,7 +48,8 @@ def order_totals(orders: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()
     Lines without a unit price are counted but add nothing; a null shipping cost is 0.
     ``keep`` names order columns to carry along, saving a second join to the orders.
     """
-    lines = order_lines(items)
+    # copies of a line share their order, so one shuffle by order serves all three steps
+    lines = drop_repeated_copies(items.repartition("order_id"), ["order_id", "order_item_id"])
     value = F.when(F.col("unit_price").isNotNull(), line_amount("unit_price", "quantity", "discount"))
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"), F.sum(value).alias("__sum"))
     joined = orders.select("order_id", "shipping_cost", *keep).join(per_order, "order_id", "left")
@@ -134,18 +135,29 @@ def patch_customers(customers: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def valid_price_factors(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Price-factor requests of known products whose trimmed value is a plain decimal above 0."""
+    """Price-factor requests of known products whose trimmed value is a plain decimal above 0.
+
+    ``factor`` is null where the value is too large for any price.
+    """
     text = _trim_ws(F.col("value"))
     r = requests.where((F.col("entity") == "product") & (F.col("field") == "price_factor")
-                       & F.col("product_id").isNotNull() & text.rlike(_PLAIN_DECIMAL))
-    r = r.withColumn("factor", text.cast("decimal(24,12)")).where(F.col("factor") > 0)
+                       & F.col("product_id").isNotNull() & text.rlike(_PLAIN_DECIMAL) & text.rlike("[1-9]"))
+    r = r.withColumn("factor", text.try_cast(_FACTOR))
     return r.join(products.select("product_id").distinct(), "product_id", "left_semi")
 
 
+_FACTOR = "decimal(28,15)"
 _STEP_TYPE = ("struct<requested_at:timestamp_ntz,request_id:bigint,price:decimal(10,2),cost:decimal(10,2),"
               "start_price:decimal(10,2),start_cost:decimal(10,2)>")
 
 
+def _repriced(state: Column, factor: Column) -> tuple[Column, Column]:
+    """Price and cost after a factor; both stay as they are if either wouldn't fit its column."""
+    price, cost = (F.round(state[c] * factor, 2).try_cast("decimal(10,2)") for c in ("price", "cost"))
+    fits = (price.isNotNull() | state["price"].isNull()) & (cost.isNotNull() | state["cost"].isNull()) & factor.isNotNull()
+    return F.when(fits, price).otherwise(state["price"]), F.when(fits, cost).otherwise(state["cost"])
+
+
 def reprice_history(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Per product: base price and cost, and the states after each valid factor in request order.
 
@@ -163,8 +175,7 @@ def reprice_history(products: DataFrame, requests: DataFrame) -> DataFrame:
                     F.array().cast(f"array<{_STEP_TYPE}>").alias("steps"))
 
     def step(acc, r):
-        p = F.round(acc["price"] * r["factor"], 2).cast("decimal(10,2)")
-        c = F.round(acc["cost"] * r["factor"], 2).cast("decimal(10,2)")
+        p, c = _repriced(acc, r["factor"])
         new_moment = acc["ts"].isNull() | (acc["ts"] != r["requested_at"])
         sp = F.when(new_moment, acc["price"]).otherwise(acc["sp"])
         sc = F.when(new_moment, acc["cost"]).otherwise(acc["sc"])
@@ -174,14 +185,28 @@ def reprice_history(products: DataFrame, requests: DataFrame) -> DataFrame:
                         sc.alias("sc"), F.concat(acc["steps"], F.array(rec)).alias("steps"))
 
     folded = base.select("product_id", F.aggregate(F.coalesce(F.col("__f"), F.array().cast(
-        "array<struct<requested_at:timestamp_ntz,request_id:bigint,factor:decimal(24,12)>>")), init, step).alias("s"))
+        f"array<struct<requested_at:timestamp_ntz,request_id:bigint,factor:{_FACTOR}>>")), init, step).alias("s"))
     return folded.select("product_id", F.col("s.price").alias("price"), F.col("s.cost").alias("cost"),
                          F.size("s.steps").cast("int").alias("factors_applied"), F.col("s.steps").alias("steps"))
 
 
 def reprice_products(products: DataFrame, requests: DataFrame) -> DataFrame:
-    final = reprice_history(products, requests).select(
-        "product_id", F.col("price").alias("__p"), F.col("cost").alias("__c"), "factors_applied")
+    """``products`` at their final price and cost, and how many valid factors each one had.
+
+    Only the running price and cost are kept, so the work per factor doesn't grow with their number.
+    """
+    factors = valid_price_factors(requests, products).groupBy("product_id").agg(
+        F.array_sort(F.collect_list(F.struct("requested_at", "request_id", "factor"))).alias("__f"))
+
+    def step(state, r):
+        price, cost = _repriced(state, r["factor"])
+        return F.struct(price.alias("price"), cost.alias("cost"))
+
+    final = products.select("product_id", "price", "cost").join(factors, "product_id").select(
+        "product_id", F.aggregate("__f", F.struct("price", "cost"), step).alias("__s"), F.size("__f").alias("factors_applied"))
+    final = products.select("product_id", "price", "cost").join(final, "product_id", "left").select(
+        "product_id", F.when(F.col("__s").isNull(), F.col("price")).otherwise(F.col("__s.price")).alias("__p"),
+        F.when(F.col("__s").isNull(), F.col("cost")).otherwise(F.col("__s.cost")).alias("__c"), F.coalesce("factors_applied", F.lit(0)).alias("factors_applied"))
     joined = products.join(final, "product_id", "left")
     return joined.select(*[F.col("__p").alias("price") if c == "price" else
                            F.col("__c").alias("cost") if c == "cost" else F.col(c) for c in products.columns],
@@ -284,17 +309,22 @@ FACT_COLUMNS = ("sales_key", "order_id", "order_item_id", "customer_key", "produ
                 "unit_price", "discount", "sales_amount", "cost_amount", "profit_amount")
 
 
-def line_fact_detail(orders: DataFrame, items: DataFrame, cust_dim: DataFrame, prod_dim: DataFrame) -> DataFrame:
+def line_fact_detail(orders: DataFrame, items: DataFrame, cust_dim: DataFrame | None, prod_dim: DataFrame) -> DataFrame:
     """Fact lines plus the product id, version category and order time they were derived from.
 
+    The customer's version depends on the order alone, so it is looked up once per order; without
+    ``cust_dim`` the customer key is null.
+
     ``sales_key`` is the line's ``order_item_id`` (unique once copies are removed).
     """
-    lines = order_lines(items).join(orders.select("order_id", "customer_id", "order_date"), "order_id")
-    cust = cust_dim.select("customer_id", "effective_date", "expiry_date", "customer_key")
+    placed = orders.select("order_id", "customer_id", "order_date").withColumn("customer_key", F.lit(None).cast("long"))
+    if cust_dim is not None:
+        cust = cust_dim.select("customer_id", "effective_date", "expiry_date", "customer_key")
+        placed = as_of_lookup(placed.drop("customer_key"), cust, "customer_id", "order_date", "effective_date", "expiry_date", ["customer_key"])
+    lines = order_lines(items.join(placed, "order_id"))
     prod = prod_dim.select("product_id", "effective_date", "expiry_date", "product_key",
                            F.col("cost").alias("version_cost"), F.col("category").alias("version_category"))
-    keyed = as_of_lookup(lines, cust, "customer_id", "order_date", "effective_date", "expiry_date", ["customer_key"])
-    keyed = as_of_lookup(keyed, prod, "product_id", "order_date", "effective_date", "expiry_date",
+    keyed = as_of_lookup(lines, prod, "product_id", "order_date", "effective_date", "expiry_date",
                          ["product_key", "version_cost", "version_category"])
     sales = F.when(F.col("unit_price").isNotNull(), to_cents(line_amount("unit_price", "quantity", "discount"), 10))
     cost = (F.col("version_cost") * F.col("quantity")).cast("decimal(10,2)")
@@ -316,14 +346,52 @@ def profit_by_category_month(detail: DataFrame) -> DataFrame:
         *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("sales_amount", "cost_amount", "profit_amount")])
 
 
-def product_ranking(detail: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    per_product = detail.groupBy("product_id").agg(F.sum("sales_amount").cast("decimal(18,2)").alias("sales_amount"),
+def product_ranking(orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """The best selling products of each category, from the lines of known orders."""
+    sales = F.when(F.col("unit_price").isNotNull(), to_cents(line_amount("unit_price", "quantity", "discount"), 10))
+    lines = order_lines(items).join(orders.select("order_id"), "order_id", "left_semi").withColumn("sales_amount", sales)
+    per_product = lines.groupBy("product_id").agg(F.sum("sales_amount").cast("decimal(18,2)").alias("sales_amount"),
                                                    F.sum("quantity").cast("long").alias("units"))
     ranked = per_product.join(products.select("product_id", "category"), "product_id")
     top = top_k_per_group(ranked, ["category"], [F.col("sales_amount").desc_nulls_last(), F.col("product_id").asc()], k)
     return top.select("category", "rank", "product_id", "sales_amount", "units")
 
 
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """Lines and exact sums of the fact per day."""
+    sums = [F.sum(c).cast("decimal(18,2)").alias(c) for c in ("sales_amount", "cost_amount", "profit_amount")]
+    per_day = fact.groupBy("date_key").agg(F.count("*").alias("lines"), *sums)
+    return per_day.select("date_key", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("date"), "lines", *[s for s in ("sales_amount", "cost_amount", "profit_amount")])
+
+
+def copurchase_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that share an order, and how much more often than chance (lift above 1)."""
+    lines = items.where("order_id is not null").join(products.select("product_id").distinct(), "product_id", "left_semi")
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))  # of one order
+    sold = lines.select("order_id", "product_id").distinct().groupBy("product_id").agg(F.count("*").alias("n"))
+    later = lambda a, i: F.transform(F.slice("basket", i + 2, F.size("basket")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
+    pairs = baskets.select(F.explode(F.flatten(F.transform("basket", later))).alias("p")).groupBy("p.product_a", "p.product_b").agg(F.count("*").alias("orders_together"))
+    total = baskets.agg(F.count("*").alias("baskets"))
+    with_counts = (pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+                   .join(sold.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b").crossJoin(F.broadcast(total)))  # one row
+    lift = F.col("orders_together").cast("double") * F.col("baskets") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return with_counts.select("product_a", "product_b", "orders_together", lift.alias("lift"))
+
+
+def rfm_scores(summary: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 by the share of buyers who bought less recently, less often or for less.
+
+    Positions come from a distributed sort; equal values share the first of their positions.
+    """
+    buyers = summary.where("order_count > 0").select("customer_id", "last_order_at", "order_count", "total_spent").checkpoint(eager=True)
+    n, scored = buyers.count(), buyers
+    for column, name in (("last_order_at", "recency_score"), ("order_count", "frequency_score"), ("total_spent", "monetary_score")):
+        placed = dense_keys(buyers.select(column, "customer_id"), [column, "customer_id"], "__at").groupBy(column).agg(F.min("__at").alias("__at"))
+        score = (1 + F.floor(5 * (F.col("__at") - 1) / F.lit(n))).cast("int")
+        scored = scored.join(placed.select(column, score.alias(name)), column)
+    return scored.select("customer_id", "last_order_at", "order_count", "total_spent", "recency_score", "frequency_score", "monetary_score")
+
+
 # ---- jobs over the input tables ------------------------------------------------------------
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -414,19 +482,13 @@ def sales_warehouse_line_fact(spark: SparkSession, tables_dir: str) -> DataFrame
     return ws.publish(fact, "fact_sales")
 
 
-def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests = _t(spark, tables_dir, "change_requests")
-    return line_fact_detail(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "order_items"),
-                            customer_versions(_t(spark, tables_dir, "shop_customers"), requests),
-                            product_versions(_t(spark, tables_dir, "products"), requests))
-
-
 def sales_profit_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profit_by_category_month(_detail(spark, tables_dir))
+    versions = product_versions(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "change_requests"))
+    return profit_by_category_month(line_fact_detail(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "order_items"), None, versions))
 
 
 def product_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return product_ranking(_detail(spark, tables_dir), _t(spark, tables_dir, "products"))
+    return product_ranking(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "products"))
 
 
 def clustered_fact_write(ws: Workspace, fact: DataFrame, name: str = "fact_sales_clustered") -> DataFrame:
@@ -454,36 +516,34 @@ def sales_fact_clustered_write(spark: SparkSession, tables_dir: str) -> DataFram
 
 def load_fact_increment(ws: Workspace, orders: DataFrame, items: DataFrame, cust_dim: DataFrame,
                         prod_dim: DataFrame, upto: Column | None = None) -> int:
-    """Append fact lines of orders newer than the recorded watermark (and before ``upto``).
+    """Append fact lines of orders that no earlier load has (and that lie before ``upto``), however late they arrive.
 
-    The watermark and the highest sales key are kept in a small ``fact_load_state``
-    table; each load appends its own ``load_id`` partition, so earlier loads are neither
-    reread nor rewritten.  New sales keys continue above the previous maximum.  Returns
+    The highest sales key is kept in a small ``fact_load_state`` table, whose row also
+    commits its load: a load that stopped before is written again.  Each load has its own
+    ``load_id`` partition; of earlier ones only the order ids are read.  New sales keys continue above the previous maximum.  Returns
     the number of lines appended (0 when there are no new orders).
     """
     spark = ws.spark
     if ws.exists("fact_load_state"):
         state = ws.read("fact_load_state").orderBy(F.desc("load_id")).first()
-        load_id, watermark, top_key = state["load_id"] + 1, state["watermark"], state["max_sales_key"]
+        load_id, top_key = state["load_id"] + 1, state["max_sales_key"]
+        loaded = spark.read.parquet(ws.path("fact_sales")).where(F.col("load_id") < load_id)
+        new_orders = orders.join(loaded.select("order_id").distinct(), "order_id", "left_anti")
     else:
-        load_id, watermark, top_key = 1, None, 0
-    new_orders = orders if watermark is None else orders.where(F.col("order_date") > F.lit(watermark))
+        load_id, top_key, new_orders = 1, 0, orders
     if upto is not None:
         new_orders = new_orders.where(F.col("order_date") < upto)
-    new_watermark = new_orders.agg(F.max("order_date")).first()[0]
-    if new_watermark is None:
-        return 0
     detail = line_fact_detail(new_orders, items, cust_dim, prod_dim)
     fresh = dense_keys(detail.drop("sales_key"), ["order_item_id"], "sales_key", start=top_key + 1)
     fresh = fresh.select(*FACT_COLUMNS)
-    summary = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("sales_key").alias("k")).first()
-    if summary["n"] > 0:
-        fresh.write.mode("errorifexists").parquet(ws.path("fact_sales", f"load_id={load_id}"))
-        ws.register("fact_sales", ws.path("fact_sales"), partitioned=True)
-        top_key = int(summary["k"])
-    state_row = spark.createDataFrame([(load_id, new_watermark, top_key, int(summary["n"]))],
-                                      "load_id int, watermark timestamp_ntz, max_sales_key long, rows long")
-    state_row.write.mode("errorifexists").parquet(ws.path("fact_load_state", f"run={load_id}"))
+    path = ws.path("fact_sales", f"load_id={load_id}")
+    fresh.write.mode("overwrite").parquet(path)
+    summary = spark.read.schema(fresh.schema).parquet(path).agg(F.count(F.lit(1)).alias("n"), F.max("sales_key").alias("k")).first()
+    ws.register("fact_sales", ws.path("fact_sales"), partitioned=True)
+    if not summary["n"]:
+        return 0
+    state_row = spark.createDataFrame([(load_id, int(summary["k"]), int(summary["n"]))], "load_id int, max_sales_key long, rows long")
+    state_row.write.mode("overwrite").parquet(ws.path("fact_load_state", f"run={load_id}"))
     ws.register("fact_load_state", ws.path("fact_load_state"), partitioned=True)
     return int(summary["n"])
 
@@ -499,6 +559,24 @@ def sales_fact_incremental_load(spark: SparkSession, tables_dir: str, cutoff: st
     return ws.read("fact_sales").select(*FACT_COLUMNS)
 
 
+def sales_fact_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals of the full fact; days on which the incrementally loaded one differs go to ``fact_differences``."""
+    ws = Workspace.create(spark, "sales_daily_totals")
+    full = ws.publish(daily_totals(sales_warehouse_line_fact(spark, tables_dir)), "daily_totals")
+    loaded = ws.publish(daily_totals(sales_fact_incremental_load(spark, tables_dir)), "daily_totals_loaded")
+    differing = full.exceptAll(loaded).withColumn("fact", F.lit("full")).unionByName(loaded.exceptAll(full).withColumn("fact", F.lit("incremental")))
+    ws.publish(differing, "fact_differences")
+    return full
+
+
+def product_copurchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return copurchase_pairs(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "products"))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm_scores(customer_order_summary(spark, tables_dir))
+
+
 # ---- expected results as DuckDB SQL over the input tables, used by the tests ---------------
 
 ORDER_TOTALS_SQL = """
@@ -597,5 +675,24 @@ SELECT CAST(strftime(date, '%Y%m%d') AS INT) AS date_id, date, CAST(day(date) AS
 FROM d
 """
 
+COPURCHASE_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IN (SELECT product_id FROM products)),
+c AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b
+"""
+
+RFM_SQL = f"""
+WITH s AS (SELECT * FROM ({CUSTOMER_SUMMARY_SQL}) WHERE order_count > 0)
+SELECT customer_id, last_order_at, order_count, total_spent,
+       CAST(1 + (rank() OVER (ORDER BY last_order_at) - 1) * 5 // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + (rank() OVER (ORDER BY order_count) - 1) * 5 // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + (rank() OVER (ORDER BY total_spent) - 1) * 5 // count(*) OVER () AS INT) AS monetary_score
+FROM s
+"""
+
 SHOP_ORDERS_SQL = "SELECT * FROM shop_orders"
 ORDER_ITEMS_SQL = "SELECT * FROM order_items"

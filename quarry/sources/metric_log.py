@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HEADER = r"^={3,}\s+(.*?)\s+={3,}$"
+HEADER = r"^={8}\s+(.*?)\s+={8}$"
 # C-locale 'Www Mmm d HH:mm:ss UTC yyyy', the day one or two digits and maybe space-padded
 HEADER_TIME = r"^([A-Z][a-z]{2})\s+([A-Z][a-z]{2})\s+([0-9]{1,2})\s+([0-9]{2}):([0-9]{2}):([0-9]{2})\s+UTC\s+([0-9]{4})$"
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")

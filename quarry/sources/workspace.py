@@ -1,7 +1,8 @@
 """A workspace: one folder in shared storage plus one catalog namespace for a job run.
 
 Tables are published as *versions*: each write goes to a fresh directory and the
-catalog entry is then repointed to it.  A job may therefore read a table and
+catalog entry, a view over that directory, is then replaced in one step.  Whatever
+moment a job stops at, readers find the old version or the new one.  A job may therefore read a table and
 publish its successor in the same plan without overwriting the files it reads.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import checkpoint_root
 
+_VIEWED = re.compile(r"parquet\.`([^`]*)`")
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -63,17 +65,25 @@ class Workspace:
         """Directory the catalog table currently points at, or None if absent."""
         if not self.exists(name):
             return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(name)}").where("col_name = 'Location'").collect()
-        return rows[0]["data_type"] if rows else None
+        rows = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(name)}").collect()}
+        viewed = _VIEWED.search(rows.get("View Text", ""))
+        return viewed[1] if viewed else rows.get("Location")
 
-    def new_version_path(self, name: str) -> str:
-        return self.path(_ident(name), f"v{time.time_ns()}_{uuid.uuid4().hex[:6]}")
+    def new_version_path(self, name: str, tag: str = "") -> str:
+        return self.path(_ident(name), f"v{time.time_ns()}_{uuid.uuid4().hex[:6]}{tag}")
 
     def register(self, name: str, path: str, fmt: str = "parquet", partitioned: bool = False,
                  schema=None, options: dict | None = None) -> DataFrame:
-        """Point catalog table ``name`` at the files in ``path`` (replacing any earlier entry)."""
+        """Point catalog table ``name`` at the files in ``path`` (replacing any earlier entry).
+
+        Parquet tables are views, which the catalog replaces in one step.  Other formats need
+        reader options, so their entry is dropped and created again.
+        """
         self._ensure_database()
         full = self.table(name)
+        if fmt == "parquet" and schema is None and not options:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{path}`")
+            return self.read(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         kwargs = dict(options or {})
         if schema is not None:
@@ -86,13 +96,14 @@ class Workspace:
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None, fmt: str = "parquet",
-                options: dict | None = None, read_options: dict | None = None) -> DataFrame:
+                options: dict | None = None, read_options: dict | None = None, tag: str = "") -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and repoint the catalog to it.
 
         Earlier versions stay on storage untouched, so a plan that reads the current
         version can publish its successor; readers switch when the catalog entry moves.
+        ``tag`` ends the version's folder name, so it changes together with the data.
         """
-        path = self.new_version_path(name)
+        path = self.new_version_path(name, tag)
         writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
         writer = writer_df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if partition_by:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +31,16 @@ def file_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return stream.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Input table ``name`` as a stream, whether it is one Parquet file or a folder of part files."""
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return file_stream(spark, table)
+    return file_stream(spark, tables_dir, f"{name}.parquet")
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
     query.awaitTermination()
@@ -46,11 +55,11 @@ def start_review_ingest(stream: DataFrame, sink: str, checkpoint: str, writers:
 
     The file sink commits each micro-batch's files in its own log, so readers of ``sink``
     never see a batch twice, whatever the stops, restarts or retries.  Each batch is
-    hashed on the day over ``writers`` tasks (default: the cluster's cores), so a batch
-    adds one file per day it touches.
+    dealt by ranges of (day, review) over ``writers`` tasks (default: the cluster's cores), so
+    a busy day is split over several of them and a quiet one is one file.
     """
     out = stream.select(*rv.REVIEW_COLUMNS).withColumn("review_day", F.to_date("review_date"))
-    out = out.repartition(writers or stream.sparkSession.sparkContext.defaultParallelism, "review_day")
+    out = out.repartitionByRange(writers or stream.sparkSession.sparkContext.defaultParallelism, "review_day", F.xxhash64("review_id", "user_id"))
     return (out.writeStream.format("parquet").partitionBy("review_day").option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start(sink))
 
@@ -102,16 +111,16 @@ def start_rating_mart(stream: DataFrame, ws: Workspace, checkpoint: str, latest:
     Per batch: read the stored versions of the batch's review ids (only their buckets),
     pick the new winners, and turn the replaced and replacing versions into signed
     per-business deltas of count, star sum and rated count.  The mart of sums is
-    published first, with a commit marker for the batch, then the batch is upserted into
-    the latest-per-review table (an idempotent merge).  A retried batch finds its marker
+    published first, in a version named after the batch, then the batch is upserted into
+    the latest-per-review table (an idempotent merge).  A retried batch finds that version
     and only repeats the merge, so nothing is counted twice; a hot business costs one
     delta row per map task.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = ws.spark
         rows = batch.select(*rv.REVIEW_COLUMNS).where(F.col("review_id").isNotNull())
-        marker = ws.path("mart_commits", f"{BATCH}={batch_id}")
-        if not _exists(ws, marker):
+        applied = f"_batch{batch_id}"
+        if not (ws.location(mart) or "").endswith(applied):
             incoming = rv.latest_per_review(rows)
             if ws.exists(latest):
                 old = ws.read(latest).drop(BUCKET).join(incoming.select("review_id"), "review_id", "left_semi")
@@ -123,8 +132,7 @@ def start_rating_mart(stream: DataFrame, ws: Workspace, checkpoint: str, latest:
             sums = current.select("business_id", "review_count", "stars_sum", "stars_n").unionByName(deltas)
             merged = sums.groupBy("business_id").agg(*[F.sum(c).alias(c) for c in ("review_count", "stars_sum",
                                                                                    "stars_n")])
-            ws.publish(merged.where(F.col("review_count") > 0), mart)
-            spark.createDataFrame([(batch_id,)], f"{BATCH} long").write.mode("overwrite").parquet(marker)
+            ws.publish(merged.where(F.col("review_count") > 0), mart, tag=applied)
         merge_into(ws, latest, rows, "review_id", rv.latest_per_review)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -137,14 +145,6 @@ def rating_from_sums(sums: DataFrame) -> DataFrame:
                        .alias("avg_rating"), F.col("review_count").cast("long").alias("review_count"))
 
 
-def _exists(ws: Workspace, path: str) -> bool:
-    try:
-        ws.spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 # ---- metric log files into day partitions ------------------------------------------------------
 
 def start_metric_ingest(stream: DataFrame, ws: Workspace, checkpoint: str, name: str = "readings") -> StreamingQuery:
@@ -205,32 +205,32 @@ def start_business_scd2(stream: DataFrame, ws: Workspace, checkpoint: str, dim:
 
 def review_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "review_stream")
-    run_available(start_review_ingest(file_stream(spark, tables_dir, "reviews.parquet"), ws.path("reviews_by_day"),
+    run_available(start_review_ingest(table_stream(spark, tables_dir, "reviews"), ws.path("reviews_by_day"),
                                       ws.path("_checkpoint")))
     return read_review_ingest(spark, ws.path("reviews_by_day"))
 
 
 def review_daily_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "review_daily_volume")
-    run_available(start_daily_volume(file_stream(spark, tables_dir, "reviews.parquet"), ws, ws.path("_checkpoint")))
+    run_available(start_daily_volume(table_stream(spark, tables_dir, "reviews"), ws, ws.path("_checkpoint")))
     return ws.read("review_daily_volume").drop(BATCH)
 
 
 def review_stream_rating_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "review_stream_mart")
-    run_available(start_rating_mart(file_stream(spark, tables_dir, "reviews.parquet"), ws, ws.path("_checkpoint")))
+    run_available(start_rating_mart(table_stream(spark, tables_dir, "reviews"), ws, ws.path("_checkpoint")))
     return rating_from_sums(ws.read("review_rating_sums"))
 
 
 def host_metric_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "host_metric_stream")
-    run_available(start_metric_ingest(file_stream(spark, tables_dir, "host_log_lines.parquet"), ws,
+    run_available(start_metric_ingest(table_stream(spark, tables_dir, "host_log_lines"), ws,
                                       ws.path("_checkpoint")))
     return read_metric_ingest(ws)
 
 
 def business_scd2_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "business_scd2_stream")
-    run_available(start_business_scd2(file_stream(spark, tables_dir, "business_feed.parquet"), ws,
+    run_available(start_business_scd2(table_stream(spark, tables_dir, "business_feed"), ws,
                                       ws.path("_checkpoint")))
     return ws.read("dim_business")

@@ -160,3 +160,16 @@ def test_scan_raw_log_files(spark, scratch):
     assert rows[0].host == "h1" and rows[0].file_name == "h1/data_log_20250401.txt" and rows[0].line_no == 1
     assert len(rows) == len(LOG.split("\n"))
     assert parse_records(lines).where("complete").count() == 3
+
+
+def test_missed_runs(spark):
+    import datetime as dt
+    t0 = dt.datetime(2025, 4, 1, 23, 0)
+    at = lambda m: t0 + dt.timedelta(minutes=m)
+    plans = spark.createDataFrame([("a", t0, at(120), 1800), ("b", t0, t0, 60), ("c", t0, at(9), 0)],
+                                  "host string, first_run_at timestamp_ntz, last_run_at timestamp_ntz, every_seconds int")
+    seen = spark.createDataFrame([("a", "a/data_log_20250401.txt", at(0)), ("a", "a/data_log_20250402.txt", at(89)), ("a", "a/data_log_20250402.txt", None),
+                                  ("a", "a/data_log_20250402.txt", at(500)), ("z", "z/data_log_20250401.txt", at(1))], "host string, file_name string, ts timestamp_ntz")
+    got = {tuple(r) for r in metrics.missed_runs(plans, seen).collect()}
+    day = dt.date(2025, 4, 1)
+    assert got == {("a", day, at(30), 0), ("a", day + dt.timedelta(1), at(90), 1), ("a", day + dt.timedelta(1), at(120), 1), ("b", day, at(0), 0)}

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import date_spine, strict_iso_date
-from quarry.functions.draws import numeric_id_bucket
 from quarry.operators.keys import dense_keys, serial_append
 from quarry.operators.quality import ColumnRule, column_violations, foreign_key_violations, primary_key_violations
 from quarry.operators.relational import row_counts
@@ -49,8 +48,6 @@ def test_quality_reports(spark):
 
 def test_small_functions(spark):
     df = spark.createDataFrame([("42",), ("x7",), (None,), ("-3",)], "id string")
-    got = [r.b for r in df.select(numeric_id_bucket("id", 10).alias("b")).collect()]
-    assert got == [2, None, None, 7]
     spine = date_spine(spark, "2024-02-27", 4).collect()
     assert [r.day for r in spine] == ["2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01"]
     dates = spark.createDataFrame([("2023-02-29",), ("2024-02-29",), (" 2024-01-01",)], "d string")

@@ -191,4 +191,22 @@ def test_upsert_is_order_and_split_independent(spark, odd):
     got = {tuple(r) for r in table.select(*rv.REVIEW_COLUMNS).collect()}
     want = {tuple(r) for r in rv.latest_per_review(reviews).collect()}
     assert got == want
-    assert ws.read("review_merge_log").agg(F.sum("rejected_rows")).first()[0] >= 0
+    assert ws.read("review_merge_log").agg(F.sum("rejected_rows")).first()[0] == sum(r.review_id is None for r in rows + rows[:third])
+
+
+def test_late_snapshot_lines_are_applied(spark, odd):
+    """One day's lines in two deliveries, with later days in between, give the same dimension as all at once."""
+    feed = spark.read.parquet(f"{odd}/business_feed.parquet")
+    ws = Workspace.create(spark, "late_lines")
+    late = (F.col("snapshot_date") == "2025-01-02") & (F.col("line_no") % 2 == 0)
+    rv.business_dimension(ws, feed.where(~late))
+    got = rv.business_dimension(ws, feed.where(late))
+    want = rv.business_dimension(Workspace.create(spark, "all_lines"), feed)
+    columns = [c for c in rv.DIM_COLUMNS if c != "business_key"]
+    assert sorted(map(str, got.select(*columns).collect())) == sorted(map(str, want.select(*columns).collect()))
+
+
+def test_version_history_counts_moves(spark):
+    rows = [("a", i, c) for i, c in enumerate("ABAB")] + [("b", 0, None), ("b", 1, "X"), ("b", 2, "Y")] + [("c", 0, "Z")]
+    dim = spark.createDataFrame([(b, i, c, i) for b, i, c in rows], "business_id string, valid_from int, city string, business_key int")
+    assert {tuple(r) for r in rv.version_history(dim).collect()} == {("a", 4, 3, 2), ("b", 3, 1, 0), ("c", 1, 0, 0)}

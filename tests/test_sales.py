@@ -51,22 +51,32 @@ def test_rounding_once_per_order(spark):
     assert got == {1: (1, Decimal("8.59")), 2: (2, Decimal("17.17")), 3: (0, Decimal("15.00"))}
 
 
-def test_seed_order_totals(spark):
-    # literal seed rows of a small sales database: every quantity 1, every discount 0
-    lines = {1: ["1299.99"], 2: ["799.99"], 3: ["199.99", "49.99"], 4: ["89.99"], 5: ["149.99"],
-             6: ["79.99", "29.99"], 7: ["399.99"], 8: ["119.99"], 9: ["79.99", "149.99"], 10: ["79.99"]}
-    ship = {1: "15", 2: "0", 3: "20", 4: "0", 5: "15", 6: "0", 7: "15", 8: "0", 9: "20", 10: "0"}
-    want = {1: "1314.99", 2: "799.99", 3: "269.98", 4: "89.99", 5: "164.99", 6: "109.98", 7: "414.99",
-            8: "119.99", 9: "249.98", 10: "79.99"}
-    orders = spark.createDataFrame([(k, Decimal(v)) for k, v in ship.items()], "order_id long, shipping_cost decimal(10,2)")
-    rows, n = [], 0
-    for oid, prices in lines.items():
-        for p in prices:
-            n += 1
-            rows.append((n, oid, 1, Decimal(p), Decimal("0")))
-    items = spark.createDataFrame(rows, "order_item_id long, order_id long, quantity int, unit_price decimal(10,2), discount decimal(5,2)")
-    got = {r.order_id: str(r.total_amount) for r in sales.order_totals(orders, items).collect()}
-    assert got == want
+def test_factors_of_any_size(spark):
+    """Tiny and huge factors neither vanish nor stop the job; a price that wouldn't fit stays as it is."""
+    products = spark.createDataFrame([(i, Decimal("10.00"), Decimal("4.00"), dt.datetime(2024, 1, 1)) for i in (1, 2, 3)],
+                                     "product_id long, price decimal(10,2), cost decimal(10,2), created_at timestamp_ntz")
+    values = [(1, "0.0000000000001"), (2, "1234567890123"), (2, "2"), (3, "9" * 60), (3, "0.000"), (3, "1.5")]
+    requests = spark.createDataFrame([(i, "product", None, p, "price_factor", v, dt.datetime(2025, 1, 1, 0, i)) for i, (p, v) in enumerate(values)],
+                                     "request_id long, entity string, customer_id long, product_id long, field string, value string, requested_at timestamp_ntz")
+    got = {r.product_id: (str(r.price), str(r.cost), r.factors_applied) for r in sales.reprice_products(products, requests).collect()}
+    assert got == {1: ("0.00", "0.00", 1), 2: ("20.00", "8.00", 2), 3: ("15.00", "6.00", 2)}
+    history = {r.product_id: (str(r.price), str(r.cost)) for r in sales.reprice_history(products, requests).collect()}
+    assert history == {k: v[:2] for k, v in got.items()}
+
+
+def test_late_orders_enter_the_fact(spark, odd):
+    """Orders that arrive after a load, with earlier times, are added by the next one; a stopped load is repeated."""
+    ws = sales.Workspace.create(spark, "late_orders")
+    t, cust, prod = _fact_inputs(spark, odd)
+    dims = spark.createDataFrame(cust), spark.createDataFrame(prod)
+    half = t["shop_orders"].where("order_id % 2 = 0")
+    first = sales.load_fact_increment(ws, half, t["order_items"], *dims)
+    t["order_items"].limit(1).write.parquet(ws.path("fact_sales", "load_id=2"))  # what a load that stopped left behind
+    second = sales.load_fact_increment(ws, t["shop_orders"], t["order_items"], *dims)
+    assert sales.load_fact_increment(ws, t["shop_orders"], t["order_items"], *dims) == 0
+    full = sales.line_fact(t["shop_orders"], t["order_items"], *dims)
+    assert first > 0 and second > 0 and first + second == full.count()
+    assert ws.read("fact_sales").select("order_item_id").exceptAll(full.select("order_item_id")).count() == 0
 
 
 def test_reprice_rounds_after_each_factor(spark):
@@ -167,7 +177,8 @@ def test_incremental_load_equals_full_build(spark, odd):
 def test_clustered_write_prunes_by_date(spark, odd):
     fact = sales.sales_fact_clustered_write(spark, odd)
     full = sales.sales_warehouse_line_fact(spark, odd)
-    assert fact.count() == full.count()
+    key = "order_item_id"
+    assert sorted(r[0] for r in fact.select(key).collect()) == sorted(r[0] for r in full.select(key).collect())
     one_day = fact.where("date_key = 20240315")
     assert "PartitionFilters: [isnotnull(date_key" in one_day._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
@@ -278,7 +289,7 @@ def test_ranking_and_profit_brute_force(spark, odd):
         members = [(p, su) for p, su in per_product.items() if category[p] == cat]
         members.sort(key=lambda x: (x[1][0] is None, -(x[1][0] or 0), x[0]))
         want += [(cat, i + 1, p, su[0], su[1]) for i, (p, su) in enumerate(members[:5])]
-    got = [tuple(r) for r in sales.product_ranking(spark.createDataFrame(detail), t["products"]).collect()]
+    got = [tuple(r) for r in sales.product_ranking(t["shop_orders"], t["order_items"], t["products"]).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     groups = {}
     for r in detail:

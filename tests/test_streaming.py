@@ -124,3 +124,32 @@ def test_business_stream_equals_batch_dimension(spark, sf001, scratch):
 def test_table_stream_jobs_run(spark, odd):
     assert jobs.review_stream_ingest(spark, odd).count() == spark.read.parquet(f"{odd}/reviews.parquet").count()
     assert jobs.business_scd2_stream(spark, odd).count() == rv.business_dimension_scd2(spark, odd).count()
+
+
+def test_tables_stored_as_folders(spark, odd, scratch):
+    """A table of several part files streams like one stored as a single file."""
+    for name in ("reviews", "host_log_lines", "business_feed"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.review_stream_ingest, jobs.review_daily_volume_stream, jobs.review_stream_rating_mart, jobs.host_metric_stream_ingest, jobs.business_scd2_stream):
+        assert job(spark, scratch).count() == job(spark, odd).count()
+
+
+def test_mart_survives_a_stop_between_its_steps(spark, odd, scratch, monkeypatch):
+    """A batch that stops after the mart is published isn't counted again."""
+    src, ck = os.path.join(scratch, "src"), os.path.join(scratch, "ck")
+    reviews = spark.read.parquet(f"{odd}/reviews.parquet")
+    reviews.coalesce(1).write.parquet(src)
+    ws = Workspace.create(spark, "stopped_mart")
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "merge_into", stop)
+        try:
+            jobs.run_available(jobs.start_rating_mart(jobs.file_stream(spark, src), ws, ck))
+        except Exception as error:
+            assert "stopped" in str(error)
+    jobs.run_available(jobs.start_rating_mart(jobs.file_stream(spark, src), ws, ck))
+    got = ws.read("review_rating_sums").agg(F.sum("review_count")).first()[0]
+    assert got == rv.latest_per_review(reviews).where("business_id is not null").count()
