@@ -17,8 +17,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     with the logarithm of the component's size.
     """
     current = scratch.keep(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not _settled(current):
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = scratch.keep(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")))
         outward = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -29,7 +28,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         inward = inward.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")).select("e.*")
         current = scratch.keep(inward.where("a <> b").distinct())
         scratch.drop(lowest, outer)
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points at one other (a at b) that points nowhere itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("met"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("met")))
+    return ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("met").alias("met")).where("points + met > 1").isEmpty()
