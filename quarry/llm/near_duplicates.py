@@ -8,8 +8,8 @@ registers' joint likelihood rules out most pairs that are not similar enough; th
 their full sets.
 
 No group is ever paired out. Documents with equal sets count as one. Within a bucket of candidates, each
-member is first compared with one leader, and members that are already connected are not compared again. Near
-misses are told apart by the shingles that they share with nobody.
+member is first compared with one leader, and members that are already connected are not compared again. Those
+still apart are compared only where they share a rare shingle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -202,26 +202,15 @@ def _linked(texts: DataFrame, nodes: DataFrame, words: int, threshold: float, sc
     wanted = scratch.keep(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id"))
     sets = scratch.keep(_full_sets(texts, small(wanted), words))
     components = None
-    for step in range(LEADER_ROUNDS + 1):
+    for step in range(LEADER_ROUNDS):
         if members.isEmpty():
             break
-        if step == LEADER_ROUNDS:
-            members = _without_loners(members, nodes, sets, threshold, scratch)
-        if step < LEADER_ROUNDS:
-            order = F.col("node") if step == 0 else F.xxhash64(F.lit(step), "node")
-            leaders = scratch.keep(members.groupBy("key").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("x"))
-                                   .select("key", F.col("x.node").alias("a"), F.col("x.component").alias("of")))
-        else:  # whoever is outside its bucket's least component meets all others there
-            least = members.groupBy("key").agg(F.min("component").alias("least"))
-            leaders = scratch.keep(members.join(least, "key").where("component <> least").select("key", F.col("node").alias("a"), F.col("component").alias("of")))
+        order = F.col("node") if step == 0 else F.xxhash64(F.lit(step), "node")
+        leaders = scratch.keep(members.groupBy("key").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("x"))
+                               .select("key", F.col("x.node").alias("a"), F.col("x.component").alias("of")))
         met = members.join(leaders, "key").where("component <> of and node <> a")
-        pairs = met.select("a", F.col("node").alias("b")).distinct()
-        if step == LEADER_ROUNDS:
-            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _confirmed(pairs, nodes, sets, threshold, scratch)
+        found = _confirmed(met.select("a", F.col("node").alias("b")).distinct(), nodes, sets, threshold, scratch)
         components = _merged(components, found, scratch)
-        if step == LEADER_ROUNDS:
-            break
         # A leader has met its whole bucket. Buckets left with one component need no more comparisons.
         rest = (members.join(leaders.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").drop("component")
                 .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -230,14 +219,18 @@ def _linked(texts: DataFrame, nodes: DataFrame, words: int, threshold: float, sc
         members = scratch.keep(rest.join(split, "key"))
     if components is None:
         return nodes.select("node", F.col("node").alias("component")).limit(0)
-    return components
+    if members.isEmpty():
+        return components
+    found = _confirmed(_rare_partners(members, nodes, sets, threshold, scratch), nodes, sets, threshold, scratch)
+    return _merged(components, found, scratch)
 
 
-def _without_loners(members: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """``members`` without the nodes that can't be linked with any other member.
+def _rare_partners(members: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of members from different components that may still be linked.
 
-    Linked sets share at least ``threshold`` of each. A node with more shingles than the rest that no
-    other member has is therefore alone, however many near misses surround it.
+    Shingles are ordered from rare to common. The first one that two linked sets share, in that order, stands
+    near the start of both, since everything else that they share comes after it. So only members that meet
+    at such a shingle are paired: near misses of a large group differ in their rare shingles and never meet.
     """
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,12 +239,22 @@ def _without_loners(members: DataFrame, nodes: DataFrame, sets: DataFrame, thres
                 runs = np.frombuffer(runs.as_buffer(), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), node))], names=["shingle", "node"])
 
-    present = small(scratch.keep(members.select("node").distinct()))
-    owners = sets.join(present, "node").mapInArrow(single, "shingle long, node long").groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"))
-    own = owners.where("node = other").groupBy("node").agg(F.count("*").alias("own"))
-    alone = (nodes.select("node", "n_shingles").join(own, "node")
-             .where(F.col("n_shingles") - F.col("own") < F.col("n_shingles") * threshold - 1e-6).select("node"))
-    return scratch.keep(members.join(small(scratch.keep(alone)), "node", "left_anti"))
+    # Of two components in a bucket, one isn't the least, so each pair has a member that is outside.
+    least = members.groupBy("key").agg(F.min("component").alias("least"))
+    present = members.join(least, "key").groupBy("node").agg(F.min("component").alias("component"), F.max(F.col("component") != F.col("least")).alias("outside"))
+    present = small(scratch.keep(present.join(nodes.select("node", F.col("n_shingles").alias("n")), "node")))
+    owned = sets.join(present.select("node"), "node").mapInArrow(single, "shingle long, node long")
+    common = owned.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
+    of_node = Window.partitionBy("node")
+    # A node's shingles that nobody else has come first; they are only counted.
+    ranked = (owned.join(common, "shingle").withColumn("shared", F.count("*").over(of_node))
+              .withColumn("place", F.row_number().over(of_node.orderBy("owners", "shingle"))).join(present, "node")
+              .select("shingle", "node", "component", "outside", "n", (F.col("shared") - F.col("place") + 1).alias("left")))
+    ranked = scratch.keep(ranked.where(F.col("left") >= F.col("n") * threshold - 1e-6))
+    a, b = (ranked.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ranked.columns if c != "shingle"]) for x in "ab")
+    needed = (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-6
+    met = a.where("outside_a").join(b, "shingle").where((F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= needed))
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _merged(components: DataFrame | None, links: DataFrame, scratch: Scratch) -> DataFrame:
