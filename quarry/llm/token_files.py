@@ -64,19 +64,23 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 65_536 else 4
-        self._clear()
-
-    def _clear(self) -> None:
-        self._numbers, self._parts = _Numbers(), {"": []}
+        self._numbers, self._parts = _Numbers(), {"": ()}
         self._ids = np.zeros(0, dtype=np.uint32)
         self._ends = np.zeros(1, dtype=np.int64)
 
+    def _forget(self, keep: int) -> None:
+        """Keep what was learned first: frequent chunks turn up early, the rest is mostly a tail of rare ones."""
+        self._numbers = _Numbers(itertools.islice(self._numbers.items(), keep))
+        self._parts = dict(itertools.islice(self._parts.items(), keep))
+        self._ends = self._ends[:keep + 1].copy()
+        self._ids = self._ids[:self._ends[-1]].copy()
+
     def _encode_parts(self, parts: set[str]) -> None:
         plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
         tokenize = self.tokenizer.model.tokenize
-        self._parts.update((p, [t.id for t in tokenize(p)]) for p in plain)
+        self._parts.update((p, tuple([t.id for t in tokenize(p)])) for p in plain)
         rest = list(parts.difference(plain))
-        self._parts.update(zip(rest, (e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+        self._parts.update(zip(rest, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
 
     def _learn(self, chunks: list[str]) -> None:
         matches = [self._WORD_AND_SIGNS.fullmatch(c) for c in chunks]
@@ -91,7 +95,7 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
         if len(self._numbers) > _KNOWN_CHUNKS:
-            self._clear()
+            self._forget(_KNOWN_CHUNKS // 2)
         seen = len(self._numbers)
         chunks, sizes = [], np.empty(len(texts), dtype=np.int64)
         for i, text in enumerate(texts):

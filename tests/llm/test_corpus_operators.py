@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import elias_fano
+from quarry.llm import elias_fano, token_files
 from quarry.llm.decontamination import find_leaks
 from quarry.llm.mixing import mix_sources
 from quarry.llm.repeated_passages import remove_repeats
@@ -95,3 +95,13 @@ def test_token_files_round_trip(spark):
     assert Shard(folder, first["name"]).document(0).tolist() == next(i for d, i in want if d == 0)
     assert os.path.basename(word_tokenizer()).endswith(".json")
     assert read_digests(scratch.keep(write_token_files(corpus.frame(spark, []), folder, word_tokenizer())), folder).collect() == []
+
+
+def test_encoder_that_forgets_rare_chunks_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "_KNOWN_CHUNKS", 40)
+    encoder = ChunkEncoder(word_tokenizer())
+    for block in range(12):
+        texts = [f"The same words, Again. word{block}x{i} Größe{'ab' * i}, {chr(97 + block) * (i + 1)}!" for i in range(8)]
+        ids, lengths = encoder.encode(texts)
+        assert ids.tolist() == [i for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False) for i in e.ids]
+        assert lengths.sum() == len(ids) and len(encoder._numbers) <= 40 + 8 * 6
