@@ -9,9 +9,13 @@ calibrated on held-out examples, and the threshold is the highest that still fin
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
+from heapq import heappush, heapreplace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.spans import Span, digest, joined, overlaps
+from quarry.llm.storage import Scratch
 from quarry.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
 MODEL = "model"
 EXAMPLES = 6000
 RECALL = 0.95
+_log = logging.getLogger(__name__)
 
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}+")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{16,}+")
+_WORD = re.compile(r"\b[A-Za-z-]{16,}\b")
 _BEFORE, _INSIDE, _AFTER = 20, 40, 4
 _WIDTH, _EMBED, _FILTERS = 5, 12, 24
 _LENGTH = _BEFORE + _INSIDE + _AFTER
@@ -123,37 +130,48 @@ class CharacterNetwork:
         self.threshold = max(0.5, float(np.quantile(self.scores(views[labels == 1]), 1 - recall)))
 
 
-def labelled_examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[np.ndarray, np.ndarray]:
-    """Views and labels of about ``most`` strings, from documents that a hash selects.
+def _labelled(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and label of the strings to learn from: findings, other candidates, and up to two long words.
 
     Strings of digits only are left out: they are as often card or order numbers as secrets.
     """
+    known = secrets(text)
+    found = [(*m.span(1), 1) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12] + [(a, b, 1) for k, a, b in known if k != "assign"]
+    found += [(a, b, 0) for a, b in candidates(text, known)] + [(*m.span(), 0) for m in islice(_WORD.finditer(text), 2)]
+    return (x for x in found if not text[x[0]:x[1]].isdigit())
+
+
+def labelled_examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[np.ndarray, np.ndarray]:
+    """Views and labels of up to ``most`` strings of each label, which a hash selects from those of all documents."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: tuple[list, list] = ([], [])  # heaps of those with the least hashes
         for batch in batches:
-            views, labels = [], []
-            for text in batch.column("text"):
+            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
-                known = secrets(text)
-                found = [(m.span(1), 1) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12] + [((a, b), 1) for k, a, b in known if k != "assign"]
-                found += [(s, 0) for s in candidates(text, known)] + [(m.span(), 0) for m in re.finditer(r"\b[A-Za-z-]{16,}\b", text)][:2]
-                for (a, b), label in found:
-                    if not text[a:b].isdigit():
-                        views.append(view(text, a, b, surroundings=(a + b + len(views)) % 2 == 0).tobytes())
-                        labels.append(label)
-            yield pa.RecordBatch.from_arrays([pa.array(views, pa.binary()), pa.array(labels, pa.int32())], names=["view", "label"])
-
-    every = max(1, round(docs.count() / most))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").mapInArrow(examples, "view binary, label int")
-    rows = sample.orderBy(F.xxhash64("view")).limit(2 * most).collect()
+                for a, b, label in _labelled(text):
+                    key = f"{name}:{a}:{text[a:b]}".encode("utf-8", "replace")
+                    order, heap = int.from_bytes(blake2b(key, digest_size=7).digest()), least[label]
+                    if len(heap) < most or -order > heap[0][0]:
+                        item = -order, view(text, a, b, surroundings=order % 2 == 0).tobytes()
+                        heappush(heap, item) if len(heap) < most else heapreplace(heap, item)
+        rows = [(label, -order, seen) for label, heap in enumerate(least) for order, seen in heap]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=schema)
+
+    schema = pa.schema([("label", pa.int32()), ("at", pa.int64()), ("view", pa.binary())])
+    scratch = Scratch(docs.sparkSession, "secret-examples")
+    found = scratch.keep(docs.select("doc_id", "text").mapInArrow(examples, "label int, at long, view binary"))
+    rows = [r for label in (0, 1) for r in found.where(F.col("label") == label).orderBy("at", "view").limit(most).collect()]
+    scratch.drop(found)
     return np.frombuffer(b"".join(r["view"] for r in rows), dtype=np.uint8).reshape(-1, _LENGTH), np.array([r["label"] for r in rows], dtype=np.int64)
 
 
 def train_network(docs: DataFrame) -> CharacterNetwork | None:
-    """A network fitted on findings in ``docs``; None if there are too few of either label."""
+    """A network fitted on findings in ``docs``; None, with a warning, if all of them hold too few of either label."""
     views, labels = labelled_examples(docs)
     held = np.arange(len(labels)) % 4 == 0
     if min(np.bincount(labels[held], minlength=2)) < 5:
+        _log.warning("Only strings of a fixed form are found: %d secrets and %d other strings are too few to learn from", (labels == 1).sum(), (labels == 0).sum())
         return None
     network = CharacterNetwork.fresh()
     network.fit(views[~held], labels[~held])
