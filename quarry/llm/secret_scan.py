@@ -2,7 +2,8 @@
 
 Assignments to secret names, access keys and long hexadecimal strings have forms that a rule can check.
 Findings of these forms, and other strings of the same length, are labelled examples for a convolutional
-network over characters, which sees a string together with the characters around it. Half of the examples
+network over characters, which sees a string together with the characters around it. A long string is seen in
+overlapping parts, of which the highest score counts. Half of the examples
 are shown without their surroundings, so that the network also judges the string itself. Its scores are
 calibrated on held-out examples, and the threshold is the highest that still finds the wanted share of them.
 """
@@ -40,6 +41,9 @@ _WORD = re.compile(r"\b[A-Za-z-]{16,}\b")
 _BEFORE, _INSIDE, _AFTER = 20, 40, 4
 _WIDTH, _EMBED, _FILTERS = 5, 12, 24
 _LENGTH = _BEFORE + _INSIDE + _AFTER
+_STEP = _INSIDE // 2
+# Of a very long example, so many parts spread over its length are learned from.
+_EXAMPLE_PARTS = 32
 
 
 def secrets(text: str) -> list[Span]:
@@ -56,12 +60,20 @@ def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
             yield match.span()
 
 
-def view(text: str, start: int, end: int, surroundings: bool = True) -> np.ndarray:
-    """Character codes of a string's beginning and what surrounds it: 0 for none, 127 for other letters."""
-    before = text[max(0, start - _BEFORE):start].rjust(_BEFORE, "\0") if surroundings else "\0" * _BEFORE
-    after = text[end:end + _AFTER].ljust(_AFTER, "\0") if surroundings else "\0" * _AFTER
-    seen = before + text[start:min(end, start + _INSIDE)].ljust(_INSIDE, "\0") + after
-    return np.minimum(np.frombuffer(seen.encode("utf-32-le", "replace"), dtype=np.uint32), 127).astype(np.uint8)
+def string_views(text: str, start: int, end: int, surroundings: bool = True, most: int | None = None) -> list[np.ndarray]:
+    """Character codes of a string's overlapping parts, which cover it: 0 for none, 127 for other letters.
+
+    The first and the last part also show what surrounds the string. ``most`` spreads so many parts over a longer one.
+    """
+    before = text[max(0, start - _BEFORE):start] if surroundings else ""
+    after = text[end:end + _AFTER] if surroundings else ""
+    begins = range(start, max(start + 1, end - _INSIDE + _STEP), _STEP)
+    out = []
+    for a in begins[::max(1, -(-len(begins) // most))] if most else begins:
+        b = min(a + _INSIDE, end)
+        seen = (before if a == start else "").rjust(_BEFORE, "\0") + text[a:b].ljust(_INSIDE, "\0") + (after if b == end else "").ljust(_AFTER, "\0")
+        out.append(np.minimum(np.frombuffer(seen.encode("utf-32-le", "replace"), dtype=np.uint32), 127).astype(np.uint8))
+    return out
 
 
 @dataclass
@@ -91,9 +103,9 @@ class CharacterNetwork:
         parts = [self._pooled(views[i:i + 512])[2] @ self.out[:-1] + self.out[-1] for i in range(0, len(views), 512)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
-    def scores(self, views: np.ndarray) -> np.ndarray:
+    def scores(self, logits: np.ndarray) -> np.ndarray:
         """Calibrated probabilities."""
-        return 1 / (1 + np.exp(-np.clip(self.scale[0] * self.logits(views) + self.scale[1], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.scale[0] * logits + self.scale[1], -30, 30)))
 
     def fit(self, views: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.01, seed: int = 0) -> None:
         """Adam on the logistic loss, with both classes weighing the same."""
@@ -119,15 +131,20 @@ class CharacterNetwork:
                     v += 0.001 * (g * g - v)
                     p_ -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
 
-    def calibrate(self, views: np.ndarray, labels: np.ndarray, recall: float) -> None:
+    def calibrate(self, logits: np.ndarray, labels: np.ndarray, recall: float) -> None:
         """Logistic calibration of held-out scores, then the highest threshold that keeps ``recall``."""
-        logits, a, b = self.logits(views), 1.0, 0.0
+        a, b = 1.0, 0.0
         target = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((labels == 0).sum() + 2))
         for _ in range(300):
             p = 1 / (1 + np.exp(-np.clip(a * logits + b, -30, 30)))
             a, b = max(1e-3, a - 0.05 * ((p - target) * logits).mean()), b - 0.5 * (p - target).mean()
         self.scale = (a, b)
-        self.threshold = max(0.5, float(np.quantile(self.scores(views[labels == 1]), 1 - recall)))
+        self.threshold = max(0.5, float(np.quantile(self.scores(logits[labels == 1]), 1 - recall)))
+
+
+def highest(logits: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The highest value of each string, whose parts' values begin at ``begins``."""
+    return np.maximum.reduceat(logits, begins) if len(begins) else logits
 
 
 def _labelled(text: str) -> Iterator[tuple[int, int, int]]:
@@ -141,8 +158,11 @@ def _labelled(text: str) -> Iterator[tuple[int, int, int]]:
     return (x for x in found if not text[x[0]:x[1]].isdigit())
 
 
-def labelled_examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[np.ndarray, np.ndarray]:
-    """Views and labels of up to ``most`` strings of each label, which a hash selects from those of all documents."""
+def labelled_examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``most`` strings of each label, which a hash selects from those of all documents.
+
+    Returns the views of their parts, where each string's views begin, and the strings' labels.
+    """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least: tuple[list, list] = ([], [])  # heaps of those with the least hashes
@@ -153,29 +173,33 @@ def labelled_examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[np.ndarray
                     key = f"{name}:{a}:{text[a:b]}".encode("utf-8", "replace")
                     order, heap = int.from_bytes(blake2b(key, digest_size=7).digest()), least[label]
                     if len(heap) < most or -order > heap[0][0]:
-                        item = -order, view(text, a, b, surroundings=order % 2 == 0).tobytes()
+                        item = -order, b"".join(v.tobytes() for v in string_views(text, a, b, order % 2 == 0, _EXAMPLE_PARTS))
                         heappush(heap, item) if len(heap) < most else heapreplace(heap, item)
         rows = [(label, -order, seen) for label, heap in enumerate(least) for order, seen in heap]
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=schema)
 
-    schema = pa.schema([("label", pa.int32()), ("at", pa.int64()), ("view", pa.binary())])
+    schema = pa.schema([("label", pa.int32()), ("at", pa.int64()), ("views", pa.binary())])
     scratch = Scratch(docs.sparkSession, "secret-examples")
-    found = scratch.keep(docs.select("doc_id", "text").mapInArrow(examples, "label int, at long, view binary"))
-    rows = [r for label in (0, 1) for r in found.where(F.col("label") == label).orderBy("at", "view").limit(most).collect()]
+    found = scratch.keep(docs.select("doc_id", "text").mapInArrow(examples, "label int, at long, views binary"))
+    rows = [r for label in (0, 1) for r in found.where(F.col("label") == label).orderBy("at", "views").limit(most).collect()]
     scratch.drop(found)
-    return np.frombuffer(b"".join(r["view"] for r in rows), dtype=np.uint8).reshape(-1, _LENGTH), np.array([r["label"] for r in rows], dtype=np.int64)
+    views = np.frombuffer(b"".join(r["views"] for r in rows), dtype=np.uint8).reshape(-1, _LENGTH)
+    sizes = np.array([len(r["views"]) // _LENGTH for r in rows], dtype=np.int64)
+    return views, np.cumsum(sizes) - sizes, np.array([r["label"] for r in rows], dtype=np.int64)
 
 
 def train_network(docs: DataFrame) -> CharacterNetwork | None:
     """A network fitted on findings in ``docs``; None, with a warning, if all of them hold too few of either label."""
-    views, labels = labelled_examples(docs)
+    views, begins, labels = labelled_examples(docs)
     held = np.arange(len(labels)) % 4 == 0
     if min(np.bincount(labels[held], minlength=2)) < 5:
         _log.warning("Only strings of a fixed form are found: %d secrets and %d other strings are too few to learn from", (labels == 1).sum(), (labels == 0).sum())
         return None
     network = CharacterNetwork.fresh()
-    network.fit(views[~held], labels[~held])
-    network.calibrate(views[held], labels[held], RECALL)
+    sizes = np.diff(begins, append=len(views))
+    one = begins + np.random.default_rng(0).integers(0, sizes)  # of each string
+    network.fit(views[one[~held]], labels[~held])
+    network.calibrate(highest(network.logits(views), begins)[held], labels[held], RECALL)
     return network
 
 
@@ -191,16 +215,17 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                base, other, views = [], [], []
+                base, other, begins, views = [], [], [], []
                 for i, text in enumerate(part.column("text")):
                     text = text.as_py() or ""
                     base.append(secrets(text))
                     for a, b in candidates(text, base[-1]) if network else ():
                         other.append((i, a, b))
-                        views.append(view(text, a, b))
+                        begins.append(len(views))
+                        views += string_views(text, a, b)
                 spans = [list(s) for s in base]
                 if views:
-                    for (i, a, b), score in zip(other, network.scores(np.array(views))):
+                    for (i, a, b), score in zip(other, network.scores(highest(network.logits(np.array(views)), np.array(begins)))):
                         if score >= network.threshold:
                             spans[i].append((MODEL, a, b))
                 yield pa.RecordBatch.from_arrays([

@@ -62,9 +62,13 @@ def test_network_finds_secrets_without_a_name(spark):
     data = [(i, f'{corpus.prose(r, 5)} token = "{key()}" visit page{i}.of.example.com today', None, None, None) for i in range(400)]
     docs = corpus.frame(spark, data)
     network = train_network(docs)
-    probe = corpus.frame(spark, [(1, f"here: {key()} it is", None, None, None), (2, "see page7.of.example.com today", None, None, None), (3, None, None, None, None)])
+    probe = corpus.frame(spark, [(1, f"here: {key()} it is", None, None, None), (2, "see page7.of.example.com today", None, None, None), (3, None, None, None, None),
+                                 *[(i, f"see //hooks.example.com/services/T00000000/B00000000/{key()} it is", None, None, None) for i in range(10, 50)],
+                                 (5, "see page7.of.example.com/page8.of.example.com/page9.of.example.com/page6.of.example.com today", None, None, None)])
     got = {x.doc_id: x.spans for x in find_secrets(probe, network).collect()}
-    assert got == {1: "model:6:38", 2: "", 3: ""}
+    late = [got.pop(i) for i in range(10, 50)]  # keys at the end of long addresses
+    assert got == {1: "model:6:38", 2: "", 3: "", 5: ""}
+    assert late.count("model:4:85") >= 30
     assert find_secrets(docs.limit(0), None).collect() == [] and train_network(docs.limit(0)) is None
 
 
@@ -74,8 +78,8 @@ def test_rare_secrets_are_all_learned_from(spark):
     text = F.concat(F.lit("see page"), F.col("id").cast("string"), F.lit(".of.example.com today"))
     key = F.concat(F.lit(" token = "), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 15), F.lit("XYZ"))
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 500 == r.randrange(500), F.concat(text, key)).otherwise(text).alias("text"))
-    views, labels = labelled_examples(docs, 1000)
-    assert np.bincount(labels).tolist() == [1000, 60] and len(views) == 1060
+    views, begins, labels = labelled_examples(docs, 1000)
+    assert np.bincount(labels).tolist() == [1000, 60] and len(views) == len(begins) == 1060
     assert train_network(docs) is not None
 
 
