@@ -86,6 +86,7 @@ class CharacterNetwork:
     out: np.ndarray
     scale: tuple[float, float] = (1.0, 0.0)
     threshold: float = 0.5
+    precision: float = 1.0
 
     @classmethod
     def fresh(cls, seed: int = 0) -> "CharacterNetwork":
@@ -131,15 +132,21 @@ class CharacterNetwork:
                     v += 0.001 * (g * g - v)
                     p_ -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
 
-    def calibrate(self, logits: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Logistic calibration of held-out scores, then the highest threshold that keeps ``recall``."""
+    def calibrate(self, logits: np.ndarray, labels: np.ndarray, recall: float, totals: tuple[int, int] = (1, 1)) -> None:
+        """Logistic calibration of held-out scores, then the highest threshold that keeps ``recall``.
+
+        ``precision`` is what share of the strings above it are labelled secrets, where ``totals`` strings have each label.
+        """
         a, b = 1.0, 0.0
         target = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((labels == 0).sum() + 2))
         for _ in range(300):
             p = 1 / (1 + np.exp(-np.clip(a * logits + b, -30, 30)))
             a, b = max(1e-3, a - 0.05 * ((p - target) * logits).mean()), b - 0.5 * (p - target).mean()
         self.scale = (a, b)
-        self.threshold = max(0.5, float(np.quantile(self.scores(logits[labels == 1]), 1 - recall)))
+        scores = self.scores(logits)
+        self.threshold = float(np.quantile(scores[labels == 1], 1 - recall, method="lower"))
+        found = [strings * (scores[labels == label] >= self.threshold).mean() for label, strings in enumerate(totals)]
+        self.precision = float(found[1] / sum(found))
 
 
 def highest(logits: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -158,39 +165,42 @@ def _labelled(text: str) -> Iterator[tuple[int, int, int]]:
     return (x for x in found if not text[x[0]:x[1]].isdigit())
 
 
-def labelled_examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def labelled_examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[int, int]]:
     """Up to ``most`` strings of each label, which a hash selects from those of all documents.
 
-    Returns the views of their parts, where each string's views begin, and the strings' labels.
+    Returns the views of their parts, where each string's views begin, the strings' labels, and how many
+    strings of each label there are in all.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least: tuple[list, list] = ([], [])  # heaps of those with the least hashes
+        least, seen = ([], []), [0, 0]  # heaps of those with the least hashes, and the number of all
         for batch in batches:
             for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
                 for a, b, label in _labelled(text):
+                    seen[label] += 1
                     key = f"{name}:{a}:{text[a:b]}".encode("utf-8", "replace")
                     order, heap = int.from_bytes(blake2b(key, digest_size=7).digest()), least[label]
                     if len(heap) < most or -order > heap[0][0]:
                         item = -order, b"".join(v.tobytes() for v in string_views(text, a, b, order % 2 == 0, _EXAMPLE_PARTS))
                         heappush(heap, item) if len(heap) < most else heapreplace(heap, item)
-        rows = [(label, -order, seen) for label, heap in enumerate(least) for order, seen in heap]
+        rows = [(label, -order, views, 0 if i else seen[label]) for label, heap in enumerate(least) for i, (order, views) in enumerate(heap)]
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=schema)
 
-    schema = pa.schema([("label", pa.int32()), ("at", pa.int64()), ("views", pa.binary())])
+    schema = pa.schema([("label", pa.int32()), ("at", pa.int64()), ("views", pa.binary()), ("seen", pa.int64())])
     scratch = Scratch(docs.sparkSession, "secret-examples")
-    found = scratch.keep(docs.select("doc_id", "text").mapInArrow(examples, "label int, at long, views binary"))
+    found = scratch.keep(docs.select("doc_id", "text").mapInArrow(examples, "label int, at long, views binary, seen long"))
     rows = [r for label in (0, 1) for r in found.where(F.col("label") == label).orderBy("at", "views").limit(most).collect()]
+    totals = {r["label"]: r["n"] for r in found.groupBy("label").agg(F.sum("seen").alias("n")).collect()}
     scratch.drop(found)
     views = np.frombuffer(b"".join(r["views"] for r in rows), dtype=np.uint8).reshape(-1, _LENGTH)
     sizes = np.array([len(r["views"]) // _LENGTH for r in rows], dtype=np.int64)
-    return views, np.cumsum(sizes) - sizes, np.array([r["label"] for r in rows], dtype=np.int64)
+    return views, np.cumsum(sizes) - sizes, np.array([r["label"] for r in rows], dtype=np.int64), (totals.get(0, 0), totals.get(1, 0))
 
 
 def train_network(docs: DataFrame) -> CharacterNetwork | None:
     """A network fitted on findings in ``docs``; None, with a warning, if all of them hold too few of either label."""
-    views, begins, labels = labelled_examples(docs)
+    views, begins, labels, totals = labelled_examples(docs)
     held = np.arange(len(labels)) % 4 == 0
     if min(np.bincount(labels[held], minlength=2)) < 5:
         _log.warning("Only strings of a fixed form are found: %d secrets and %d other strings are too few to learn from", (labels == 1).sum(), (labels == 0).sum())
@@ -199,7 +209,9 @@ def train_network(docs: DataFrame) -> CharacterNetwork | None:
     sizes = np.diff(begins, append=len(views))
     one = begins + np.random.default_rng(0).integers(0, sizes)  # of each string
     network.fit(views[one[~held]], labels[~held])
-    network.calibrate(highest(network.logits(views), begins)[held], labels[held], RECALL)
+    network.calibrate(highest(network.logits(views), begins)[held], labels[held], RECALL, totals)
+    _log.log(logging.INFO if network.precision >= 0.5 else logging.WARNING,
+             "To find %.0f%% of the secrets, %.1f%% of what the network finds are labelled ones", 100 * RECALL, 100 * network.precision)
     return network
 
 

@@ -12,7 +12,7 @@ from quarry.llm.language_id import fit_trigrams, identify_languages
 from quarry.llm.neighbours import nearest
 from quarry.llm.personal_data import find_personal_data, identifiers, luhn
 from quarry.llm.quality import score_quality, train_scorer
-from quarry.llm.secret_scan import find_secrets, labelled_examples, secrets, train_network
+from quarry.llm.secret_scan import CharacterNetwork, find_secrets, labelled_examples, secrets, train_network
 from tests.llm import corpus
 
 PIECES = ["token", "=", ":", " ", "a1", "@", "b.c", "_", "+", "1", "2.3", "44.", "5.6.7.8", "-", "(", "0123456789", "secret",
@@ -72,14 +72,24 @@ def test_network_finds_secrets_without_a_name(spark):
     assert find_secrets(docs.limit(0), None).collect() == [] and train_network(docs.limit(0)) is None
 
 
+def test_threshold_keeps_the_recall():
+    """Also where secrets are so few among similar strings that most of them get low probabilities."""
+    r = np.random.default_rng(7)
+    logits, labels = np.concatenate([r.normal(-0.5, 1, 4000), r.normal(0.5, 1, 50)]), np.repeat([0, 1], [4000, 50])
+    network = CharacterNetwork.fresh()
+    network.calibrate(logits, labels, 0.95, (4000, 50))
+    found = network.scores(logits) >= network.threshold
+    assert found[labels == 1].mean() >= 0.95 and abs(network.precision - labels[found].mean()) < 1e-9
+
+
 def test_rare_secrets_are_all_learned_from(spark):
     """Made-up keys in one document of 500 still train the network, as all documents are searched for them."""
     r = random.Random(5)
     text = F.concat(F.lit("see page"), F.col("id").cast("string"), F.lit(".of.example.com today"))
     key = F.concat(F.lit(" token = "), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 15), F.lit("XYZ"))
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 500 == r.randrange(500), F.concat(text, key)).otherwise(text).alias("text"))
-    views, begins, labels = labelled_examples(docs, 1000)
-    assert np.bincount(labels).tolist() == [1000, 60] and len(views) == len(begins) == 1060
+    views, begins, labels, totals = labelled_examples(docs, 1000)
+    assert np.bincount(labels).tolist() == [1000, 60] and len(views) == len(begins) == 1060 and totals == (30_000, 60)
     assert train_network(docs) is not None
 
 
