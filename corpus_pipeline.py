@@ -21,11 +21,11 @@ def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language of the corpus; those without letters or in any other language go."""
+    """Documents in a language of the corpus, however rare; those without letters or in any other language go."""
     languages = language_id.known_languages(docs)
     model = language_id.fit_trigrams(docs, languages)
-    found = language_id.identify_languages(docs, ["doc_id"], model, languages, {"host": F.col("source")})
-    return _without(docs, found.select("doc_id", (F.col("language") != language_id.UNKNOWN).alias("kept")))
+    found = language_id.identify_languages(docs, ["doc_id", "lang"], model, languages, {"host": F.col("source")})
+    return _without(docs, found.select("doc_id", language_id.accepted(languages, F.col("lang")).alias("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

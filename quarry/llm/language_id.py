@@ -6,7 +6,7 @@ over languages; their logs are added. How far a declaration, a suffix or a host
 over all rows of the corpus by grouped aggregation. A host's counts are smoothed towards those of its parent
 domain, and those towards the whole corpus, so that a host with few pages says little of its own.
 
-The trigram model is fitted on a bounded sample of labelled texts. A further class stands for any other
+The trigram model is fitted on a bounded sample of each language's labelled texts. A further class stands for any other
 language: it expects every trigram equally, and wins where a text fits none of the known languages.
 """
 
@@ -23,7 +23,8 @@ from quarry.llm.storage import Scratch, small
 from quarry.llm.wordhash import byte_view, slices
 from quarry.sources.tables import read_table
 
-SAMPLE_ROWS = 4000
+# Texts that the trigram model learns each language from, and the fewest that it can learn one from.
+SAMPLE_ROWS, LEAST_TEXTS = 1000, 5
 UNKNOWN = "und"
 # A long text's trigrams are far from independent, so it counts as at most this many.
 _MOST_TRIGRAMS = 60.0
@@ -54,27 +55,33 @@ def _trigrams(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def fit_trigrams(texts: DataFrame, languages: list[str], rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Log-probabilities of trigrams, one row per language and one for any other.
 
-    ``texts`` has text, lang and doc_id; about ``rows`` of its labelled rows are used, chosen by a hash.
+    ``texts`` has text, lang and doc_id; about ``rows`` texts of each language are used, chosen by a hash, or all if there are fewer.
     """
     labelled = texts.where(F.col("lang").isin(languages) & F.col("text").isNotNull())
-    every = max(1, round(labelled.count() / rows))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("lang", "text").repartition(8)
+    every = {r["lang"]: max(1, r["count"] // rows) for r in labelled.groupBy("lang").count().collect()}
+    if every:
+        share = F.create_map(*[F.lit(x) for pair in every.items() for x in pair])[F.col("lang")]
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), share) == 0)
+    sample = labelled.select("lang", "text").repartition(8)
+    places = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), _N), dtype=np.int32)
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, at = _trigrams(part)
-                names = np.array([languages.index(x) for x in part.column("lang").to_pylist()], dtype=np.int64)
-                np.add.at(counts, (np.repeat(names, np.diff(at)), codes), 1)
-        yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
+                names = np.array([places[x] for x in part.column("lang").to_pylist()], dtype=np.int64)
+                cells, counts = np.unique(np.repeat(names, np.diff(at)) * _N + codes, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"cells": [cells.tobytes()], "counts": [counts.astype(np.int64).tobytes()]})
 
-    total = np.zeros((len(languages), _N))
-    for row in sample.mapInArrow(count, "counts binary").toLocalIterator():
-        total += np.frombuffer(row["counts"], dtype=np.int32).reshape(total.shape)
-    smooth = total + 0.05 * (total.sum(axis=1, keepdims=True) > 0) + 1e-9
-    known = np.log(smooth / smooth.sum(axis=1, keepdims=True))
-    return np.vstack([known, np.full(_N, -np.log(_N))]).astype(np.float32)
+    model = np.zeros((len(languages) + 1, _N), dtype=np.float32)
+    for row in sample.mapInArrow(count, "cells binary, counts binary").toLocalIterator():
+        model.reshape(-1)[np.frombuffer(row["cells"], dtype=np.int64)] += np.frombuffer(row["counts"], dtype=np.int64)
+    for i in range(len(languages)):
+        smooth = model[i].astype(np.float64)
+        smooth += 0.05 * (smooth.sum() > 0) + 1e-9
+        model[i] = np.log(smooth / smooth.sum())
+    model[-1] = -np.log(_N)
+    return model
 
 
 def score_texts(rows: DataFrame, model: np.ndarray) -> DataFrame:
@@ -161,24 +168,32 @@ def visible_text(html: Column) -> Column:
 
 
 def known_languages(documents: DataFrame) -> list[str]:
-    """Labels of at least a thousandth of the labelled rows."""
-    counts = documents.where("lang is not null").groupBy("lang").count()
-    least = counts.agg(F.sum("count") / 1000).first()[0] or 0
-    return sorted(r["lang"] for r in counts.where(F.col("count") >= least).orderBy(F.desc("count")).limit(200).collect())
+    """Labels with enough texts to learn the language from, however small their share."""
+    counts = documents.where("lang is not null and text is not null").groupBy("lang").count()
+    return sorted(r["lang"] for r in counts.where(F.col("count") >= LEAST_TEXTS).collect())
+
+
+def accepted(languages: list[str], label: Column) -> Column:
+    """Whether a row of ``identify_languages`` is in a known language, or in one labelled with too few texts to know it.
+
+    Texts without letters, whose confidence is 0, are never accepted.
+    """
+    unlearned = F.coalesce(~label.isin(languages), F.lit(False)) & (F.col("confidence") > 0)
+    return (F.col("language") != UNKNOWN) | unlearned
 
 
 def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of every document and every web page (doc_id or page_id is set), and whether it's a known one.
+    """Language of every document and every web page (doc_id or page_id is set), and whether it's accepted.
 
-    A document's label is never evidence for it; its source counts as its host.
+    A document's label is never evidence for its language; its source counts as its host.
     """
     documents, pages = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "pages")
     languages = known_languages(documents)
     model = fit_trigrams(documents, languages)
     nothing = F.lit(None).cast("string")
     rows = documents.select("doc_id", F.lit(None).cast("long").alias("page_id"), "text", *[nothing.alias(k) for k in ("declared", "suffix")],
-                            F.col("source").alias("host"), nothing.alias("domain"))
+                            F.col("source").alias("host"), nothing.alias("domain"), F.col("lang").alias("label"))
     rows = rows.unionByName(pages.select(F.lit(None).cast("long").alias("doc_id"), "page_id", visible_text(F.col("html")).alias("text"),
-                                         *[v.alias(k) for k, v in page_evidence().items()]))
-    found = identify_languages(rows, ["doc_id", "page_id"], model, languages, {k: F.col(k) for k in ("declared", "suffix", "host", "domain")})
-    return found.select("doc_id", "page_id", "language", "confidence", "text_language", (F.col("language") != UNKNOWN).alias("kept"))
+                                         *[v.alias(k) for k, v in page_evidence().items()], nothing.alias("label")))
+    found = identify_languages(rows, ["doc_id", "page_id", "label"], model, languages, {k: F.col(k) for k in ("declared", "suffix", "host", "domain")})
+    return found.select("doc_id", "page_id", "language", "confidence", "text_language", accepted(languages, F.col("label")).alias("kept"))

@@ -8,7 +8,8 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm.language_id import fit_trigrams, identify_languages
+from corpus_pipeline import keep_known_languages
+from quarry.llm.language_id import fit_trigrams, identify_languages, known_languages
 from quarry.llm.neighbours import nearest
 from quarry.llm.personal_data import find_personal_data, identifiers, luhn
 from quarry.llm.quality import score_quality, train_scorer
@@ -108,6 +109,22 @@ def test_language_by_text_and_by_host(spark):
     assert identify_languages(docs.limit(0), ["doc_id"], model, ["aa", "bb"], {}).collect() == []
 
 
+def test_rare_languages_are_known_and_kept(spark):
+    """A made-up language with 8 of 12,000 texts is learned; one with a single text isn't, but its text is kept."""
+    r = random.Random(8)
+    rare = [(i, " ".join(r.choice(["schwitz", "kruxt", "pfanz", "drumpf"]) for _ in range(40)), "bb", "b", 0) for i in range(8)]
+    other = [(20, "щука и кошка на окне " * 9, "cc", "c", 0), (21, "щука и кошка на окне " * 9, None, "c", 0), (22, "12 34", "cc", "c", 0)]
+    common = spark.range(100, 12_100).select(F.col("id").alias("doc_id"), F.lit("bado kilu mora tesa " * 5).alias("text"), F.lit("aa").alias("lang"),
+                                             F.lit("a").alias("source"), F.lit(0).cast("long").alias("n_chars"))
+    docs = corpus.frame(spark, rare + other).unionByName(common)
+    languages = known_languages(docs)
+    assert languages == ["aa", "bb"]
+    found = identify_languages(docs, ["doc_id"], fit_trigrams(docs, languages), languages, {"host": F.col("source")})
+    assert {x.language for x in found.where("doc_id < 8").collect()} == {"bb"}
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.count() == 12_009 and sorted(x.doc_id for x in kept.where("doc_id < 100").collect()) == [*range(8), 20]
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = score_quality(docs, train_scorer(docs, labels)).join(labels.select("doc_id", "quality"), "doc_id").where("held_out").toPandas()
