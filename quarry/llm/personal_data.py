@@ -1,7 +1,7 @@
 """Personal data: fixed forms of identifiers, and further ones that are found by the words before them.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have forms that a rule can check. They also
-serve as seeds. The words that stand before seeds make lexical patterns. Other strings with digits that
+serve as seeds. The words that stand before seeds make lexical patterns. Other strings with digits, also in groups, that
 follow the same words are scored on the graph of patterns and instances: a pattern is worth what share of
 its instances is known, an instance is known if a good pattern precedes it anywhere, and known instances
 count as seeds in the next iteration. The graph stays distributed; only sums per pattern are exchanged.
@@ -32,6 +32,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CANDIDATE = re.compile(r"(?<!\S)\S*?[0-9]\S*")
+# A number's groups hold digits, or the four letters of a bank; no further word or time is attached to them.
+_GROUP = r"\(?[A-Z]{0,4}+[0-9][0-9A-Z().-]{0,30}+(?!\w|[:/@,]\w)"
+_GROUPED = re.compile(rf"(?<![^\s(\[{{\"':=]){_GROUP}(?:[ \u00a0](?:[A-Z]{{4}}[ \u00a0]){{0,2}}+{_GROUP})++")
 _TRIM = " \t\r\n.,;:!?\"'()[]{}<>|*%$&#"
 
 
@@ -78,14 +81,41 @@ def _before(text: str, start: int) -> str:
     return re.sub(r"[0-9]+", "0", words[-1].lower())[-40:] if words else ""
 
 
-def mentions(text: str, known: list[Span]) -> Iterator[tuple[str, int, int]]:
-    """Other strings with at least five digits, of at most 64 characters."""
+def _grouped(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+    """Runs of neighbouring groups between known identifiers; one of over 64 characters is offered in pieces."""
+    pieces, at = [], 0
+    for _, a, b in sorted(known, key=lambda s: s[1]):
+        if b > at:
+            pieces += [text[at:a], "\0" * (b - max(a, at))]
+            at = b
+    text = "".join(pieces) + text[at:]
+    for match in _GROUPED.finditer(text):
+        start, end = match.span()
+        while start < end:
+            stop = end if end - start <= 64 else 1 + max(text.rfind(" ", start, start + 64), text.rfind("\u00a0", start, start + 64))
+            word = text[start:stop].strip(_TRIM + "\u00a0")
+            if " " in word or "\u00a0" in word:
+                at = text.index(word, start)
+                yield at, at + len(word)
+            start = stop
+
+
+def mentions(text: str, known: list[Span]) -> Iterator[tuple[str, int, int, bool]]:
+    """Other strings with at least five digits, of at most 64 characters: runs of groups, and single words.
+
+    The last value is whether a word begins such a run, and so is no further instance of what precedes both.
+    """
+    begun = set()
+    for start, end in _grouped(text, known):
+        if sum(c.isdigit() for c in text[start:end]) >= 5:
+            begun.add(start)
+            yield text[start:end], start, end, False
     for match in _CANDIDATE.finditer(text):
         word = match[0].strip(_TRIM)
         if len(word) <= 64 and sum(c.isdigit() for c in word) >= 5:
             start = match.start() + match[0].index(word)
             if not overlaps(start, start + len(word), known):
-                yield word, start, start + len(word)
+                yield word, start, start + len(word), start in begun
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -97,27 +127,28 @@ def _scan(docs: DataFrame) -> DataFrame:
             for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
                 base = identifiers(text)
-                seen = [{"kind": k, "word": text[a:b], "before": _before(text, a), "start": a, "end": b} for k, a, b in base]
-                seen += [{"kind": None, "word": w, "before": _before(text, a), "start": a, "end": b} for w, a, b in mentions(text, base)]
+                seen = [{"kind": k, "word": text[a:b], "before": _before(text, a), "start": a, "end": b, "inner": False} for k, a, b in base]
+                seen += [{"kind": None, "word": w, "before": _before(text, a), "start": a, "end": b, "inner": i} for w, a, b, i in mentions(text, base)]
                 rows.append({"doc_id": name, **{f"n_{k}": sum(s[0] == k for s in base) for k in KINDS}, "base": joined(base, KINDS), "seen": seen})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    seen = pa.struct([("kind", pa.string()), ("word", pa.string()), ("before", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    seen = pa.struct([("kind", pa.string()), ("word", pa.string()), ("before", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("inner", pa.bool_())])
     schema = pa.schema([("doc_id", pa.int64()), *[(f"n_{k}", pa.int64()) for k in KINDS], ("base", pa.string()), ("seen", pa.list_(seen))])
     counts = ", ".join(f"n_{k} long" for k in KINDS)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        scan, f"doc_id long, {counts}, base string, seen array<struct<kind string, word string, before string, start long, end long>>")
+        scan, f"doc_id long, {counts}, base string, seen array<struct<kind string, word string, before string, start long, end long, inner boolean>>")
 
 
 def discovered(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """Words that good patterns mark as identifiers.
 
-    ``pairs`` has the distinct (before, word, kind) of the corpus; kind is null unless the word is a seed.
+    ``pairs`` has the distinct (before, word, kind) of the corpus; kind is null unless the word is a seed. Those that are
+    ``inner`` only begin longer ones, and don't count for a pattern.
     """
     known = None
     for _ in range(ITERATIONS):
         graph = pairs if known is None else pairs.join(small(known), "word", "left").withColumn("kind", F.coalesce("kind", "as_kind")).drop("as_kind")
-        by_kind = graph.groupBy("before", "kind").agg(F.count("*").alias("n"))
+        by_kind = graph.where("not inner").groupBy("before", "kind").agg(F.count("*").alias("n"))
         best = by_kind.groupBy("before").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("top"))
         good = best.where((F.col("top.n") >= PATTERN_INSTANCES) & (F.col("top.n") >= PATTERN_SHARE * F.col("all")) & (F.col("before") != ""))
         patterns = scratch.keep(good.select("before", F.col("top.kind").alias("as_kind")))
@@ -135,7 +166,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "personal-data")
     rows = scratch.keep(_scan(docs).withColumn("row", F.monotonically_increasing_id()))
     seen = rows.select("row", F.explode("seen").alias("s")).select("row", "s.*")
-    pairs = scratch.keep(seen.select("before", "word", "kind").distinct())
+    pairs = scratch.keep(seen.groupBy("before", "word", "kind").agg(F.min("inner").alias("inner")))
     found = scratch.keep(discovered(pairs, scratch))
     more = (seen.where("kind is null").join(small(found), "word").groupBy("row")
             .agg(F.collect_list(F.struct("start", "end")).alias("more")))  # of one text
@@ -149,7 +180,11 @@ def _merged(base: str, more: list | None) -> str:
     if not more:
         return base
     spans = [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in base.split(",") if s)]
-    return joined([*spans, *((FOUND, m["start"], m["end"]) for m in more)], (*KINDS, FOUND))
+    end = 0
+    for m in sorted(more, key=lambda m: (m["start"], -m["end"])):
+        if m["end"] > end:  # else it's part of a longer one
+            spans.append((FOUND, m["start"], end := m["end"]))
+    return joined(spans, (*KINDS, FOUND))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_known_languages
 from quarry.llm.language_id import fit_trigrams, identify_languages, known_languages
 from quarry.llm.neighbours import nearest
-from quarry.llm.personal_data import find_personal_data, identifiers, luhn
+from quarry.llm.personal_data import find_personal_data, identifiers, luhn, mentions
 from quarry.llm.quality import score_quality, train_scorer
 from quarry.llm.secret_scan import CharacterNetwork, find_secrets, labelled_examples, secrets, train_network
 from tests.llm import corpus
@@ -54,6 +54,17 @@ def test_context_finds_identifiers_of_other_forms(spark):
     assert got[50].spans == "found:12:22" and got[51].spans == "found:6:16" and got[52].spans == ""
 
 
+def test_context_finds_identifiers_in_groups(spark):
+    """Made-up numbers written in groups are found whole behind words that precede known identifiers."""
+    data = [(i, f"please call +1 555 010 {1000 + i} now", None, None, None) for i in range(40)]
+    numbers = ["020 7946 0958", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "12345678 90"]
+    data += [(50 + i, f"please call {n}, or come at 12:30", None, None, None) for i, n in enumerate(numbers)] + [(60, "order 020 7946 0959 came", None, None, None)]
+    got = {r.doc_id: r.spans for r in find_personal_data(corpus.frame(spark, data)).collect()}
+    assert [got[50 + i] for i in range(4)] == [f"found:12:{12 + len(n)}" for n in numbers] and got[60] == ""
+    text = "1234 " * 100_000
+    assert sum(b - a + 1 for _, a, b, _ in mentions(text, [])) == len(text)
+
+
 def test_network_finds_secrets_without_a_name(spark):
     r = random.Random(3)
 
