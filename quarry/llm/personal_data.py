@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card numbers and phone numbers have forms that a
 serve as seeds. The words that stand before seeds make lexical patterns. Other strings with digits, also in groups, that
 follow the same words are scored on the graph of patterns and instances: a pattern is worth what share of
 its instances is known, an instance is known if a good pattern precedes it anywhere, and known instances
-count as seeds in the next iteration. The graph stays distributed; only sums per pattern are exchanged.
+count as seeds in the next iteration, until one adds no pattern. The graph stays distributed; only sums per pattern are exchanged.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "found"
-ITERATIONS = 3
 # A pattern counts from this share of known instances of one kind, and this many different ones, on.
 PATTERN_SHARE, PATTERN_INSTANCES = 0.8, 5
 
@@ -140,20 +139,23 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def discovered(pairs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Words that good patterns mark as identifiers.
+    """Words that good patterns mark as identifiers. A pattern once good stays so, which ends the search.
 
     ``pairs`` has the distinct (before, word, kind) of the corpus; kind is null unless the word is a seed. Those that are
     ``inner`` only begin longer ones, and don't count for a pattern.
     """
-    known = None
-    for _ in range(ITERATIONS):
+    known = patterns = None
+    while True:
         graph = pairs if known is None else pairs.join(small(known), "word", "left").withColumn("kind", F.coalesce("kind", "as_kind")).drop("as_kind")
         by_kind = graph.where("not inner").groupBy("before", "kind").agg(F.count("*").alias("n"))
         best = by_kind.groupBy("before").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("top"))
         good = best.where((F.col("top.n") >= PATTERN_INSTANCES) & (F.col("top.n") >= PATTERN_SHARE * F.col("all")) & (F.col("before") != ""))
-        patterns = scratch.keep(good.select("before", F.col("top.kind").alias("as_kind")))
+        good = good.select("before", F.col("top.kind").alias("as_kind"))
+        new = scratch.keep(good if patterns is None else good.join(small(patterns), "before", "left_anti"))
+        if known is not None and new.isEmpty():
+            return known.select("word")
+        patterns = new if patterns is None else scratch.keep(patterns.unionByName(new))
         known = scratch.keep(pairs.where("kind is null").join(small(patterns), "before").groupBy("word").agg(F.min("as_kind").alias("as_kind")))
-    return known.select("word")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

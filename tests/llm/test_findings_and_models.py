@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_known_languages
 from quarry.llm.language_id import fit_trigrams, identify_languages, known_languages
 from quarry.llm.neighbours import nearest
-from quarry.llm.personal_data import find_personal_data, identifiers, luhn, mentions
+from quarry.llm.personal_data import discovered, find_personal_data, identifiers, luhn, mentions
 from quarry.llm.quality import score_quality, train_scorer
 from quarry.llm.secret_scan import CharacterNetwork, find_secrets, labelled_examples, secrets, train_network
+from quarry.llm.storage import Scratch
 from tests.llm import corpus
 
 PIECES = ["token", "=", ":", " ", "a1", "@", "b.c", "_", "+", "1", "2.3", "44.", "5.6.7.8", "-", "(", "0123456789", "secret",
@@ -65,6 +66,16 @@ def test_context_finds_identifiers_in_groups(spark):
     assert sum(b - a + 1 for _, a, b, _ in mentions(text, [])) == len(text)
 
 
+def test_long_chains_of_patterns_are_followed(spark):
+    """Each level's five made-up words are reached only through those of the level before."""
+    pairs = [("call", f"seed{i}", "phone", False) for i in range(25)] + [("call", f"w0-{i}", None, False) for i in range(5)]
+    for k in range(1, 6):
+        for j in range(5):
+            pairs += [(f"p{k}-{j}", w, None, False) for w in (*(f"w{k - 1}-{i}" for i in range(5)), f"w{k}-{j}")]
+    found = discovered(spark.createDataFrame(pairs, "before string, word string, kind string, inner boolean"), Scratch(spark, "chains"))
+    assert sorted(r.word for r in found.collect()) == [f"w{k}-{j}" for k in range(6) for j in range(5)]
+
+
 def test_network_finds_secrets_without_a_name(spark):
     r = random.Random(3)
 
