@@ -516,21 +516,23 @@ def sales_fact_clustered_write(spark: SparkSession, tables_dir: str) -> DataFram
 
 def load_fact_increment(ws: Workspace, orders: DataFrame, items: DataFrame, cust_dim: DataFrame,
                         prod_dim: DataFrame, upto: Column | None = None) -> int:
-    """Append fact lines of orders that no earlier load has (and that lie before ``upto``), however late they arrive.
+    """Append fact lines that no earlier load has (of orders before ``upto``), however late they or their orders arrive.
 
-    The highest sales key is kept in a small ``fact_load_state`` table, whose row also
-    commits its load: a load that stopped before is written again.  Each load has its own
-    ``load_id`` partition; of earlier ones only the order ids are read.  New sales keys continue above the previous maximum.  Returns
-    the number of lines appended (0 when there are no new orders).
+    The highest sales key and the latest order time so far, as a watermark that filters nothing,
+    are kept in a small ``fact_load_state`` table, whose row for each load also commits it: a load that stopped before is written again.  Each load has its own
+    ``load_id`` partition; of earlier ones only the ids are read.  New sales keys continue above the previous maximum.  Returns
+    the number of lines appended (0 when there are no new ones).
     """
     spark = ws.spark
     if ws.exists("fact_load_state"):
         state = ws.read("fact_load_state").orderBy(F.desc("load_id")).first()
-        load_id, top_key = state["load_id"] + 1, state["max_sales_key"]
+        load_id, watermark, top_key = state["load_id"] + 1, state["watermark"], state["max_sales_key"]
         loaded = spark.read.parquet(ws.path("fact_sales")).where(F.col("load_id") < load_id)
-        new_orders = orders.join(loaded.select("order_id").distinct(), "order_id", "left_anti")
+        loaded = loaded.select("order_id", F.col("order_item_id").alias("__loaded"))
+        items = items.alias("i").join(loaded.alias("l"), (F.col("i.order_id") == F.col("l.order_id")) & F.col("i.order_item_id").eqNullSafe(F.col("l.__loaded")), "left_anti")
     else:
-        load_id, top_key, new_orders = 1, 0, orders
+        load_id, watermark, top_key = 1, None, 0
+    new_orders = orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
     if upto is not None:
         new_orders = new_orders.where(F.col("order_date") < upto)
     detail = line_fact_detail(new_orders, items, cust_dim, prod_dim)
@@ -540,9 +542,9 @@ def load_fact_increment(ws: Workspace, orders: DataFrame, items: DataFrame, cust
     fresh.write.mode("overwrite").parquet(path)
     summary = spark.read.schema(fresh.schema).parquet(path).agg(F.count(F.lit(1)).alias("n"), F.max("sales_key").alias("k")).first()
     ws.register("fact_sales", ws.path("fact_sales"), partitioned=True)
-    if not summary["n"]:
-        return 0
-    state_row = spark.createDataFrame([(load_id, int(summary["k"]), int(summary["n"]))], "load_id int, max_sales_key long, rows long")
+    times = [t for t in (watermark, new_orders.agg(F.max("order_date")).first()[0]) if t is not None]
+    state_row = spark.createDataFrame([(load_id, max(times, default=None), int(summary["k"] or top_key), int(summary["n"]))],
+                                      "load_id int, watermark timestamp_ntz, max_sales_key long, rows long")
     state_row.write.mode("overwrite").parquet(ws.path("fact_load_state", f"run={load_id}"))
     ws.register("fact_load_state", ws.path("fact_load_state"), partitioned=True)
     return int(summary["n"])

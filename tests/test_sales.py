@@ -79,6 +79,17 @@ def test_late_orders_enter_the_fact(spark, odd):
     assert ws.read("fact_sales").select("order_item_id").exceptAll(full.select("order_item_id")).count() == 0
 
 
+def test_late_lines_of_loaded_orders_enter_the_fact(spark, odd):
+    """A line that arrives after its order was loaded is added by the next load; each load records the latest order time."""
+    ws = sales.Workspace.create(spark, "late_lines")
+    t, cust, prod = _fact_inputs(spark, odd)
+    dims = spark.createDataFrame(cust), spark.createDataFrame(prod)
+    loads = [sales.load_fact_increment(ws, t["shop_orders"], lines, *dims) for lines in (t["order_items"].where("order_item_id % 2 = 0"), t["order_items"], t["order_items"])]
+    full = sales.line_fact(t["shop_orders"], t["order_items"], *dims)
+    assert loads[0] > 0 and loads[1] > 0 and loads[2] == 0 and sum(loads) == full.count()
+    assert [r.watermark is not None for r in ws.read("fact_load_state").collect()] == [True] * 3
+
+
 def test_reprice_rounds_after_each_factor(spark):
     products = spark.createDataFrame([(1, Decimal("10.05"), Decimal("3.33")), (2, None, Decimal("1.00")), (3, Decimal("5.00"), Decimal("2.00"))],
                                      "product_id long, price decimal(10,2), cost decimal(10,2)")
