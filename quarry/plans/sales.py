@@ -387,8 +387,9 @@ def rfm_scores(summary: DataFrame) -> DataFrame:
     n, scored = buyers.count(), buyers
     for column, name in (("last_order_at", "recency_score"), ("order_count", "frequency_score"), ("total_spent", "monetary_score")):
         placed = dense_keys(buyers.select(column, "customer_id"), [column, "customer_id"], "__at").groupBy(column).agg(F.min("__at").alias("__at"))
-        score = (1 + F.floor(5 * (F.col("__at") - 1) / F.lit(n))).cast("int")
-        scored = scored.join(placed.select(column, score.alias(name)), column)
+        unknown = buyers.where(F.col(column).isNull()).count()  # they come first, but are worse than nobody
+        score = (1 + F.floor(5 * F.greatest(F.col("__at") - 1 - unknown, F.lit(0)) / F.lit(n))).cast("int")
+        scored = scored.join(placed.select(F.col(column).alias("__value"), score.alias(name)), F.col(column).eqNullSafe(F.col("__value"))).drop("__value")
     return scored.select("customer_id", "last_order_at", "order_count", "total_spent", "recency_score", "frequency_score", "monetary_score")
 
 
@@ -690,7 +691,7 @@ FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = produ
 RFM_SQL = f"""
 WITH s AS (SELECT * FROM ({CUSTOMER_SUMMARY_SQL}) WHERE order_count > 0)
 SELECT customer_id, last_order_at, order_count, total_spent,
-       CAST(1 + (rank() OVER (ORDER BY last_order_at) - 1) * 5 // count(*) OVER () AS INT) AS recency_score,
+       CAST(CASE WHEN last_order_at IS NULL THEN 1 ELSE 1 + (rank() OVER (ORDER BY last_order_at) - 1) * 5 // count(*) OVER () END AS INT) AS recency_score,
        CAST(1 + (rank() OVER (ORDER BY order_count) - 1) * 5 // count(*) OVER () AS INT) AS frequency_score,
        CAST(1 + (rank() OVER (ORDER BY total_spent) - 1) * 5 // count(*) OVER () AS INT) AS monetary_score
 FROM s

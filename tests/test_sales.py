@@ -90,6 +90,12 @@ def test_late_lines_of_loaded_orders_enter_the_fact(spark, odd):
     assert [r.watermark is not None for r in ws.read("fact_load_state").collect()] == [True] * 3
 
 
+def test_buyers_without_an_order_date_are_scored(spark):
+    rows = [(1, None, 1, Decimal("5.00")), (2, dt.datetime(2024, 1, 1), 2, Decimal("6.00")), (3, dt.datetime(2024, 1, 2), 3, Decimal("7.00"))]
+    summary = spark.createDataFrame(rows, "customer_id long, last_order_at timestamp_ntz, order_count long, total_spent decimal(18,2)")
+    assert {r.customer_id: r.recency_score for r in sales.rfm_scores(summary).collect()} == {1: 1, 2: 1, 3: 2}
+
+
 def test_reprice_rounds_after_each_factor(spark):
     products = spark.createDataFrame([(1, Decimal("10.05"), Decimal("3.33")), (2, None, Decimal("1.00")), (3, Decimal("5.00"), Decimal("2.00"))],
                                      "product_id long, price decimal(10,2), cost decimal(10,2)")
