@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import Scratch
+from quarry.llm.token_files import byte_alphabet
 from quarry.llm.wordhash import slices
 from quarry.sources.tables import read_table
 
@@ -46,13 +47,6 @@ _BLOCK_LINKS, BLOCK_DOCS = 1_500_000, 1 << 15
 _PLACES = np.int64(1 << 16)
 
 
-def _byte_level_alphabet() -> dict[str, int]:
-    """The characters that byte-level vocabularies write for bytes: printable ones stand for themselves, others follow from 256 on."""
-    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Aligner:
     """Chunks of text aligned between a byte-level BPE (``first``) and a sentencepiece model (``second``)."""
 
@@ -64,7 +58,7 @@ class Aligner:
             tokenizer = json.load(file)
         special = {t["content"] for t in tokenizer["added_tokens"]}
         vocabulary = {token: i for token, i in tokenizer["model"]["vocab"].items() if token not in special}
-        alphabet = _byte_level_alphabet()
+        alphabet = {letter: byte for byte, letter in byte_alphabet().items()}
         size = max(vocabulary.values()) + 1
         self._a_bytes = [b""] * size
         for token, i in vocabulary.items():

@@ -21,7 +21,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,20 @@ from quarry.sources.tables import read_table
 END_ID = 2
 _KNOWN_CHUNKS = 600_000
 _READ_IDS = 1 << 20
+_SLICE_BYTES = 1 << 20
+
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# What the vocabulary's tokenizer parts a text into: words, contractions, single digits and runs of other signs.
+_PIECES = re.compile(rf"[{_LETTERS}]+|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[0-9]|[^\t-\r {_LETTERS}0-9]+")
+# Characters whose kind, case or composition only the tokenizer knows, and the start of its special tokens.
+_HARD = re.compile(rf"[^\x00-\x7f{_LETTERS}]|<\|")
+
+
+def byte_alphabet() -> dict[int, str]:
+    """The characters that byte-level vocabularies write for bytes: printable ones stand for themselves, others follow from 256 on."""
+    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class _Numbers(dict):
@@ -48,45 +62,60 @@ class _Numbers(dict):
         return number
 
 
+def _lowered(text: str) -> str:
+    """The text in lower case where that is the same in any order of steps, so that fewer different chunks are left."""
+    if "<|" in text:
+        return text
+    if not text.isascii():
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+    return text.lower()
+
+
 class ChunkEncoder:
-    """Encodes texts with a tokenizer, whose work on each space-separated chunk is remembered.
+    """Encodes texts with a lower-casing byte-level tokenizer, whose work on each space-separated chunk is remembered.
 
-    Only for lower-casing tokenizers that drop white space and part letters from other signs. There the ids
-    of a text are those of its chunks in turn, and those of a word with signs behind it are the word's and
-    the signs'.
+    Such a tokenizer drops white space, parts the rest into pieces and merges the bytes of each piece alone. So a
+    text's ids are those of its chunks in turn, and a chunk's those of its pieces, which are remembered too.
     """
 
-    _WORD_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@[-`{-~]*)")
-
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 65_536 else 4
-        self._numbers, self._parts = _Numbers(), {"": ()}
+        self._bytes = byte_alphabet()
+        self._numbers, self._pieces = _Numbers(), {}
         self._ids = np.zeros(0, dtype=np.uint32)
         self._ends = np.zeros(1, dtype=np.int64)
 
     def _forget(self, keep: int) -> None:
         """Keep what was learned first: frequent chunks turn up early, the rest is mostly a tail of rare ones."""
         self._numbers = _Numbers(itertools.islice(self._numbers.items(), keep))
-        self._parts = dict(itertools.islice(self._parts.items(), keep))
+        self._pieces = dict(itertools.islice(self._pieces.items(), keep))
         self._ends = self._ends[:keep + 1].copy()
         self._ids = self._ids[:self._ends[-1]].copy()
 
-    def _encode_parts(self, parts: set[str]) -> None:
-        plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
-        tokenize = self.tokenizer.model.tokenize
-        self._parts.update((p, tuple([t.id for t in tokenize(p)])) for p in plain)
-        rest = list(parts.difference(plain))
-        self._parts.update(zip(rest, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+        plain = piece.lower()
+        if not (plain.isascii() and plain.isalnum()):
+            plain = plain.encode().decode("latin-1").translate(self._bytes)
+        self._pieces[piece] = ids = tuple([t.id for t in self.tokenizer.model.tokenize(plain)])
+        return ids
+
+    def _encode_chunk(self, chunk: str) -> Sequence[int]:
+        if (not chunk.isascii() or "<|" in chunk) and _HARD.search(chunk):
+            return self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        pieces, known = _PIECES.findall(chunk), self._pieces
+        if len(pieces) == 1:
+            return known.get(pieces[0]) or self._encode_piece(pieces[0])
+        return [i for p in pieces for i in known.get(p) or self._encode_piece(p)]
 
     def _learn(self, chunks: list[str]) -> None:
-        matches = [self._WORD_AND_SIGNS.fullmatch(c) for c in chunks]
-        split = [m.groups() if m else (c, "") for m, c in zip(matches, chunks)]
-        self._encode_parts({p for pair in split for p in pair if p not in self._parts})
-        ids = [self._parts[word] + self._parts[signs] for word, signs in split]
+        ids = [self._encode_chunk(c) for c in chunks]
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         flat = np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32, count=int(lengths.sum()))
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
@@ -99,9 +128,7 @@ class ChunkEncoder:
         seen = len(self._numbers)
         chunks, sizes = [], np.empty(len(texts), dtype=np.int64)
         for i, text in enumerate(texts):
-            if text.isascii() and "<|" not in text:
-                text = text.lower()
-            own = text.replace("\n", " ").split(" ")
+            own = _lowered(text).replace("\n", " ").split(" ")
             sizes[i] = len(own)
             chunks += own
         numbers = np.fromiter(map(self._numbers.__getitem__, chunks), dtype=np.int64, count=len(chunks))
@@ -142,7 +169,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         shard, lengths, names = TaskContext.get().partitionId(), [], []
         name, out = f"{shard:06d}-{uuid.uuid4().hex[:12]}", None
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 if out is None:
                     store.create_dir(path, recursive=True)
                     out = store.open_output_stream(f"{path}/{name}.ids")

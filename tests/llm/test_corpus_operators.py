@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 
@@ -105,3 +106,14 @@ def test_encoder_that_forgets_rare_chunks_gives_the_same_ids(monkeypatch):
         ids, lengths = encoder.encode(texts)
         assert ids.tolist() == [i for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False) for i in e.ids]
         assert lengths.sum() == len(ids) and len(encoder._numbers) <= 40 + 8 * 6
+
+
+def test_remembered_chunks_agree_with_the_tokenizer_for_all_scripts():
+    r = random.Random(3)
+    parts = ["a", "B", "é", "É", "İ", "ΟΔΟΣ", "ß", "ǅ", "é", "́", "中", "🙂", "’s", "'s", "'LL", "'", " ", " ", "\n", "\t", "\x85", "\xa0", "\x1c", "　",
+             "1", "23", "²", "½", "!", ".,", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "\x00", "×", "ª", "\xad", "К"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randint(1, 12))) for _ in range(5000)]
+    texts += ["".join(chr(r.choice([r.randint(0, 0x24F), r.randint(0, 0xD7FF), r.randint(32, 127)])) for _ in range(r.randint(1, 9))) for _ in range(3000)]
+    encoder = ChunkEncoder(word_tokenizer())
+    for text in ["TÜRKÇESİ, BİLGİ.", *texts]:
+        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)

@@ -15,6 +15,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from quarry.llm import token_alignment
+from quarry.llm.token_files import byte_alphabet
 from tests.llm import corpus
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -25,7 +26,7 @@ def groups_by_hand(texts: list[str | None]) -> list[list[tuple[list[int], list[i
     """Groups of each text, from both tokenizers' ids for the whole text."""
     a, b = Tokenizer.from_file(FIRST), sentencepiece.SentencePieceProcessor(model_file=SECOND)
     a.encode_special_tokens = True
-    letters = token_alignment._byte_level_alphabet()
+    letters = {letter: byte for byte, letter in byte_alphabet().items()}
     out = []
     for text in texts:
         out.append([])
@@ -105,4 +106,4 @@ def test_bitmaps_round_trip(share):
 def test_byte_alphabet_covers_the_vocabulary():
     with open(FIRST, encoding="utf-8") as file:
         letters = {c for token in json.load(file)["model"]["vocab"] if not token.startswith("<|") for c in token}
-    assert letters <= set(token_alignment._byte_level_alphabet())
+    assert letters <= set(byte_alphabet().values())
