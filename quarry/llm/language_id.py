@@ -35,6 +35,8 @@ _CLASSES = np.zeros(256, dtype=np.int32)
 _CLASSES[ord("a"):ord("z") + 1] = _CLASSES[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 _CLASSES[128:] = 27 + np.arange(128) % 37
 _N = 64 ** 3
+# Texts are read in slices, and the trigrams of a long one looked up in blocks, so that memory doesn't grow with languages or lengths.
+_SLICE_BYTES, _BLOCK_CELLS = 1 << 18, 1 << 19
 
 
 def _trigrams(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +69,7 @@ def fit_trigrams(texts: DataFrame, languages: list[str], rows: int = SAMPLE_ROWS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 codes, at = _trigrams(part)
                 names = np.array([places[x] for x in part.column("lang").to_pylist()], dtype=np.int64)
                 cells, counts = np.unique(np.repeat(names, np.diff(at)) * _N + codes, return_counts=True)
@@ -84,6 +86,18 @@ def fit_trigrams(texts: DataFrame, languages: list[str], rows: int = SAMPLE_ROWS
     return model
 
 
+def _sums(model: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sum of the model's rows for the codes of each text."""
+    sums = np.zeros((len(at) - 1, model.shape[1]))
+    step = max(1, _BLOCK_CELLS // model.shape[1])
+    for begin in range(0, len(codes), step):
+        end = min(begin + step, len(codes))
+        texts = np.arange(np.searchsorted(at, begin, side="right") - 1, np.searchsorted(at, end, side="left"))
+        texts = texts[at[texts] < at[texts + 1]]
+        sums[texts] += np.add.reduceat(model[codes[begin:end]], np.maximum(at[texts] - begin, 0), axis=0, dtype=np.float64)
+    return sums
+
+
 def score_texts(rows: DataFrame, model: np.ndarray) -> DataFrame:
     """Replaces ``text`` by ``fit``: the log-likelihood of the text under each language (null without letters)."""
     shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(model.T))
@@ -92,12 +106,9 @@ def score_texts(rows: DataFrame, model: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 codes, at = _trigrams(part)
-                sums = np.zeros((len(part), shared.value.shape[1]))
-                some = np.flatnonzero(np.diff(at))
-                if len(some):
-                    sums[some] = np.add.reduceat(shared.value[codes], at[:-1][some], axis=0, dtype=np.float64)
+                sums = _sums(shared.value, codes, at)
                 n = np.maximum(np.diff(at), 1)[:, None]
                 fits = sums / n * np.minimum(n, _MOST_TRIGRAMS)
                 values = [f.tolist() if k else None for f, k in zip(fits, np.diff(at))]

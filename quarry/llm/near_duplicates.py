@@ -32,6 +32,7 @@ SCALE_BASE, SCALE_RATE, TOP = 1.01, 20.0, 65_534
 LEADER_ROUNDS = 3
 # Pairs whose sketches are this much likelier (log) at another similarity than at the threshold are ruled out.
 SURE = 14.0
+_SLICE_BYTES = 1 << 18
 
 _seeds = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _seeds.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -78,7 +79,7 @@ def plausible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, th
 
 def _distinct_shingles(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Row slices with the sorted distinct shingle hashes of all their texts and where each text's begin."""
-    for part in slices(batch, "text"):
+    for part in slices(batch, "text", _SLICE_BYTES):
         hashes, bounds = word_hashes(part.column("text"), lower=True)
         runs, starts = window_hashes(hashes, bounds, words)
         doc = np.searchsorted(bounds, starts, side="right") - 1

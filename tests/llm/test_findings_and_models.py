@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
+from quarry.llm import language_id
 from quarry.llm.language_id import fit_trigrams, identify_languages, known_languages
 from quarry.llm.neighbours import nearest
 from quarry.llm.personal_data import discovered, find_personal_data, identifiers, luhn, mentions
@@ -131,6 +132,15 @@ def test_language_by_text_and_by_host(spark):
     assert identify_languages(docs.limit(0), ["doc_id"], model, ["aa", "bb"], {}).collect() == []
 
 
+def test_long_texts_are_scored_in_blocks():
+    r = np.random.default_rng(0)
+    model, codes = r.random((500, 700)).astype(np.float32), r.integers(0, 500, 9000)
+    at = np.array([0, 0, 3, 3, 8000, 8001, 9000, 9000])
+    plain = np.array([model[codes[a:b]].sum(axis=0, dtype=np.float64) for a, b in zip(at, at[1:])])
+    assert np.allclose(language_id._sums(model, codes, at), plain)
+    assert not language_id._sums(model, codes[:0], np.zeros(3, dtype=int)).any()
+
+
 def test_rare_languages_are_known_and_kept(spark):
     """A made-up language with 8 of 12,000 texts is learned; one with a single text isn't, but its text is kept."""
     r = random.Random(8)
