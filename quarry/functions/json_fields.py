@@ -44,11 +44,21 @@ def string_field(obj: Column, name: str) -> Column:
     return F.when(field_type(obj, name) == "STRING", F.try_variant_get(obj, _path(name), "string"))
 
 
-def number_field(obj: Column, name: str) -> Column:
-    """A JSON number of any form as a double."""
+def number_field(obj: Column, name: str, spark_type: str = "double") -> Column:
+    """A JSON number of any form as a double or another number type that it fits."""
     t = field_type(obj, name)
     is_number = t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
-    return F.when(is_number, F.try_variant_get(obj, _path(name), "double"))
+    return F.when(is_number, F.try_variant_get(obj, _path(name), spark_type))
+
+
+def array_field(obj: Column, name: str) -> Column:
+    """The elements of a JSON array as variants; null for anything else."""
+    return F.try_variant_get(obj, _path(name), "array<variant>")
+
+
+def or_default(obj: Column, name: str, value: Column, default: Column) -> Column:
+    """``value``, or ``default`` where the object has no member ``name``; an explicit null stays null."""
+    return F.when(field_type(obj, name).isNull(), default).otherwise(value)
 
 
 def integer_field(obj: Column, name: str, spark_type: str = "int") -> Column:
