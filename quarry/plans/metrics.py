@@ -11,6 +11,9 @@ from quarry.sources.tables import read_table
 from quarry.sources.workspace import Workspace
 
 DAY = "day"
+_RUN_BLOCK = 10_000
+# Percentage points a day from which disk use counts as rising.
+_LEAST_RISE = 0.000001
 
 
 def write_day_partitions(ws: Workspace, name: str, readings: DataFrame) -> DataFrame:
@@ -54,6 +57,24 @@ def latest_reading(readings: DataFrame) -> DataFrame:
     return best.select("host", "r.ts", "r.cpu_pct", "r.mem_pct", "r.disk_pct", "r.disk_size")
 
 
+def disk_full_forecast(readings: DataFrame) -> DataFrame:
+    """Per host with two readings or more: the trend of its disk use, and the days from its latest reading until the disk is full.
+
+    The least-squares line comes from centred moments, which tasks combine before the shuffle and which lose
+    nothing to the size of the time values. ``days_to_full`` is 0 if the line has reached 100, and null if it doesn't rise.
+    """
+    day = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("ts")) / F.lit(86_400e6)
+    use = F.col("disk_pct").cast("double")
+    fits = complete_readings(readings).withColumns({"__day": day, "__use": use}).groupBy("host").agg(
+        F.max(F.struct("ts", "disk_pct", "__day")).alias("latest"), F.count("*").alias("__n"), (F.min("disk_pct") == F.max("disk_pct")).alias("__flat"),
+        F.regr_slope("__use", "__day").alias("__slope"), F.avg("__use").alias("__mean"), F.avg("__day").alias("__middle"))
+    slope = F.when(F.col("__flat"), 0.0).otherwise(F.col("__slope"))
+    line = F.col("__mean") + slope * (F.col("latest.__day") - F.col("__middle"))
+    left = F.when(line >= 100, 0.0).when(slope >= _LEAST_RISE, (100 - line) / slope)
+    return fits.where("__n >= 2").select("host", F.col("latest.ts").alias("latest_ts"), F.col("latest.disk_pct").alias("latest_disk_pct"),
+                                         slope.alias("pct_per_day"), left.alias("days_to_full"))
+
+
 def bad_records(readings: DataFrame) -> DataFrame:
     return readings.where(~F.col("complete")).select("host", "file_name", "header_line",
                                                     bad_reason(readings).alias("reason"))
@@ -89,6 +110,10 @@ def host_metric_latest_reading(spark: SparkSession, tables_dir: str) -> DataFram
     return latest_reading(_readings(spark, tables_dir))
 
 
+def host_disk_full_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disk_full_forecast(_readings(spark, tables_dir))
+
+
 def missed_runs(schedules: DataFrame, readings: DataFrame) -> DataFrame:
     """Scheduled runs without a reading before the next one is due.
 
@@ -100,7 +125,10 @@ def missed_runs(schedules: DataFrame, readings: DataFrame) -> DataFrame:
     step = F.col("every_seconds").cast("long") * 1_000_000
     known = schedules.where("every_seconds >= 1 and last_run_at >= first_run_at").select(*plan, "last_run_at").distinct()
     last = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_run_at"), F.col("last_run_at")) / step)
-    due = known.select(*plan, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("run"))
+    # runs are dealt in blocks, so that no row holds all runs of a schedule and no task makes them alone
+    blocks = known.select(*plan, last.alias("last"), F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(_RUN_BLOCK).cast("long"))).alias("first"))
+    blocks = blocks.repartition("host", "first")
+    due = blocks.select(*plan, F.explode(F.sequence("first", F.least("last", F.col("first") + _RUN_BLOCK - 1))).alias("run"))
     run = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_run_at"), F.col("ts")) / step)
     met = readings.where("ts is not null").join(known, "host").where("ts >= first_run_at").select(*plan, run.alias("run")).distinct()
     missed = due.join(met, [*plan, "run"], "left_anti")
@@ -139,9 +167,9 @@ v AS (SELECT host, file_name, CAST(header_line AS INT) AS header_line,
                                || '-' || p.d || ' ' || p.hms, '%Y-%m-%d %H:%M:%S') END AS ts,
         CASE WHEN regexp_full_match(cpu, '[0-9]+(\.[0-9]+)?%') THEN CAST(rtrim(cpu, '%') AS DOUBLE) END AS cpu_pct,
         CASE WHEN regexp_full_match(mem, '[0-9]+/[0-9]+ MB \([0-9]+(\.[0-9]+)?%\)')
-             THEN CAST(regexp_extract(mem, '^([0-9]+)/', 1) AS BIGINT) END AS mem_used_mb,
+             THEN TRY_CAST(regexp_extract(mem, '^([0-9]+)/', 1) AS BIGINT) END AS mem_used_mb,
         CASE WHEN regexp_full_match(mem, '[0-9]+/[0-9]+ MB \([0-9]+(\.[0-9]+)?%\)')
-             THEN CAST(regexp_extract(mem, '/([0-9]+) ', 1) AS BIGINT) END AS mem_total_mb,
+             THEN TRY_CAST(regexp_extract(mem, '/([0-9]+) ', 1) AS BIGINT) END AS mem_total_mb,
         CASE WHEN regexp_full_match(disk, '[0-9]+% of \S+') THEN TRY_CAST(regexp_extract(disk, '^([0-9]+)%', 1) AS INT) END AS disk_pct,
         CASE WHEN regexp_full_match(disk, '[0-9]+% of \S+') THEN regexp_extract(disk, ' of (\S+)$', 1) END AS disk_size,
         lines_after
@@ -173,6 +201,16 @@ SELECT host, date_trunc('hour', ts) AS hour_start, count(*) AS readings, avg(cpu
 FROM ({_DEDUPED}) GROUP BY ALL
 """
 
+DISK_FORECAST_SQL = f"""
+WITH r AS (SELECT host, ts, disk_pct, epoch_us(ts) / 86400e6 - 20000 AS d FROM ({_DEDUPED})),
+f AS (SELECT host, max(ts) AS latest_ts, arg_max(disk_pct, ts) AS latest_disk_pct, max(d) AS last_d, avg(d) AS mean_d, avg(disk_pct) AS mean_y,
+             CASE WHEN min(disk_pct) = max(disk_pct) THEN 0 ELSE regr_slope(disk_pct, d) END AS pct_per_day
+      FROM r GROUP BY host HAVING count(*) >= 2),
+l AS (SELECT *, mean_y + pct_per_day * (last_d - mean_d) AS line FROM f)
+SELECT host, latest_ts, latest_disk_pct, pct_per_day,
+       CASE WHEN line >= 100 THEN 0 WHEN pct_per_day >= 0.000001 THEN (100 - line) / pct_per_day END AS days_to_full FROM l
+"""
+
 LATEST_READING_SQL = f"""
 SELECT host, ts, cpu_pct, mem_pct, disk_pct, disk_size FROM (
   SELECT *, row_number() OVER (PARTITION BY host ORDER BY ts DESC) AS k FROM ({_DEDUPED})) WHERE k = 1

@@ -55,9 +55,9 @@ def _attributes(frames: list[DataFrame]) -> list[str]:
     return [c for f in frames for c in f.columns if c != "customer_id"]
 
 
-def customer_profile_build(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def customer_profile_build(spark: SparkSession, tables_dir: str, seed: int = 42, ws: Workspace | None = None) -> DataFrame:
     """Join, label and publish the profile as a headed CSV folder (a rerun repoints to a new folder)."""
-    ws = Workspace.create(spark, "customer_profile")
+    ws = ws or Workspace.lasting(spark, "customer_profile")
     profile = build_profile(_frames(spark, tables_dir), seed)
     return ws.publish(profile, "customer_profile", fmt="csv", options=CSV_WRITE_OPTIONS,
                       read_options=CSV_READ_OPTIONS)

@@ -7,7 +7,9 @@ re-deliveries and late rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from pyspark.sql.types import StructType
 from quarry.functions.dates import month_text, ts_literal
 from quarry.functions.json_fields import integer_field, number_field, parse_object, string_field
 from quarry.operators.merge import BUCKET, merge_into
-from quarry.operators.scd import apply_snapshots, current_rows, rewind, rewind
+from quarry.operators.scd import apply_snapshots, current_rows, rewind
 from quarry.operators.topk import top_k, top_k_per_group
-from quarry.sources.catalog import catalog_sql
+from quarry.sources.catalog import catalog_sql, managed_table_sink
 from quarry.sources.files import json_scan_inferred
+from quarry.sources.loads import Loads
 from quarry.sources.tables import read_table
 from quarry.sources.workspace import Workspace
 
@@ -27,6 +30,7 @@ BUSINESS_FIELDS = ("business_id", "name", "city", "state", "stars", "review_coun
 DIM_COLUMNS = ("business_key", "business_id", "name", "city", "valid_from", "valid_to", "is_active")
 DIM_SCHEMA = ("business_key bigint, business_id string, name string, city string, "
               "valid_from timestamp_ntz, valid_to timestamp_ntz, is_active boolean")
+DAILY_MART_SCHEMA = "run_date date, business_id string, business_key long, avg_rating double, review_count long"
 REVIEW_COLUMNS = ("review_id", "business_id", "user_id", "stars", "review_date", "ingested_at", "useful", "text")
 
 
@@ -306,6 +310,41 @@ def review_rating_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.publish(rating_mart(dim, ws.read("raw_review")), "business_rating_mart")
 
 
+def run_warehouse_day(ws: Workspace, runs: Loads, day: dt.date, feed: DataFrame, reviews: DataFrame) -> None:
+    """One daily run: replace the raw tables, bring the stored dimension up to ``day``, and add the day's mart.
+
+    The mart sees the dimension as it stands after ``day`` and the reviews delivered by its end. A run of a day that has
+    one already replaces that day's rows; other days keep theirs.
+    """
+    midnight = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    snapshot = feed.where(F.col("snapshot_date") == F.lit(day))
+    managed_table_sink(parse_business_lines(snapshot), ws.table("raw_business"))
+    delivered = managed_table_sink(reviews.where(F.col("ingested_at") < midnight), ws.table("raw_review"))
+    dim = rewind(business_dimension(ws, snapshot), midnight)
+    load = runs.begin()
+    runs.add(load, "daily_rating_mart", rating_mart(dim, delivered).withColumn("run_date", F.lit(day)))
+    runs.commit(load, str(day))
+
+
+def run_review_warehouse(ws: Workspace, feed: DataFrame, reviews: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Run the warehouse for ``days``, by default all snapshot days it hasn't run for yet, in ascending order; returns all marts.
+
+    All state lies in the tables of ``ws``, so a later call goes on where the last one ended or was stopped.
+    """
+    runs = Loads(ws, {"daily_rating_mart": DAILY_MART_SCHEMA}, "warehouse_runs")
+    if days is None:
+        done = runs.slots()
+        days = [r[0] for r in feed.select("snapshot_date").distinct().collect() if str(r[0]) not in done]
+    for day in sorted(days):
+        run_warehouse_day(ws, runs, day, feed, reviews)
+    return runs.read("daily_rating_mart")
+
+
+def review_warehouse_daily_runs(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """The rating mart of every snapshot day, from one warehouse run a day in ``ws`` (by default a new one)."""
+    return run_review_warehouse(ws or Workspace.create(spark, "review_warehouse"), _feed(spark, tables_dir), _reviews(spark, tables_dir))
+
+
 def business_city_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     dim = business_dimension(Workspace.create(spark, "city_summary"), _feed(spark, tables_dir))
     return city_review_summary(dim, _reviews(spark, tables_dir))
@@ -527,6 +566,14 @@ SELECT 'business' AS dataset, count(*) AS rows_loaded FROM business_feed
 UNION ALL SELECT 'review', count(*) FROM reviews
 """
 
+DAILY_RUNS_SQL = f"""
+WITH days AS (SELECT DISTINCT snapshot_date AS run_date FROM business_feed),
+active AS (SELECT run_date, business_id, business_key FROM days
+           JOIN ({DIMENSION_SQL}) d ON d.valid_from <= run_date AND (d.valid_to IS NULL OR d.valid_to > run_date))
+SELECT run_date, business_id, business_key, avg(stars) AS avg_rating, count(review_id) AS review_count
+FROM active JOIN reviews USING (business_id) WHERE ingested_at < run_date + INTERVAL 1 DAY GROUP BY ALL
+"""
+
 STREAM_RATING_MART_SQL = f"""
 SELECT business_id, avg(stars) AS avg_rating, count(*) AS review_count
 FROM ({UPSERT_LATEST_SQL}) WHERE business_id IS NOT NULL GROUP BY business_id

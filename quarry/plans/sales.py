@@ -507,8 +507,9 @@ def clustered_fact_write(ws: Workspace, fact: DataFrame, name: str = "fact_sales
     return ws.publish(laid_out, name, partition_by=["date_key"], sort_within=order).select(*FACT_COLUMNS)
 
 
-def sales_fact_clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ws = Workspace.create(spark, "sales_fact_clustered")
+def sales_fact_clustered_write(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Build the line fact and write it laid out for lookups, replacing the table of an earlier run."""
+    ws = ws or Workspace.lasting(spark, "sales_fact_clustered")
     dims = publish_warehouse_dimensions(ws, spark, tables_dir)
     fact = line_fact(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "order_items"),
                      dims["dim_customer"], dims["dim_product"])

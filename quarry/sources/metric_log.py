@@ -80,8 +80,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     x = F.regexp_extract(F.col("text"), HEADER, 1)
     mem, disk = line(4), line(6)
     mem_ok, disk_ok = mem.rlike(MEM_LINE), disk.rlike(DISK_LINE)
-    used = F.when(mem_ok, F.regexp_extract(mem, MEM_LINE, 1)).cast("long")
-    total = F.when(mem_ok, F.regexp_extract(mem, MEM_LINE, 2)).cast("long")
+    used = F.when(mem_ok, F.regexp_extract(mem, MEM_LINE, 1)).try_cast("long")
+    total = F.when(mem_ok, F.regexp_extract(mem, MEM_LINE, 2)).try_cast("long")
     lines_after = sum((F.col(f"__in{k}").cast("int") for k in range(2, 7)), F.col("__in1").cast("int"))
     out = rec.select(
         "host", "file_name", F.col("line_no").cast("int").alias("header_line"),

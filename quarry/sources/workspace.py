@@ -47,6 +47,11 @@ class Workspace:
         run = f"{_ident(name)}_{uuid.uuid4().hex[:10]}"
         return cls(spark, f"{base}/quarry/{run}", run)
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, name: str) -> "Workspace":
+        """The session's one workspace of this name, so that a job that runs again replaces its tables."""
+        return cls(spark, f"{checkpoint_root(spark).rstrip('/')}/quarry/{_ident(name)}", f"quarry_{name}")
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
