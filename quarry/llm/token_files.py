@@ -36,7 +36,7 @@ from quarry.llm.wordhash import slices
 from quarry.sources.tables import read_table
 
 END_ID = 2
-_KNOWN_CHUNKS = 600_000
+_KNOWN_CHUNKS = 300_000
 _READ_IDS = 1 << 20
 _SLICE_BYTES = 1 << 20
 
