@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_start
 from quarry.operators.keys import dense_keys, max_key
+from quarry.operators.scan import running_last
 
 
 def stamp_validity(df: DataFrame, as_of: Column, valid_from: str = "valid_from", valid_to: str = "valid_to",
@@ -136,39 +137,24 @@ def rewind(dim: DataFrame, before: Column, valid_from: str = "valid_from", valid
 
 
 def as_of_lookup(events: DataFrame, versions: DataFrame, key: str, event_time: str,
-                 valid_from: str, valid_to: str, carry: Sequence[str], salt_buckets: int = 16,
-                 null_key_groups: int = 1024) -> DataFrame:
+                 valid_from: str, valid_to: str, carry: Sequence[str]) -> DataFrame:
     """Add to each event the ``carry`` columns of the version of its key valid at ``event_time``.
 
     A version qualifies when ``valid_from <= t`` and (``valid_to`` is null or ``t < valid_to``);
     events with no qualifying version (or a null key) get nulls.  Events and versions are
-    merged into one time-ordered stream per group and each event takes the latest version
-    before it (``last(..., ignorenulls)``), so no event is paired with every version.
-
-    Groups are (key, salt): an event's salt is a hash of the event modulo ``salt_buckets``
-    and each version is copied into every salt of its key, so a key holding a large share
-    of the events is spread over ``salt_buckets`` tasks while versions -- few per key --
-    are replicated.  Events with a null key can match nothing and are spread over
-    ``null_key_groups`` further groups.
+    merged into one stream ordered by key and time, and each event takes the latest version
+    before it, so no event is paired with every version.  The stream is cut into ranges of
+    equal size, and the version valid at the end of a range is handed on to the next one, so a
+    key of any size uses as many tasks as its rows need.
     """
-    ev_cols = events.columns
-    h = F.xxhash64(*[F.col(c) for c in ev_cols])
-    salt = F.when(F.col(key).isNull(), F.lit(int(salt_buckets)) + F.pmod(h, F.lit(int(null_key_groups)))).otherwise(
-        F.pmod(h, F.lit(int(salt_buckets))))
-    ev = events.select(F.struct(F.col(key).alias("k"), salt.cast("long").alias("s")).alias("__pk"),
-                       F.col(event_time).alias("__t"), F.lit(1).alias("__kind"),
-                       F.struct(*[F.col(c) for c in ev_cols]).alias("__e"))
-    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(int(salt_buckets) - 1).cast("long")))
-    vs = versions.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("k"), copies.alias("s"), F.col(valid_from).alias("__t"),
-        F.struct(*[F.col(c) for c in [valid_to, *carry]]).alias("__v"))
-    vs = vs.select(F.struct("k", "s").alias("__pk"), "__t", F.lit(0).alias("__kind"), "__v")
-    merged = ev.unionByName(vs, allowMissingColumns=True)
-    w = (Window.partitionBy("__pk").orderBy("__t", "__kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = merged.withColumn("__cur", F.last("__v", ignorenulls=True).over(w))
-    hits = merged.where(F.col("__kind") == 1)
-    cur_end = F.col(f"__cur.{valid_to}")
-    valid = F.col("__cur").isNotNull() & (cur_end.isNull() | (F.col("__t") < cur_end))
-    return hits.select(*[F.col(f"__e.{c}").alias(c) for c in ev_cols],
-                       *[F.when(valid, F.col(f"__cur.{c}")).alias(c) for c in carry])
+    columns = events.columns
+    stream = events.select(F.col(key).alias("__key"), F.col(event_time).alias("__at"), F.lit(1).alias("__what"),
+                           F.xxhash64(*[F.col(c) for c in columns]).alias("__hash"), F.struct(*[F.col(c) for c in columns]).alias("__event"))
+    starts = versions.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("__key"), F.col(valid_from).alias("__at"), F.lit(0).alias("__what"), F.lit(0).cast("long").alias("__hash"),
+        F.struct(*[F.col(c) for c in [valid_to, *carry]]).alias("__version"))
+    merged = running_last(stream.unionByName(starts, allowMissingColumns=True), "__key", ["__at", "__what", "__hash"], ["__version"])
+    end = F.col(f"__version_now.{valid_to}")
+    valid = F.col("__version_now").isNotNull() & (end.isNull() | (F.col("__at") < end))
+    return merged.where("__what = 1").select(*[F.col(f"__event.{c}").alias(c) for c in columns],
+                                             *[F.when(valid, F.col(f"__version_now.{c}")).alias(c) for c in carry])

@@ -495,6 +495,9 @@ def product_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustered_fact_write(ws: Workspace, fact: DataFrame, name: str = "fact_sales_clustered") -> DataFrame:
     """Write the fact partitioned by ``date_key`` and sorted by customer then product within files.
 
+    The order serves lookups by date and customer. For those by product, which the files don't
+    follow, every file has a Bloom filter of its products.
+
     Range partitioning on (date_key, customer_key, product_key) spreads a busy day over
     several tasks instead of one, and each task's files come out already ordered.
     """
@@ -504,7 +507,8 @@ def clustered_fact_write(ws: Workspace, fact: DataFrame, name: str = "fact_sales
     conf = fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     writers = int(conf) if conf.isdigit() else 200
     laid_out = fact.repartitionByRange(writers, *order)
-    return ws.publish(laid_out, name, partition_by=["date_key"], sort_within=order).select(*FACT_COLUMNS)
+    return ws.publish(laid_out, name, partition_by=["date_key"], sort_within=order,
+                      options={"parquet.bloom.filter.enabled#product_key": "true"}, read_options={}).select(*FACT_COLUMNS)
 
 
 def sales_fact_clustered_write(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:

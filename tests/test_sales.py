@@ -234,7 +234,8 @@ def test_defaults_fill_only_omitted(spark):
     assert i.first().discount == Decimal("0.00")
 
 
-def test_as_of_lookup_hot_key_and_salts(spark):
+@pytest.mark.parametrize("merge_small", ["true", "false"])
+def test_as_of_lookup_of_a_hot_key_in_one_and_in_many_ranges(spark, merge_small):
     from quarry.operators.scd import as_of_lookup
     # made-up events: one key holds most rows; a null key; an event before the first version
     events = spark.createDataFrame(
@@ -245,8 +246,11 @@ def test_as_of_lookup_hot_key_and_salts(spark):
         [(1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 5), 10), (1, dt.datetime(2024, 1, 5), None, 11),
          (2, dt.datetime(2024, 1, 1), None, 20)],
         "k long, valid_from timestamp_ntz, valid_to timestamp_ntz, version long")
-    got = {r.event_id: r.version for r in as_of_lookup(events, versions, "k", "t", "valid_from", "valid_to",
-                                                       ["version"], salt_buckets=7).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge_small)
+    try:
+        got = {r.event_id: r.version for r in as_of_lookup(events, versions, "k", "t", "valid_from", "valid_to", ["version"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(got) == 400
     for i in range(1, 400):
         t = dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)
@@ -349,3 +353,13 @@ def test_product_versions_per_moment(spark):
     assert got == [(1, Decimal("10.00"), Decimal("4.00"), dt.datetime(2024, 1, 1), t2, False),
                    (1, Decimal("11.00"), Decimal("4.40"), t2, None, True),
                    (2, Decimal("0.01"), None, dt.datetime(2024, 1, 1), None, True)]
+
+
+def test_lookups_by_product_skip_row_groups(spark, sf001):
+    fact = sales.sales_fact_clustered_write(spark, sf001)
+    product = fact.where("product_key is not null").groupBy("product_key").count().orderBy(F.desc("count"), "product_key").first()["product_key"]
+    lookup = fact.where(F.col("product_key") == product)
+    found = len(lookup.collect())
+    leaves = lookup._jdf.queryExecution().executedPlan().collectLeaves()
+    read = leaves.apply(0).metrics().apply("numOutputRows").value()
+    assert found and read < 0.6 * fact.count()
