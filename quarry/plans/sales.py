@@ -369,8 +369,9 @@ def copurchase_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
     lines = items.where("order_id is not null").join(products.select("product_id").distinct(), "product_id", "left_semi")
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))  # of one order
     sold = lines.select("order_id", "product_id").distinct().groupBy("product_id").agg(F.count("*").alias("n"))
-    later = lambda a, i: F.transform(F.slice("basket", i + 2, F.size("basket")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
-    pairs = baskets.select(F.explode(F.flatten(F.transform("basket", later))).alias("p")).groupBy("p.product_a", "p.product_b").agg(F.count("*").alias("orders_together"))
+    firsts = baskets.select("basket", F.posexplode("basket").alias("place", "product_a"))  # no row holds all pairs of a basket
+    pairs = firsts.select("product_a", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
     total = baskets.agg(F.count("*").alias("baskets"))
     with_counts = (pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
                    .join(sold.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b").crossJoin(F.broadcast(total)))  # one row

@@ -363,3 +363,11 @@ def test_lookups_by_product_skip_row_groups(spark, sf001):
     leaves = lookup._jdf.queryExecution().executedPlan().collectLeaves()
     read = leaves.apply(0).metrics().apply("numOutputRows").value()
     assert found and read < 0.6 * fact.count()
+
+
+def test_copurchase_of_hand_worked_baskets(spark):
+    baskets = {1: [1, 2, 3], 2: [1, 2, 2], 3: [3], 4: [2, 9]}  # product 9 is unknown
+    items = spark.createDataFrame([(o, p) for o, products in baskets.items() for p in products], "order_id long, product_id long")
+    products = spark.createDataFrame([(p,) for p in (1, 2, 3)], "product_id long")
+    found = {(r["product_a"], r["product_b"]): (r["orders_together"], round(r["lift"], 6)) for r in sales.copurchase_pairs(items, products).collect()}
+    assert found == {(1, 2): (2, round(2 * 4 / (2 * 3), 6)), (1, 3): (1, 1.0), (2, 3): (1, round(4 / (3 * 2), 6))}
