@@ -1,59 +1,60 @@
-"""Upserts into a bucketed Parquet table: only the buckets an incoming batch touches are rewritten.
+"""Upserts into a Parquet table that write about as much as the incoming batch, not what it touches.
 
-Parquet tables have no ``MERGE``.  The target is partitioned by a hash bucket of its key;
-a merge reads just the touched buckets, combines them with the batch, materializes the
-result (so the plan no longer reads the files it replaces) and overwrites those bucket
-partitions with dynamic partition overwrite.
+Parquet tables have no ``MERGE``. A table is a base folder and change folders beside it. A merge writes the resolved
+rows of the batch's keys as one more change folder; the table's view takes each key from the latest one that has it, and
+all other keys from the base. Replacing the view is what commits a merge, so readers see all of it or nothing. Once the
+changes have grown to a share of the base, they are folded into a new base.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarry.sources.workspace import Workspace
 
-BUCKET = "key_bucket"
+COMPACT_SHARE, MOST_CHANGES = 0.25, 50
 
 
-def key_bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
+def _state(ws: Workspace, name: str) -> tuple[str, list[str]]:
+    """The table's folder and its committed changes, oldest first."""
+    found = {r["key"]: r["value"] for r in ws.spark.sql(f"SHOW TBLPROPERTIES {ws.table(name)}").collect()}
+    return found["folder"], [c for c in found["changes"].split(",") if c]
 
 
-def _bucket_count(ws: Workspace, name: str, requested: int | None) -> int:
-    """The table's bucket count: fixed by its first write (recorded in the data folder name)."""
-    location = ws.location(name) if ws.exists(name) else None
-    if location and "/data_b" in location:
-        return int(location.rsplit("/data_b", 1)[1].split("/")[0])
-    if requested:
-        return int(requested)
-    conf = ws.spark.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(16, int(conf)) if conf.isdigit() else 200
+def _commit(ws: Workspace, name: str, key: str, columns: Sequence[str], folder: str, changes: Sequence[str]) -> DataFrame:
+    names = ", ".join(f"`{c}`" for c in columns)
+    query = f"SELECT {names} FROM parquet.`{folder}/base`"
+    if changes:
+        changed = f"parquet.`{folder}/changes` WHERE change IN ({', '.join(repr(c) for c in changes)})"
+        query += (f" AS base LEFT ANTI JOIN (SELECT `{key}` FROM {changed}) AS newer ON base.`{key}` = newer.`{key}`"
+                  f" UNION ALL SELECT latest.* FROM (SELECT max_by(struct({names}), change) AS latest FROM {changed} GROUP BY `{key}`)")
+    return ws.register_view(name, query, {"folder": folder, "changes": ",".join(changes)})
 
 
-def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str,
-               resolve: Callable[[DataFrame], DataFrame], buckets: int | None = None) -> DataFrame:
-    """Upsert ``batch`` into table ``name`` of ``ws``; ``resolve`` picks one row per key.
+def merge_into(ws: Workspace, name: str, batch: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame],
+               compact_share: float = COMPACT_SHARE) -> DataFrame:
+    """Upsert ``batch`` into table ``name`` of ``ws``; ``resolve`` picks one row per key, and none for a null key.
 
     ``resolve`` must be idempotent and order-independent (merging the same rows again,
-    in any order or split, gives the same table).  The bucket count defaults to the
-    session's shuffle partitions when the table is first written and stays fixed after.
-    Returns the table.
+    in any order or split, gives the same table). Changes are folded into the base when they hold
+    more than ``compact_share`` of its rows, or after MOST_CHANGES merges. Returns the table.
     """
-    buckets = _bucket_count(ws, name, buckets)
-    incoming = resolve(batch).withColumn(BUCKET, key_bucket(key, buckets))
-    data_path = ws.path(name, f"data_b{buckets}")
-    if ws.exists(name):
-        touched = incoming.select(BUCKET).distinct()
-        # at most ``buckets`` rows: a bounded broadcast that prunes the target's partitions
-        current = ws.read(name).join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = resolve(current.drop(BUCKET).unionByName(incoming.drop(BUCKET))).withColumn(
-            BUCKET, key_bucket(key, buckets))
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(data_path))
-    return ws.register(name, data_path, partitioned=True)
+    spark, incoming = ws.spark, resolve(batch)
+    if not ws.exists(name):
+        folder = ws.new_version_path(name)
+        incoming.write.parquet(f"{folder}/base")
+        return _commit(ws, name, key, incoming.columns, folder, [])
+    folder, changes = _state(ws, name)
+    stored = ws.read(name).join(incoming.select(key), key, "left_semi").select(*incoming.columns)
+    change = f"c{len(changes):06d}_{uuid.uuid4().hex[:8]}"
+    resolve(stored.unionByName(incoming)).write.parquet(f"{folder}/changes/change={change}")
+    table = _commit(ws, name, key, incoming.columns, folder, changes := [*changes, change])
+    changed = spark.read.parquet(f"{folder}/changes").where(f"change IN ({', '.join(repr(c) for c in changes)})").count()
+    if len(changes) < MOST_CHANGES and changed <= compact_share * spark.read.parquet(f"{folder}/base").count():
+        return table
+    folder = ws.new_version_path(name)
+    table.write.parquet(f"{folder}/base")
+    return _commit(ws, name, key, incoming.columns, folder, [])

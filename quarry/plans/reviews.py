@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from quarry.functions.dates import month_text, ts_literal
 from quarry.functions.json_fields import integer_field, number_field, parse_object, string_field
-from quarry.operators.merge import BUCKET, merge_into
+from quarry.operators.merge import merge_into
 from quarry.operators.scd import apply_snapshots, current_rows, rewind
 from quarry.operators.topk import top_k, top_k_per_group
 from quarry.sources.catalog import catalog_sql, managed_table_sink
@@ -381,7 +381,7 @@ def upsert_reviews(ws: Workspace, batch: DataFrame, name: str = "reviews_latest"
 
 def review_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "review_upsert")
-    return upsert_reviews(ws, _reviews(spark, tables_dir)).drop(BUCKET).select(*REVIEW_COLUMNS)
+    return upsert_reviews(ws, _reviews(spark, tables_dir))
 
 
 def reviewer_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 CPU_LINE = r"^([0-9]+(?:\.[0-9]+)?)%$"
 MEM_LINE = r"^([0-9]+)/([0-9]+) MB \(([0-9]+(?:\.[0-9]+)?)%\)$"
 DISK_LINE = r"^([0-9]+)% of (\S+)$"
+RECORD_LINES = 6  # after the header, without the empty one
 FILE_DAY = r"data_log_([0-9]{8})\.txt$"
 
 READING_COLUMNS = ("host", "file_name", "header_line", "ts", "cpu_pct", "mem_used_mb", "mem_total_mb", "mem_pct",

@@ -99,6 +99,13 @@ class Workspace:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.read(name)
 
+    def register_view(self, name: str, query: str, properties: dict[str, str]) -> DataFrame:
+        """Make ``query`` the table ``name``, together with its properties, in one step."""
+        self._ensure_database()
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name)} TBLPROPERTIES ({listed}) AS {query}")
+        return self.read(name)
+
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None, fmt: str = "parquet",
                 options: dict | None = None, read_options: dict | None = None, tag: str = "") -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.merge import BUCKET, merge_into
+from quarry.operators.merge import merge_into
 from quarry.operators.scd import apply_snapshots, rewind
 from quarry.plans import reviews as rv
 from quarry.plans.metrics import DAY
-from quarry.sources.metric_log import READING_COLUMNS, parse_records, reading_day
+from quarry.sources.metric_log import FILE_DAY, READING_COLUMNS, RECORD_LINES, parse_records, reading_day
 from quarry.sources.workspace import Workspace
 
 BATCH = "batch_id"
@@ -108,8 +108,7 @@ def start_rating_mart(stream: DataFrame, ws: Workspace, checkpoint: str, latest:
                       mart: str = "review_rating_sums") -> StreamingQuery:
     """Keep per-business rating and count up to date; a re-delivered review replaces its old version.
 
-    Per batch: read the stored versions of the batch's review ids (only their buckets),
-    pick the new winners, and turn the replaced and replacing versions into signed
+    Per batch: read the stored versions of the batch's review ids, pick the new winners, and turn the replaced and replacing versions into signed
     per-business deltas of count, star sum and rated count.  The mart of sums is
     published first, in a version named after the batch, then the batch is upserted into
     the latest-per-review table (an idempotent merge).  A retried batch finds that version
@@ -123,7 +122,7 @@ def start_rating_mart(stream: DataFrame, ws: Workspace, checkpoint: str, latest:
         if not (ws.location(mart) or "").endswith(applied):
             incoming = rv.latest_per_review(rows)
             if ws.exists(latest):
-                old = ws.read(latest).drop(BUCKET).join(incoming.select("review_id"), "review_id", "left_semi")
+                old = ws.read(latest).join(incoming.select("review_id"), "review_id", "left_semi")
             else:
                 old = spark.createDataFrame([], incoming.schema)
             winners = rv.latest_per_review(old.unionByName(incoming))
@@ -147,28 +146,64 @@ def rating_from_sums(sums: DataFrame) -> DataFrame:
 
 # ---- metric log files into day partitions ------------------------------------------------------
 
+OPEN_LINES = "host string, file_name string, line_no int, line string, lines_known long, preceded boolean, followed boolean, batch_id long, file_day string"
+
+
+def _open_lines(lines: DataFrame) -> DataFrame:
+    """Lines with a gap before or after them, so that lines still to come may belong to the same record."""
+    near = Window.partitionBy("file_name").orderBy("line_no")
+    before = F.count("*").over(near.rangeBetween(-RECORD_LINES, -1)) == F.least(F.lit(RECORD_LINES), F.col("line_no") - 1)
+    after = F.count("*").over(near.rangeBetween(1, RECORD_LINES)) == RECORD_LINES
+    seen = lines.select("host", "file_name", "line_no", "line", (F.col("preceded") | before).alias("preceded"), (F.col("followed") | after).alias("followed"))
+    return seen.where("not (preceded and followed)")
+
+
 def start_metric_ingest(stream: DataFrame, ws: Workspace, checkpoint: str, name: str = "readings") -> StreamingQuery:
-    """Parse each batch of closed log files and append its readings to ``day`` partitions.
+    """Parse each batch of log lines and append its readings to ``day`` partitions.
 
     Each batch writes its own ``day=.../batch_id=N`` partitions with dynamic overwrite,
     so a retried batch replaces exactly what it wrote before and nothing is duplicated.
-    Files must arrive whole (a file's lines within one source file).
+    A log file may arrive in several parts and batches. The few lines at the edges of what has arrived are held for
+    the batches to come; a record that gets more lines then is written again, marked as a revision.
     """
-    path = ws.path(name)
+    path, held_path = ws.path(name), ws.path(f"{name}_open_lines")
+    header = ["file_name", "header_line"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        readings = parse_records(batch).select(*READING_COLUMNS)
-        out = readings.withColumn(DAY, reading_day(F.col("ts"), F.col("file_name"))).withColumn(
+        spark = batch.sparkSession
+        file_day = F.regexp_extract("file_name", FILE_DAY, 1)
+        new = batch.select("host", "file_name", F.col("line_no").cast("int").alias("line_no"), "line",
+                           F.lit(False).alias("preceded"), F.lit(False).alias("followed"))
+        held = spark.createDataFrame([], OPEN_LINES)
+        if batch_id:
+            files = new.select("file_name", file_day.alias("file_day")).distinct()
+            held = spark.read.schema(OPEN_LINES).parquet(held_path).where(F.col(BATCH) < batch_id).join(files, ["file_day", "file_name"], "left_semi")
+            held = held.withColumn("last", F.max(BATCH).over(Window.partitionBy("file_name"))).where(F.col(BATCH) == F.col("last"))
+        lines = new.unionByName(held.select(*new.columns)).repartition("file_name").groupBy("file_name", "line_no").agg(
+            F.max("host").alias("host"), F.max("line").alias("line"), F.max("preceded").alias("preceded"), F.max("followed").alias("followed"))
+        known = held.where("lines_known is not null").select("file_name", F.col("line_no").alias("header_line"), "lines_known")
+        readings = parse_records(lines).join(known, header, "left")
+
+        fresh = readings.where("lines_known is null or lines_after > lines_known").select(
+            *READING_COLUMNS, "lines_after", F.col("lines_known").isNotNull().alias("revision"))
+        out = fresh.withColumn(DAY, reading_day(F.col("ts"), F.col("file_name"))).withColumn(
             BATCH, F.lit(batch_id).cast("long"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY, BATCH).parquet(path))
 
+        after = readings.select("file_name", F.col("header_line").alias("line_no"), F.greatest("lines_after", "lines_known").alias("lines_known"))
+        still_open = _open_lines(lines).join(after, ["file_name", "line_no"], "left")
+        still_open.withColumn("file_day", file_day).write.mode("overwrite").partitionBy("file_day").parquet(f"{held_path}/{BATCH}={batch_id}")
+
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_metric_ingest(ws: Workspace, name: str = "readings") -> DataFrame:
-    return ws.register(name, ws.path(name), partitioned=True).select(*READING_COLUMNS)
+    """One reading per record: the last revision where there are any."""
+    stored, header = ws.register(name, ws.path(name), partitioned=True), ["file_name", "header_line"]
+    last = stored.where("revision").groupBy(*header).agg(F.max_by(F.struct(*READING_COLUMNS), "lines_after").alias("last"))
+    return stored.where("not revision").join(last, header, "left_anti").select(*READING_COLUMNS).unionByName(last.select("last.*"))
 
 
 # ---- business snapshots into the type-2 dimension --------------------------------------------

@@ -102,6 +102,24 @@ def test_metric_stream_equals_batch_ingest(spark, sf001, scratch):
     assert _multiset(got) == _multiset(want)
 
 
+def test_log_file_in_several_parts(spark, odd, scratch):
+    """Lines of the same files in five batches, some out of order and one run again, give the readings of whole files."""
+    lines = spark.read.parquet(f"{odd}/host_log_lines.parquet")
+    part = F.when(F.col("line_no") < 30, 1).when(F.col("line_no") < 44, 0).when(F.col("line_no") < 47, 2).when(F.col("line_no") < 61, 3).otherwise(4)
+    parts = lines.withColumn("part", part)
+    src, ck = os.path.join(scratch, "src"), os.path.join(scratch, "ck")
+    ws = Workspace.create(spark, "split_files")
+    _append_parts(parts, src, [[0], [1], [2]], "part")
+    jobs.run_available(jobs.start_metric_ingest(jobs.file_stream(spark, src, max_files_per_trigger=1), ws, ck))
+    _append_parts(parts, src, [[3], [4]], "part")
+    _retry_last_batch(ck)
+    jobs.run_available(jobs.start_metric_ingest(jobs.file_stream(spark, src, max_files_per_trigger=1), ws, ck))
+    want = parse_records(lines).select(*READING_COLUMNS).collect()
+    assert _multiset(jobs.read_metric_ingest(ws).collect()) == _multiset(want)
+    held = spark.read.parquet(ws.path("readings_open_lines")).where("batch_id = 4").groupBy("file_name").count()
+    assert held.where("count > 6").count() == 0
+
+
 def test_business_stream_equals_batch_dimension(spark, sf001, scratch):
     feed = spark.read.parquet(f"{sf001}/business_feed.parquet")
     files = sorted(r.file_name for r in feed.select("file_name").distinct().collect())
