@@ -101,7 +101,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, seed: int = 0) ->
     ``vectors`` has vec_id and embedding; ``is_query`` selects the queries among its rows, which are
     candidates for each other too. Ties go to the smaller vec_id. Vectors that are null, zero or hold null
     or non-finite components take no part; neither do rows without a vec_id, nor vectors whose length isn't
-    the most common one. A vec_id that repeats counts once. With fewer than ``k`` candidates all are returned.
+    the most common one. A vec_id that repeats counts once, with the least of its vectors. With fewer than ``k`` candidates all are returned.
 
     Of equal vectors only the k + 1 smallest ids can be among anyone's nearest, so no others are compared.
     """
@@ -112,9 +112,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, seed: int = 0) ->
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = common["n"]
-    clean = clean.where(F.size("embedding") == width)
+    clean = clean.where(F.size("embedding") == width).groupBy("vec_id").agg(F.min(F.struct("embedding", "asks")).alias("v")).select("vec_id", "v.*")
     rank = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    points = scratch.keep(clean.select("vec_id", "embedding").withColumn("copy", rank).where(F.col("copy") <= k + 1).drop("copy").dropDuplicates(["vec_id"]))
+    points = scratch.keep(clean.select("vec_id", "embedding").withColumn("copy", rank).where(F.col("copy") <= k + 1).drop("copy"))
     n = points.count()
 
     projection = np.random.default_rng(seed).normal(size=(width, DIMENSIONS))
@@ -160,6 +160,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, seed: int = 0) ->
                     best, distances = best[order], distances[order]
                     if len(best) == k:
                         bound = min(bound, distances[-1])
+                best, distances = best[distances <= bound], distances[distances <= bound]
                 for column, values in zip(out, (np.full(len(best), name), ids[best], distances)):
                     column.append(values)
         kinds = (np.int64, np.int64, np.float64)
@@ -170,7 +171,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, seed: int = 0) ->
 
     placed = "cell int, vec_id long, embedding array<double>"
     located = scratch.keep(points.mapInArrow(locate, placed))
-    queries = scratch.keep(clean.where("asks").select("vec_id", "embedding").dropDuplicates(["vec_id"]))
+    queries = scratch.keep(clean.where("asks").select("vec_id", "embedding"))
     home = ask(queries.mapInArrow(locate, placed).withColumn("bound", F.lit(float("inf"))))
     bounds = home.groupBy("query_id").agg(F.when(F.count("*") == k, F.max("score")).alias("bound"))
     known = queries.join(bounds.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("inf"))))
