@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.spans import Span, joined, overlaps
+from quarry.llm.spans import Cover, Span, joined
 from quarry.llm.storage import Scratch, small
 from quarry.sources.tables import read_table
 
@@ -100,21 +100,23 @@ def _grouped(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
 
 
 def mentions(text: str, known: list[Span]) -> Iterator[tuple[str, int, int, bool]]:
-    """Other strings with at least five digits, of at most 64 characters: runs of groups, and single words.
+    """Other strings with at least five digits: runs of groups, and single words. Longer ones than 64 characters come in pieces.
 
     The last value is whether a word begins such a run, and so is no further instance of what precedes both.
     """
-    begun = set()
+    begun, cover = set(), Cover(known)
     for start, end in _grouped(text, known):
         if sum(c.isdigit() for c in text[start:end]) >= 5:
             begun.add(start)
             yield text[start:end], start, end, False
     for match in _CANDIDATE.finditer(text):
-        word = match[0].strip(_TRIM)
-        if len(word) <= 64 and sum(c.isdigit() for c in word) >= 5:
-            start = match.start() + match[0].index(word)
-            if not overlaps(start, start + len(word), known):
-                yield word, start, start + len(word), start in begun
+        for begin in range(match.start(), match.end(), 64):
+            piece = text[begin:min(begin + 64, match.end())]
+            word = piece.strip(_TRIM)
+            if sum(c.isdigit() for c in word) >= 5:
+                start = begin + piece.index(word)
+                if not cover.overlaps(start, start + len(word)):
+                    yield word, start, start + len(word), start in begun
 
 
 def _scan(docs: DataFrame) -> DataFrame:

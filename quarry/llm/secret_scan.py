@@ -16,14 +16,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from heapq import heappush, heapreplace
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.spans import Span, digest, joined, overlaps
+from quarry.llm.spans import Cover, Span, digest, joined
 from quarry.llm.storage import Scratch
 from quarry.sources.tables import read_table
 
@@ -36,8 +35,7 @@ _log = logging.getLogger(__name__)
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}+")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{16,}+")
-_WORD = re.compile(r"\b[A-Za-z-]{16,}\b")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}+")
 _BEFORE, _INSIDE, _AFTER = 20, 40, 4
 _WIDTH, _EMBED, _FILTERS = 5, 12, 24
 _LENGTH = _BEFORE + _INSIDE + _AFTER
@@ -54,9 +52,10 @@ def secrets(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Other strings of at least 16 characters with a digit."""
+    """Other strings of at least 12 characters that a secret can have, long words included."""
+    cover = Cover(known)
     for match in _CANDIDATE.finditer(text):
-        if not overlaps(*match.span(), known):
+        if not cover.overlaps(*match.span()):
             yield match.span()
 
 
@@ -155,13 +154,13 @@ def highest(logits: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def _labelled(text: str) -> Iterator[tuple[int, int, int]]:
-    """Start, end and label of the strings to learn from: findings, other candidates, and up to two long words.
+    """Start, end and label of the strings to learn from: findings and other candidates.
 
     Strings of digits only are left out: they are as often card or order numbers as secrets.
     """
     known = secrets(text)
     found = [(*m.span(1), 1) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12] + [(a, b, 1) for k, a, b in known if k != "assign"]
-    found += [(a, b, 0) for a, b in candidates(text, known)] + [(*m.span(), 0) for m in islice(_WORD.finditer(text), 2)]
+    found += [(a, b, 0) for a, b in candidates(text, known)]
     return (x for x in found if not text[x[0]:x[1]].isdigit())
 
 

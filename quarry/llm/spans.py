@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 Span = tuple[str, int, int]
 
@@ -17,5 +19,14 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def overlaps(start: int, end: int, spans: Iterable[Span]) -> bool:
-    return any(a < end and start < b for _, a, b in spans)
+class Cover:
+    """Where sorted spans lie, so that another span is compared with few of them, however many there are."""
+
+    def __init__(self, spans: Iterable[Span]):
+        places = sorted((a, b) for _, a, b in spans)
+        self._starts = [a for a, _ in places]
+        self._ends = list(accumulate((b for _, b in places), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self._starts, end)
+        return before > 0 and self._ends[before - 1] > start

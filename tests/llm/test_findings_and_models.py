@@ -14,7 +14,8 @@ from quarry.llm.language_id import fit_trigrams, identify_languages, known_langu
 from quarry.llm.neighbours import nearest
 from quarry.llm.personal_data import discovered, find_personal_data, identifiers, luhn, mentions
 from quarry.llm.quality import score_quality, train_scorer
-from quarry.llm.secret_scan import CharacterNetwork, find_secrets, labelled_examples, secrets, train_network
+from quarry.llm.secret_scan import CharacterNetwork, candidates, find_secrets, labelled_examples, secrets, train_network
+from quarry.llm.spans import Cover
 from quarry.llm.storage import Scratch
 from tests.llm import corpus
 
@@ -56,6 +57,19 @@ def test_context_finds_identifiers_of_other_forms(spark):
     assert got[50].spans == "found:12:22" and got[51].spans == "found:6:16" and got[52].spans == ""
 
 
+def test_findings_in_very_long_texts():
+    """Made-up findings by the hundred thousand in one text, and strings of any length, are all compared or offered."""
+    text = f"token = {'aB3' * 8} x9{'1234567890123456'} a@b.cc Zq7Zq7Zq7Zq7 " * 50_000
+    known = secrets(text)
+    assert len(known) == 100_000 and sum(1 for _ in candidates(text, known)) == 50_000
+    assert sum(1 for _ in mentions(text, identifiers(text))) == 100_000
+    assert [(a, b) for _, a, b, _ in mentions("id " + "7" * 150, [])] == [(3, 67), (67, 131), (131, 153)]
+    spans = [("a", 5, 9), ("b", 0, 20), ("a", 30, 31)]
+    for a in range(35):
+        for b in range(a + 1, 36):
+            assert Cover(spans).overlaps(a, b) == any(s < b and a < e for _, s, e in spans)
+
+
 def test_context_finds_identifiers_in_groups(spark):
     """Made-up numbers written in groups are found whole behind words that precede known identifiers."""
     data = [(i, f"please call +1 555 010 {1000 + i} now", None, None, None) for i in range(40)]
@@ -186,4 +200,7 @@ def test_neighbours_against_brute_force(spark):
         found += len(set(own.vec_id) & set(ids[best]))
     assert len(got) == 10 * len(queries) and found >= 0.95 * 10 * len(queries)
     assert got[got.query_id == 4000].vec_id.tolist()[:3] == [40, 4001, 4002]
+    repeated = [(1, [1.0, 2.0])] * 12 + [(i, [1.0, 2.0]) for i in (2, 3, 4)]
+    got = nearest(spark.createDataFrame(repeated, frame.schema), F.col("vec_id") == 1)
+    assert [r.vec_id for r in got.orderBy("rank").collect()] == [2, 3, 4]
     assert nearest(frame.limit(0), F.lit(True)).collect() == []
