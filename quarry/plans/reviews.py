@@ -8,6 +8,7 @@ re-deliveries and late rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import time
 from collections.abc import Sequence
 
@@ -145,9 +146,15 @@ def review_top_k(reviews: DataFrame, k: int = 100) -> DataFrame:
 
 
 def distinct_users_approx(reviews: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per business, with about ``relative_sd`` standard error.
+
+    A sketch takes a few bytes for each reviewer until it is full, so businesses with few reviews cost little.
+    """
     rows = reviews.where(F.col("business_id").isNotNull() & F.col("user_id").isNotNull())
-    return rows.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("distinct_users_est"))
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_sd))))
+    # the sketch ignores empty texts, hence the sign before each id
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col("user_id").cast("string")), bits)
+    return rows.groupBy("business_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_users_est"))
 
 
 def exact_dedup(reviews: DataFrame) -> DataFrame:

@@ -174,6 +174,15 @@ def test_distinct_users_estimate_within_bounds(spark, sf001):
     assert max(errors) <= 0.10 and sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
 
 
+def test_distinct_users_of_many_small_businesses(spark):
+    """State grows with the reviewers of a business; a fixed-size sketch for each would fill a task's memory."""
+    rows = [(f"b{i}", u) for i in range(300) for u in ["", "u1", "u1", None, f"v{i}"]]
+    est = rv.distinct_users_approx(spark.createDataFrame(rows, "business_id string, user_id string"))
+    plan = est._jdf.queryExecution().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+    assert {round(r.distinct_users_est) for r in est.collect()} == {3} and est.count() == 300
+
+
 def test_inferred_read_keeps_every_row_and_nested_fields(spark, odd):
     df = rv.business_feed_inferred_read(spark, odd)
     assert df.count() == spark.read.parquet(f"{odd}/business_feed.parquet").count()
