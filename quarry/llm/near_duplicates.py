@@ -7,9 +7,9 @@ union is the elementwise maximum. Documents that agree on a whole band of regist
 registers' joint likelihood rules out most pairs that are not similar enough; the rest are compared on
 their full sets.
 
-No group is ever paired out. Documents with equal sets count as one. Within a bucket of candidates, each
-member is first compared with one leader, and members that are already connected are not compared again. Those
-still apart are compared only where they share a rare shingle.
+No group is ever paired out. Documents with equal sets count as one. Each document is first compared with one
+other, the most typical among its candidates, so that a large group meets at its centre. Candidates that are still
+apart are compared only where they share a rare shingle.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from quarry.sources.tables import read_table
 BANDS, BAND_ROWS = 40, 6
 REGISTERS = BANDS * BAND_ROWS
 SCALE_BASE, SCALE_RATE, TOP = 1.01, 20.0, 65_534
-LEADER_ROUNDS = 3
 # Pairs whose sketches are this much likelier (log) at another similarity than at the threshold are ruled out.
 SURE = 14.0
 _SLICE_BYTES = 1 << 18
@@ -136,7 +135,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) whose full sets are at least ``threshold`` similar."""
+    """Those of the written pairs (a, b) whose full sets are at least ``threshold`` similar."""
     def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
         return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
@@ -159,12 +158,14 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: f
                 keep.append(shared * 1_000_000 >= round(threshold * 1_000_000) * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sketched = (pairs.join(side(nodes, "a", "n_shingles", "registers"), "a").join(side(nodes, "b", "n_shingles", "registers"), "b")
-                .where(F.least("n_shingles_a", "n_shingles_b") >= threshold * F.greatest("n_shingles_a", "n_shingles_b") - 1e-6))
+    def met(table: DataFrame, chosen: DataFrame, *columns: str) -> DataFrame:
+        chosen = small(chosen)
+        return side(table, "b", *columns).join(chosen, "b").join(side(table, "a", *columns).join(chosen, "a", "left_semi"), "a")
+
+    sketched = met(nodes, pairs, "n_shingles", "registers").where(
+        F.least("n_shingles_a", "n_shingles_b") >= threshold * F.greatest("n_shingles_a", "n_shingles_b") - 1e-6)
     likely = scratch.keep(sketched.mapInArrow(sift, "a long, b long"))
-    leaders = small(scratch.keep(likely.select("a").distinct()))
-    full = side(sets, "b", "set").join(small(likely), "b").join(side(sets, "a", "set").join(leaders, "a"), "a")
-    return scratch.keep(full.mapInArrow(compare, "a long, b long"))
+    return scratch.keep(met(sets, likely, "set").mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -184,50 +185,63 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     scratch = Scratch(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = scratch.keep(_sketches(texts, words))
-    classes = scratch.keep(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    nodes = scratch.keep(rows.join(classes, ["node", "doc_id"]).dropDuplicates(["node"]))
+    nodes = scratch.keep(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")))
     linked = _linked(texts, nodes, words, threshold, scratch)
-    named = scratch.keep(classes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = scratch.keep(named.join(least, "component").select("node", "component_id"))
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
-    return (rows.select("doc_id", "n_shingles", "node").join(named, "node", "left").withColumn("component_id", component)
+    named = scratch.keep(nodes.select("node", "doc_id", "copies").join(small(linked), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    least = scratch.keep(named.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")).where("size > 1").drop("size"))
+    named = named.join(small(least), "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    grouped = scratch.keep(named.where("copies > 1 or component_id <> doc_id").select("node", "component_id"))
+    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
+    return (rows.select("doc_id", "n_shingles", "node").join(small(grouped), "node", "left").withColumn("component_id", component)
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
 def _linked(texts: DataFrame, nodes: DataFrame, words: int, threshold: float, scratch: Scratch) -> DataFrame:
-    """(node, component) of every node that links connect with a smaller one."""
+    """(node, component) of every node that links connect with the one that names its component."""
     keys = _band_keys(nodes)
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    members = scratch.keep(keys.join(shared, "key").withColumn("component", F.col("node")))
-    wanted = scratch.keep(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id"))
+    buckets = scratch.keep(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    members = scratch.keep(keys.join(small(buckets), "key"))
+    typical = scratch.keep(_most_typical(members, scratch))
+    wanted = scratch.keep(nodes.join(small(typical), "node", "left_semi").select("node", "doc_id"))
     sets = scratch.keep(_full_sets(texts, small(wanted), words))
-    components = None
-    for step in range(LEADER_ROUNDS):
-        if members.isEmpty():
-            break
-        order = F.col("node") if step == 0 else F.xxhash64(F.lit(step), "node")
-        leaders = scratch.keep(members.groupBy("key").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("x"))
-                               .select("key", F.col("x.node").alias("a"), F.col("x.component").alias("of")))
-        met = members.join(leaders, "key").where("component <> of and node <> a")
-        found = _confirmed(met.select("a", F.col("node").alias("b")).distinct(), nodes, sets, threshold, scratch)
-        components = _merged(components, found, scratch)
-        # A leader has met its whole bucket. Buckets left with one component need no more comparisons.
-        rest = (members.join(leaders.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").drop("component")
-                .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        rest = scratch.keep(rest)
-        split = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        members = scratch.keep(rest.join(split, "key"))
-    if components is None:
-        return nodes.select("node", F.col("node").alias("component")).limit(0)
-    if members.isEmpty():
+    pairs = scratch.keep(typical.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")))
+    components = _roots(_confirmed(pairs, nodes, sets, threshold, scratch), scratch)
+
+    placed = scratch.keep(members.select("key", "node").join(small(components), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("high")).where("least < high").drop("high")
+    apart = scratch.keep(placed.join(small(scratch.keep(split)), "key"))
+    if apart.isEmpty():
         return components
-    found = _confirmed(_rare_partners(members, nodes, sets, threshold, scratch), nodes, sets, threshold, scratch)
-    return _merged(components, found, scratch)
+    pairs = scratch.keep(_rare_partners(apart, nodes, sets, threshold, scratch))
+    found = _confirmed(pairs, nodes, sets, threshold, scratch)
+    return components if found.isEmpty() else _merged(components, found, scratch)
+
+
+def _most_typical(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """(node, leader) for each node of ``members`` (key, node, size): the candidate, or itself, that shares most buckets with others.
+
+    The centre of a group of near copies agrees with most of them in most bands, so all of them get the same leader.
+    """
+    weights = scratch.keep(members.groupBy("node").agg(F.sum("size").alias("weight")))
+    first = members.join(small(weights), "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("first"))
+    chosen = members.join(small(scratch.keep(first)), "key").groupBy("node").agg(F.max("first").alias("first"))
+    return chosen.select("node", F.col("first.node").alias("leader"))
+
+
+def _roots(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """(node, component) from links (a, b) that give each b one a, without circles: the a that has none itself."""
+    found = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    while True:
+        above = small(found.select(F.col("node").alias("component"), F.col("component").alias("above")))
+        higher = scratch.keep(found.join(above, "component", "left").select("node", F.coalesce("above", "component").alias("component"), F.col("above").isNotNull().alias("moved")))
+        found = higher.select("node", "component")
+        if higher.where("moved").isEmpty():
+            return found
 
 
 def _rare_partners(members: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) of members from different components that may still be linked.
+    """Pairs (a, b) of members (key, node, component, and the least component of the key) that may still be linked.
 
     Shingles are ordered from rare to common. The first one that two linked sets share, in that order, stands
     near the start of both, since everything else that they share comes after it. So only members that meet
@@ -241,8 +255,7 @@ def _rare_partners(members: DataFrame, nodes: DataFrame, sets: DataFrame, thresh
                 yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), node))], names=["shingle", "node"])
 
     # Of two components in a bucket, one isn't the least, so each pair has a member that is outside.
-    least = members.groupBy("key").agg(F.min("component").alias("least"))
-    present = members.join(least, "key").groupBy("node").agg(F.min("component").alias("component"), F.max(F.col("component") != F.col("least")).alias("outside"))
+    present = members.groupBy("node").agg(F.min("component").alias("component"), F.max(F.col("component") != F.col("least")).alias("outside"))
     present = small(scratch.keep(present.join(nodes.select("node", F.col("n_shingles").alias("n")), "node")))
     owned = sets.join(present.select("node"), "node").mapInArrow(single, "shingle long, node long")
     common = owned.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
@@ -258,12 +271,15 @@ def _rare_partners(members: DataFrame, nodes: DataFrame, sets: DataFrame, thresh
     return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-def _merged(components: DataFrame | None, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Components after adding links between nodes."""
-    if components is None:
-        return connected_components(links, scratch)
-    named = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(links.unionByName(named), scratch)
+def _merged(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Components after adding links between nodes of different ones."""
+    ends = links
+    for end in "ab":
+        named = small(components).select(F.col("node").alias(end), F.col("component").alias("of"))
+        ends = ends.join(named, end, "left").withColumn(end, F.coalesce("of", end)).drop("of")
+    joined = connected_components(ends, scratch)
+    above = small(joined).select(F.col("node").alias("component"), F.col("component").alias("above"))
+    return scratch.keep(components.join(above, "component", "left").select("node", F.coalesce("above", "component").alias("component")).unionByName(joined))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

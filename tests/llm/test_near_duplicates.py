@@ -57,6 +57,25 @@ def test_dense_group_with_near_misses(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == _groups(data, 2)
 
 
+def test_large_group_meets_at_its_centre(spark, monkeypatch):
+    """The pairs compared are no more than the documents, however large a group of near copies is."""
+    import random
+
+    from quarry.llm import near_duplicates as module
+    r = random.Random(8)
+    base = corpus.prose(r, 150).split()
+    data = [(0, " ".join(base), None, None, None)]
+    for i in range(1, 90):
+        words = list(base)
+        for at in r.sample(range(150), 6):
+            words[at] = f"new{i}x{at}"
+        data.append((i, " ".join(words), None, None, None))
+    compared, confirm = [], module._confirmed
+    monkeypatch.setattr(module, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    assert {x.component_id for x in near_duplicates(corpus.frame(spark, data), words=2).collect()} == {0}
+    assert sum(compared) < len(data)
+
+
 def test_empty_table(spark):
     assert near_duplicates(corpus.frame(spark, [])).collect() == []
 
