@@ -125,6 +125,7 @@ def recommend(liked: DataFrame, offered: DataFrame, k: int = 10) -> DataFrame:
 
     ``liked`` is what ``likings`` returns; ``offered`` has a business_id. Only reviewed businesses can be recommended.
     """
+    liked = liked.checkpoint()  # read several times below
     users = dense_keys(liked.select("user_id").distinct(), ["user_id"], "reviewer").withColumn("reviewer", F.col("reviewer").cast("int")).checkpoint()
     places = dense_keys(liked.select("business_id").distinct(), ["business_id"], "business").withColumn("business", F.col("business").cast("int")).checkpoint()
     pairs = liked.join(users, "user_id").join(places, "business_id").select("reviewer", "business", F.col("liking").cast("float").alias("liking")).checkpoint()

@@ -55,6 +55,21 @@ def test_likings_of_odd_reviews(spark):
     assert recommend(got.limit(0), got).collect() == []
 
 
+def test_likings_are_computed_once(spark):
+    """Likings come from a pass over all review texts, which must not be repeated."""
+    rows = [(f"u{u}", f"b{b}", 2.0) for u in range(6) for b in range(u, u + 4)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    liked = spark.createDataFrame(rows, "user_id string, business_id string, liking double")
+    recommend(liked.mapInArrow(count, liked.schema), liked).count()
+    assert read.value == len(rows)
+
+
 def test_recommendations_are_new_to_the_reviewer(spark, sf001):
     got = reviewer_business_recommendations(spark, sf001).cache()
     reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
