@@ -9,7 +9,8 @@ their full sets.
 
 No group is ever paired out. Documents with equal sets count as one. Each document is first compared with one
 other, the most typical among its candidates, so that a large group meets at its centre. Candidates that are still
-apart are compared only where they share a rare shingle.
+apart are compared only where they share a rare shingle: first with its most typical owner, then with all that this
+leaves apart.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -213,8 +214,13 @@ def _linked(texts: DataFrame, nodes: DataFrame, words: int, threshold: float, sc
     apart = scratch.keep(placed.join(small(scratch.keep(split)), "key"))
     if apart.isEmpty():
         return components
-    pairs = scratch.keep(_rare_partners(apart, nodes, sets, threshold, scratch))
-    found = _confirmed(pairs, nodes, sets, threshold, scratch)
+    places = scratch.keep(_rare_shingles(apart, nodes, sets, threshold, scratch))
+    tried = scratch.keep(_central_partners(places, threshold))
+    near = _confirmed(tried.select("a", "b"), nodes, sets, threshold, scratch)
+    moved = scratch.keep(tried.join(small(near), ["a", "b"]).groupBy(F.col("component_b").alias("component")).agg(F.max("component_a").alias("to")))
+    places = places.join(small(moved), "component", "left").withColumn("component", F.coalesce("to", "component")).drop("to")
+    pairs = scratch.keep(_rare_partners(places, threshold, scratch))
+    found = near.unionByName(_confirmed(pairs, nodes, sets, threshold, scratch))
     return components if found.isEmpty() else _merged(components, found, scratch)
 
 
@@ -240,12 +246,12 @@ def _roots(links: DataFrame, scratch: Scratch) -> DataFrame:
             return found
 
 
-def _rare_partners(members: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) of members (key, node, component, and the least component of the key) that may still be linked.
+def _rare_shingles(members: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The rare shingles of members (key, node, component), at one of which any two that are linked meet.
 
     Shingles are ordered from rare to common. The first one that two linked sets share, in that order, stands
-    near the start of both, since everything else that they share comes after it. So only members that meet
-    at such a shingle are paired: near misses of a large group differ in their rare shingles and never meet.
+    near the start of both, since everything else that they share comes after it (``left`` counts it and what
+    follows). ``previous`` is the one before it, and ``typical`` says how common a node's shingles are.
     """
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,20 +260,47 @@ def _rare_partners(members: DataFrame, nodes: DataFrame, sets: DataFrame, thresh
                 runs = np.frombuffer(runs.as_buffer(), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), node))], names=["shingle", "node"])
 
-    # Of two components in a bucket, one isn't the least, so each pair has a member that is outside.
-    present = members.groupBy("node").agg(F.min("component").alias("component"), F.max(F.col("component") != F.col("least")).alias("outside"))
+    present = members.select("node", "component").distinct()
     present = small(scratch.keep(present.join(nodes.select("node", F.col("n_shingles").alias("n")), "node")))
     owned = sets.join(present.select("node"), "node").mapInArrow(single, "shingle long, node long")
     common = owned.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
     of_node = Window.partitionBy("node")
+    in_order = of_node.orderBy("owners", "shingle")
     # A node's shingles that nobody else has come first; they are only counted.
-    ranked = (owned.join(common, "shingle").withColumn("shared", F.count("*").over(of_node))
-              .withColumn("place", F.row_number().over(of_node.orderBy("owners", "shingle"))).join(present, "node")
-              .select("shingle", "node", "component", "outside", "n", (F.col("shared") - F.col("place") + 1).alias("left")))
-    ranked = scratch.keep(ranked.where(F.col("left") >= F.col("n") * threshold - 1e-6))
-    a, b = (ranked.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ranked.columns if c != "shingle"]) for x in "ab")
+    ranked = (owned.join(common, "shingle").withColumn("shared", F.count("*").over(of_node)).withColumn("met", F.sum("owners").over(of_node))
+              .withColumn("place", F.row_number().over(in_order)).withColumn("previous", F.lag("shingle").over(in_order)).join(present, "node")
+              .select("shingle", "node", "component", "n", "previous", (F.col("met") / F.col("n")).alias("typical"), (F.col("shared") - F.col("place") + 1).alias("left")))
+    return ranked.where(F.col("left") >= F.col("n") * threshold - 1e-6)
+
+
+def _may_link(threshold: float) -> Column:
+    """Whether a and b, of different components, can be linked if the shingle where they meet is the first that they share."""
     needed = (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-6
-    met = a.where("outside_a").join(b, "shingle").where((F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= needed))
+    return (F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= needed)
+
+
+def _central_partners(places: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each node (b) with the most typical owner (a) of each of its rare shingles, and their components.
+
+    What lies at the edge of a large group is linked with its centre, if with anything, and need not meet all the others.
+    """
+    first = places.groupBy("shingle").agg(F.max(F.struct("typical", "node", "component", "n", "left")).alias("first"))
+    first = first.select("shingle", *[F.col(f"first.{c}").alias(f"{c}_a") for c in ("node", "component", "n", "left")])
+    b = places.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "left")])
+    return b.join(first, "shingle").where(_may_link(threshold)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "component_a", "component_b").distinct()
+
+
+def _rare_partners(places: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of nodes of different components that meet at a rare shingle and may still be linked."""
+    # Of two components at a shingle, one isn't the largest there, so each pair has a member that is outside.
+    sizes = places.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
+    split = scratch.keep(places.join(largest.select("shingle", F.col("largest.component").alias("largest")), "shingle").drop("typical"))
+    a, b = (split.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in split.columns if c != "shingle"]) for x in "ab")
+    once = (F.col("component_b") == F.col("largest_b")) | (F.col("node_a") < F.col("node_b"))
+    # Two nodes that also share the shingle before have met there.
+    new = F.col("previous_a").isNull() | F.col("previous_b").isNull() | (F.col("previous_a") != F.col("previous_b"))
+    met = a.where("component_a <> largest_a").join(b, "shingle").where(_may_link(threshold) & once & new)
     return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 

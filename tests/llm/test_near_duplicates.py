@@ -76,6 +76,29 @@ def test_large_group_meets_at_its_centre(spark, monkeypatch):
     assert sum(compared) < len(data)
 
 
+def test_edge_of_a_group_meets_its_centre_only(spark, monkeypatch):
+    """Texts that are linked with a large group through one of its members aren't compared with all the others."""
+    import random
+
+    from quarry.llm import near_duplicates as module
+    r = random.Random(4)
+    base = corpus.prose(r, 150).split()
+
+    def changed(i: int, words: list[str], places: list[int]) -> tuple:
+        return i, " ".join(f"new{i}x{at}" if at in places else word for at, word in enumerate(words)), None, None, None
+
+    edited = [*base[:75], "edited", *base[76:]]
+    data = [changed(0, base, []), changed(1, edited, [])]
+    data += [changed(i, edited, [r.randrange(3, 70)]) for i in range(2, 62)]
+    data += [changed(i, base, r.sample(range(80, 148, 2), 8)) for i in range(62, 92)]  # near enough to text 0 alone
+    compared, confirm = [], module._confirmed
+    monkeypatch.setattr(module, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    got = near_duplicates(corpus.frame(spark, data), words=2).collect()
+    assert sorted((x.doc_id, x.n_shingles, x.component_id) for x in got) == _groups(data, 2)
+    assert {x.component_id for x in got} == {0}
+    assert sum(compared) < 2 * len(data), compared
+
+
 def test_empty_table(spark):
     assert near_duplicates(corpus.frame(spark, [])).collect() == []
 
